@@ -80,7 +80,7 @@ def advisory_history(readings: DataFrame) -> DataFrame:
         F.struct(
             F.lit(advisory.name).alias("advisory"),
             advisory.holds.alias("holds"),
-            (-advisory.value if advisory.worse_when_lower else advisory.value).alias("badness"),
+            F.when(advisory.holds, advisory.value * advisory.worsens).alias("badness"),
         )
         for advisory in advisories
     ]
@@ -92,7 +92,7 @@ def advisory_history(readings: DataFrame) -> DataFrame:
     periods = find_runs(
         judged, ["location", "advisory"], ["holds"], {"badness": F.max}, keep=F.col("holds")
     )
-    negated = [advisory.name for advisory in advisories if advisory.worse_when_lower]
+    negated = [advisory.name for advisory in advisories if advisory.worsens < 0]
     badness = F.col("badness")
     return periods.select(
         "advisory",

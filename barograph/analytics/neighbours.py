@@ -1,5 +1,7 @@
 """Cities compared with the cities around them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,20 +21,13 @@ def city_sites(cities: DataFrame, box_side_km: float) -> DataFrame:
     return sites.withColumn("box", geo.box(F.col("point"), box_side_km))
 
 
-def nearby_cities(cities: DataFrame, distance_km: float = NEIGHBOURHOOD_KM) -> DataFrame:
-    """Each ``location`` with every city ``nearby``, itself included.
-
-    Only cities in touching grid boxes are ever compared.
-    """
-    sites = city_sites(cities, geo.chord_km(distance_km))
-    searches = sites.withColumn("step", F.explode(F.lit(geo.box_steps(1)))).select(
-        "location", "point", (F.col("box") + F.col("step")).alias("box")
-    )
-    others = sites.withColumnsRenamed({"location": "nearby", "point": "nearby_point"})
+def box_links(places: DataFrame, steps: Sequence[int]) -> DataFrame:
+    """Each occupied ``box`` with every occupied ``other_box`` that is one of the steps away."""
+    boxes = places.select("box").distinct()
     return (
-        searches.join(others, "box")
-        .where(geo.is_within(F.col("point"), F.col("nearby_point"), distance_km))
-        .select("location", "nearby")
+        boxes.withColumn("step", F.explode(F.lit(list(steps))))
+        .select("box", (F.col("box") + F.col("step")).alias("other_box"))
+        .join(boxes.withColumnRenamed("box", "other_box"), "other_box", "left_semi")
     )
 
 
@@ -42,19 +37,30 @@ def neighbour_differences(
     distance_km: float = NEIGHBOURHOOD_KM,
     min_neighbours: int = 2,
 ) -> DataFrame:
-    """How far each city's hourly temperature is from the median of its neighbours'."""
-    means = hourly_temperatures(readings).withColumnRenamed("location", "nearby")
-    is_own = F.col("nearby") == F.col("location")
-    of_neighbour = F.when(~is_own, F.col("avg_temp"))
+    """How far each city's hourly temperature is from the median of its neighbours'.
+
+    Each hourly mean is sent to the occupied grid boxes that touch its own. Cities then meet their
+    neighbours within one box and hour, and the medians are taken there without another shuffle.
+    """
+    sites = city_sites(cities, geo.chord_km(distance_km))
+    means = hourly_temperatures(readings).join(sites, "location")
+    offered = lookup(means, box_links(sites, geo.box_steps(1)), ["box"]).select(
+        F.col("other_box").alias("box"),
+        "hour_start",
+        F.struct("location", "point", "avg_temp").alias("other"),
+    )
+    is_near = geo.is_within(F.col("point"), F.col("other.point"), distance_km)
     return (
-        lookup(means, nearby_cities(cities, distance_km), ["nearby"])
-        .groupBy("location", "hour_start")
+        means.join(offered, ["hour_start", "box"])
+        .where(is_near & (F.col("location") != F.col("other.location")))
+        .groupBy("hour_start", "box", "location")
         .agg(
-            F.max(F.when(is_own, F.col("avg_temp"))).alias("avg_temp"),
-            F.count(of_neighbour).alias("neighbours"),
-            F.median(of_neighbour).alias("neighbour_median"),
+            F.max("avg_temp").alias("avg_temp"),
+            F.count("*").alias("neighbours"),
+            F.median("other.avg_temp").alias("neighbour_median"),
         )
-        .where(F.col("avg_temp").isNotNull() & (F.col("neighbours") >= min_neighbours))
+        .where(F.col("neighbours") >= min_neighbours)
+        .select("location", "hour_start", "avg_temp", "neighbours", "neighbour_median")
         .withColumn("difference", F.col("avg_temp") - F.col("neighbour_median"))
     )
 

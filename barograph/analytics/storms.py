@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barograph.analytics.neighbours import NEIGHBOURHOOD_KM, city_sites
+from barograph.analytics.neighbours import NEIGHBOURHOOD_KM, box_links, city_sites
 from barograph.functions import geo
 from barograph.functions.advisories import STORM_LIMIT
 from barograph.functions.times import HOUR, period_index, period_start
@@ -68,14 +68,8 @@ def _touches(cells: DataFrame, distance_km: float) -> DataFrame:
 
     A cell only asks whether any cell of a nearby box touches it, so no pairs of cities arise.
     """
-    boxes = cells.select("box").distinct()
     onward_steps = [step for step in geo.box_steps(2) if step > 0]
-    nearby_boxes = (
-        boxes.withColumn("step", F.explode(F.lit(onward_steps)))
-        .select("box", (F.col("box") + F.col("step")).alias("other_box"))
-        .join(boxes.withColumnRenamed("box", "other_box"), "other_box", "left_semi")
-    )
-    questions = lookup(cells, nearby_boxes, ["box"]).select(
+    questions = lookup(cells, box_links(cells, onward_steps), ["box"]).select(
         F.col("node").alias("source"),
         F.col("point").alias("own_point"),
         "other_box",

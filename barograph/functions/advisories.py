@@ -23,13 +23,16 @@ _EXACT = "decimal(32,18)"
 
 
 class Advisory(NamedTuple):
-    """One advisory as expressions over a reading. They are null where a metric is missing."""
+    """One advisory as expressions over a reading. They are null where a metric is missing.
+
+    ``worsens`` is 1 if a higher value is worse, and -1 if a lower one is.
+    """
 
     name: str
     value: Column
     holds: Column
     message: Column
-    worse_when_lower: bool = False
+    worsens: int = 1
 
 
 def heat_index() -> Column:
@@ -42,8 +45,9 @@ def heat_index() -> Column:
 
 
 def extreme_heat() -> Column:
-    """True where the heat index is above the advisory limit."""
-    return F.coalesce(_exact_heat_index() > HEAT_LIMIT, _rough_heat_index() > HEAT_LIMIT)
+    """True where the heat index is above the advisory limit. Only close calls need decimals."""
+    margin = _rough_heat_index() - HEAT_LIMIT
+    return F.when(F.abs(margin) < 1e-6, _exact_heat_index() > HEAT_LIMIT).otherwise(margin > 0)
 
 
 def standard_advisories() -> tuple[Advisory, ...]:
@@ -53,11 +57,7 @@ def standard_advisories() -> tuple[Advisory, ...]:
     return (
         Advisory("heat", heat_index(), extreme_heat(), _worded(HEAT_MESSAGE, shown_heat)),
         Advisory(
-            "storm",
-            pressure,
-            pressure < STORM_LIMIT,
-            _worded(STORM_MESSAGE, pressure),
-            worse_when_lower=True,
+            "storm", pressure, pressure < STORM_LIMIT, _worded(STORM_MESSAGE, pressure), worsens=-1
         ),
         Advisory("wind", wind, wind > WIND_LIMIT, _worded(WIND_MESSAGE, wind)),
     )

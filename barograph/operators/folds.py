@@ -59,14 +59,11 @@ class _Moments:
 
     def merge(self, left: Column, right: Column) -> Column:
         count = left["count"] + right["count"]
-        left_share, right_share = left["count"] / count, right["count"] / count
-        step = right["mean"] - left["mean"]
-        both = self._record(
-            count,
-            left["mean"] * left_share + right["mean"] * right_share,
-            left["squares"] + right["squares"] + step * step * left["count"] * right_share,
-        )
-        return F.coalesce(both, left, right)
+        total = left["mean"] * left["count"] + right["mean"] * right["count"]
+        between = F.pow(right["mean"] - left["mean"], 2) * left["count"] * right["count"] / count
+        squares = left["squares"] + right["squares"] + between
+        both = F.struct(count.alias("count"), (total / count).alias("mean"), squares.alias("squares"))
+        return F.when(left.isNull(), right).when(right.isNull(), left).otherwise(both)
 
     @staticmethod
     def _record(count: Column, mean: Column, squares: Column) -> Column:

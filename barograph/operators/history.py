@@ -44,8 +44,9 @@ def type_documents(documents: DataFrame) -> DataFrame:
     if "_id" in documents.columns:
         documents = documents.withColumn("_id", F.col("_id").cast("string"))
         documents = documents.withColumnRenamed("_id", "object_id")
-    timed = documents.withColumn("timestamp", _stored_time(documents)).drop("native_time")
-    return computed_once(timed, {metric: _stored_number(timed, metric) for metric in METRICS})
+    # Time comes first, so that a range filter can spare most documents the other four parses.
+    timed = _convert(documents, {"timestamp": _stored_time(documents)}).drop("native_time")
+    return _convert(timed, {metric: _stored_number(timed, metric) for metric in METRICS})
 
 
 def clean_documents(documents: DataFrame) -> DataFrame:
@@ -85,6 +86,13 @@ def load_history(
     return chronological(select_history(store.read(spark), time_range, cities, now))
 
 
+def _convert(documents: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Text is parsed only once; columns that are typed already stay open to filter pushdown."""
+    if any(_is_text(documents, name) for name in columns):
+        return computed_once(documents, columns)
+    return documents.withColumns(columns)
+
+
 def _stored_time(documents: DataFrame) -> Column:
     stored = F.col("timestamp")
     time = parse_iso(stored) if _is_text(documents, "timestamp") else stored

@@ -45,17 +45,14 @@ def with_running(
         .agg(*(fold.of_values(value).alias(name) for name, fold, value, _ in wanted))
     )
     carried = [
-        fold.of_parts(F.col(name), _passed(keys, [SLICE], direction)).alias(name)
+        fold.of_parts(F.col(name), _passed(keys, [SLICE], direction)).alias(f"_carried_{name}")
         for name, fold, _, direction in wanted
     ]
-    return (
-        within.join(totals.select(*piece, F.struct(*carried).alias("_carried")), piece, "left")
-        .withColumns(
-            {name: fold.merge(F.col("_carried")[name], F.col(name)) for name, fold, _, _ in wanted}
-        )
-        .select(*within.columns)
-        .drop(SLICE)
-    )
+    joined = within.join(totals.select(*piece, *carried), piece, "left")
+    merged = {
+        name: fold.merge(F.col(f"_carried_{name}"), F.col(name)) for name, fold, _, _ in wanted
+    }
+    return joined.withColumns(merged).select(*within.columns).drop(SLICE)
 
 
 def _passed(

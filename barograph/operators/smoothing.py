@@ -43,7 +43,7 @@ def smooth(rows: DataFrame, keys: Sequence[str], value: str, half_life: timedelt
         }
     )
     smoothed = F.col("_from_rest") + F.col("_first_share") * F.col("first_level")
-    return points.join(_first_levels(points, keys, half_life), piece).select(
+    return points.join(_first_levels(points, keys, half_life), piece, "left").select(
         *keys, "timestamp", "value", smoothed.alias("smoothed")
     )
 

@@ -4,11 +4,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barograph.analytics import charts, views
 from barograph.functions.numbers import nan_to_null
+from barograph.operators.alerts import raise_advisories
+from barograph.operators.joins import for_locations
+from barograph.operators.latest import condition_banner, last_condition_per_city, latest_per_city
 from barograph.sources.stores import ParquetStore
 from barograph.sources.tables import Tables
 from barograph.sources.workspace import job_folder
 
 
+def archive_advisories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the advisories that hold for the watched cities' newest archived readings.
+
+    A dashboard can show these until the live view has had its first messages.
+    """
+    tables = Tables(spark, data_dir)
+    return raise_advisories(latest_per_city(for_locations(tables.readings(), tables.watchlist())))
+
+
+def archive_condition_banner(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work out the watched cities' condition banner from the archive alone."""
+    tables = Tables(spark, data_dir)
+    watched = for_locations(tables.readings(), tables.watchlist())
+    return condition_banner(last_condition_per_city(watched))
+
+
 def view_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every view's latest-readings panel as of the moment it was opened."""
     tables = Tables(spark, data_dir)

@@ -43,7 +43,7 @@ def cleaning_policy_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the offset ranges missing from the topic, a loss that the ingest passes over."""
-    return delivery.offset_gaps(Tables(spark, data_dir).messages())
+    return delivery.offset_gaps(Tables(spark, data_dir).message_log())
 
 
 def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

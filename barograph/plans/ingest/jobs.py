@@ -100,7 +100,7 @@ def stream_late_window_stats(
     """Replay the topic by delivery: a late reading counts only in windows that are still open."""
     folder = job_folder(spark, output_dir)
     stores = IngestStores(statistics=statistics_store(f"{folder}/statistics"))
-    for topic in replay(Tables(spark, data_dir).messages(), cutoffs, f"{folder}/topic"):
+    for topic in replay(Tables(spark, data_dir).message_log(), cutoffs, f"{folder}/topic"):
         run_ingest(spark, topic, stores, _from_the_start(folder))
     return stores.statistics.read(spark).select(
         "window_start", "window_end", "location", "reading_count", "avg_temp"
@@ -116,7 +116,7 @@ def resume_ingest_after_stop(
     """Start the ingest afresh for each delivery, and report the stores' sizes after each run."""
     folder = job_folder(spark, output_dir)
     stores = IngestStores.under(folder)
-    deliveries = replay(Tables(spark, data_dir).messages(), cutoffs, f"{folder}/topic")
+    deliveries = replay(Tables(spark, data_dir).message_log(), cutoffs, f"{folder}/topic")
     totals = [
         F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("archived", "windows", "alerts")
     ]

@@ -55,7 +55,7 @@ def live_refresh_log(
     tables, folder = Tables(spark, data_dir), job_folder(spark, output_dir)
     log = ParquetStore(f"{folder}/refreshes", REFRESH_LOG)
     subscription = Subscription(f"{folder}/progress", start="latest")
-    for topic in replay(tables.messages(), [joined_at], f"{folder}/topic"):
+    for topic in replay(tables.message_log(), [joined_at], f"{folder}/topic"):
         run_refresh_log(spark, topic, log, subscription, tables.watchlist())
     return log.read(spark).drop(BATCH_COLUMN)
 

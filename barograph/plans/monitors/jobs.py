@@ -28,7 +28,7 @@ def stream_unique_readings(
     """Archive the topic delivery by delivery, storing a reading once however often it is sent."""
     folder = job_folder(spark, output_dir)
     archive = archive_store(f"{folder}/archive")
-    for topic in replay(Tables(spark, data_dir).messages(), cutoffs, f"{folder}/topic"):
+    for topic in replay(Tables(spark, data_dir).message_log(), cutoffs, f"{folder}/topic"):
         run_unique_archive(spark, topic, archive, Subscription(f"{folder}/progress"))
     return archive.read(spark).drop(DATE_COLUMN)
 
@@ -64,7 +64,7 @@ def stream_hourly_upsert(
     """Keep an hourly summary current delivery by delivery, revising hours for late readings."""
     folder = job_folder(spark, output_dir)
     summary = HourlySummary(spark, f"{folder}/hourly")
-    for topic in replay(Tables(spark, data_dir).messages(), cutoffs, f"{folder}/topic"):
+    for topic in replay(Tables(spark, data_dir).message_log(), cutoffs, f"{folder}/topic"):
         run_hourly_summary(spark, topic, summary, Subscription(f"{folder}/progress"))
     return summary.read()
 

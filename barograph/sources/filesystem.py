@@ -4,6 +4,7 @@ They go through Hadoop, so they work on every scheme that Spark itself can read.
 """
 
 import re
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -22,6 +23,12 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(target))
 
 
+def size(spark: SparkSession, file_uri: str) -> int:
+    """The bytes in a file, named as ``DataFrame.inputFiles`` names it."""
+    filesystem, target = _resolve(spark, unquote(file_uri))
+    return filesystem.getFileStatus(target).getLen()
+
+
 def as_glob(path: str) -> str:
     """A glob that matches only ``path``. File streams accept it for a file or a folder."""
     parent, slash, name = path.rstrip("/").rpartition("/")

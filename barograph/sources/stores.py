@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from barograph.functions.times import utc_date
 from barograph.sources import filesystem
+from barograph.sources.spreading import spread_if_narrow
 
 DATE_COLUMN = "event_date"
 BATCH_COLUMN = "batch_id"
@@ -26,19 +27,22 @@ class ParquetStore:
 
     With ``dated_by``, rows go to one folder per UTC date of that column and are read back with
     an ``event_date`` column, so range queries open only their days. Without ``schema``, reading
-    takes it from the files.
+    takes it from the files. ``spread_by`` names the id of rows that are costly to parse; see
+    :mod:`barograph.sources.spreading`.
     """
 
     path: str
     schema: str | None = None
     dated_by: str | None = None
+    spread_by: str | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Scan the store. If a stream writes it, only committed batches are seen."""
-        if self.schema is None:
-            return spark.read.parquet(self.path)
-        dates = f", {DATE_COLUMN} date" if self.dated_by else ""
-        return spark.read.schema(self.schema + dates).parquet(self.path)
+        schema = self.schema
+        if schema and self.dated_by:
+            schema += f", {DATE_COLUMN} date"
+        rows = spark.read.load(self.path, format="parquet", schema=schema)
+        return spread_if_narrow(rows, self.spread_by) if self.spread_by else rows
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """Follow an undated store as files land in it. It needs the declared schema."""

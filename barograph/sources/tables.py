@@ -28,12 +28,17 @@ class Tables:
         return LandedTopic(self._path("weather_messages"))
 
     def messages(self) -> DataFrame:
-        """All messages of the landed topic."""
+        """All messages of the landed topic, ready to be parsed."""
         return self.topic().read(self.spark)
 
+    def message_log(self) -> DataFrame:
+        """The same messages as they lie, for work that leaves their payloads closed."""
+        return self._read("weather_messages", schemas.MESSAGE)
+
     def response_store(self) -> ParquetStore:
         """Where the weather provider's answers land."""
-        return ParquetStore(self._path("weather_responses"), schemas.RESPONSE)
+        path = self._path("weather_responses")
+        return ParquetStore(path, schemas.RESPONSE, spread_by="response_id")
 
     def responses(self) -> DataFrame:
         """The landed answers. One may have landed several times."""
@@ -41,7 +46,7 @@ class Tables:
 
     def document_store(self) -> ParquetStore:
         """The export of the older, untyped store of readings."""
-        return ParquetStore(self._path("history_docs"), schemas.DOCUMENT)
+        return ParquetStore(self._path("history_docs"), schemas.DOCUMENT, spread_by="object_id")
 
     def measurement_store(self) -> ParquetStore:
         """Where long-form sensor records land."""

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from barograph import schemas
 from barograph.sources import filesystem
+from barograph.sources.spreading import spread_if_narrow
 
 START_POSITIONS = ("earliest", "latest")
 
@@ -137,6 +138,13 @@ class LandedTopic(_FolderTopic):
         messages = reader.schema(schemas.MESSAGE).parquet(path)
         return messages.withColumn("file", F.col("_metadata.file_path"))
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        return spread_if_narrow(super().read(spark), "message_id")
+
+    def stream(self, spark: SparkSession, subscription: Subscription) -> DataFrame:
+        messages = super().stream(spark, subscription)
+        return spread_if_narrow(messages, "message_id", scan=super().read(spark))
+
     def land(self, messages: DataFrame) -> None:
         """Add messages that already have a position and a broker time."""
         messages.write.mode("append").parquet(self.path)

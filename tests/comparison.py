@@ -39,12 +39,13 @@ def assert_same_rows(result: DataFrame, expected: list[tuple]) -> None:
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """The result has the columns and rows that the SQL gives on the same tables."""
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
+    """The result has the columns and rows that the SQL gives. Returns how many rows that is."""
     with open_tables(data_dir) as connection:
         expected = connection.sql(sql).to_arrow_table()
     assert result.columns == expected.column_names
     assert_same_rows(result, rows_of(expected))
+    return expected.num_rows
 
 
 def _same_value(got: object, wanted: object) -> bool:
