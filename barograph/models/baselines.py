@@ -32,7 +32,6 @@ def fit_baselines(
         counts.groupBy(*_KEYS)
         .agg(
             F.sum("count").alias("value_count"),
-            F.percentile_approx("value", 0.5, 100).alias("centre"),
             F.min("value").alias("low"),
             F.max("value").alias("high"),
         )
@@ -56,13 +55,18 @@ def fit_baselines(
 
 
 def _fit(counts: DataFrame, ranges: DataFrame) -> DataFrame:
-    """The moments of the values in each range, summed about its centre to keep their precision."""
+    """The moments of the values in each range.
+
+    They are summed about the range's point nearest to zero. That takes out a common offset, as
+    pressures have, and unlike the previous mean it is not dragged away by a wild spike.
+    """
+    centre = F.least(F.greatest("low", F.lit(0.0)), "high")
     weight, offset = F.col("count"), F.col("value") - F.col("centre")
     kept, drift = F.sum(weight), F.sum(weight * offset)
     squares = F.greatest(F.sum(weight * offset * offset) - drift * drift / kept, F.lit(0.0))
     varies = F.min("value") < F.max("value")
     return (
-        lookup(counts, ranges, _KEYS)
+        lookup(counts, ranges.withColumn("centre", centre), _KEYS)
         .where(F.col("value").between(F.col("low"), F.col("high")))
         .groupBy(*_KEYS, "value_count", "centre")
         .agg(

@@ -36,18 +36,15 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 5, starts: int = 3) ->
     K-means can settle on a poor grouping, so the best of several starts is kept.
     """
     profiles = materialize(profiles)
-    overall = profiles.agg(
-        F.count("*").alias("cities"),
-        *(F.struct(F.avg(name), F.stddev_pop(name)).alias(name) for name in _MEANS),
-    ).first()
-    if overall.cities == 0:
+    overall = profiles.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in _MEANS)).first()
+    standardised = [
+        (F.col(name) - mean) / deviation
+        for name, (mean, deviation) in zip(_MEANS, overall, strict=True)
+        if deviation is not None and deviation > _LEAST_DEVIATION
+    ]
+    if not standardised:
         return profiles.withColumn("cluster", F.lit(0))
 
-    standardised = []
-    for name in _MEANS:
-        mean, deviation = overall[name]
-        varies = deviation > _LEAST_DEVIATION
-        standardised.append((F.col(name) - mean) / deviation if varies else F.lit(0.0))
     points = profiles.withColumn("features", feature_vector(standardised))
     models = (
         KMeans(k=clusters, seed=seed, predictionCol="cluster").fit(points) for seed in range(starts)

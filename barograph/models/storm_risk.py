@@ -30,6 +30,8 @@ def calm_hours(readings: DataFrame) -> DataFrame:
             (F.min("pressure_mb") < STORM_LIMIT).alias("stormy"),
             F.avg("pressure_mb").alias("pressure"),
             F.avg(nan_to_null("wind_kph")).alias("wind"),
+            F.avg(nan_to_null("humidity")).alias("humidity"),
+            F.count("*").alias("readings"),
         )
     )
     series = Window.partitionBy("location").orderBy("hour")
@@ -44,7 +46,10 @@ def calm_hours(readings: DataFrame) -> DataFrame:
         _squashed(_departure("pressure", hours=3), scale=3),
         _squashed(_departure("pressure", hours=12), scale=8),
         _squashed(_departure("wind", hours=12), scale=15),
+        _squashed(_departure("humidity", hours=12), scale=15),
         F.log(storm_odds),
+        # The more often a city is polled, the likelier it is that a brief dip is caught.
+        F.log(F.sum("readings").over(series.rangeBetween(-72, Window.currentRow))),
     ]
     return (
         hours.select(

@@ -28,7 +28,8 @@ def smooth(rows: DataFrame, keys: Sequence[str], value: str, half_life: timedelt
     piece = [*keys, SLICE, "_block"]
     points = (
         slice_series(rows, keys, ["timestamp"])
-        .rows.groupBy(*keys, F.coalesce(SLICE, F.lit(0)).alias(SLICE), "timestamp")
+        .rows.fillna({SLICE: 0})
+        .groupBy(*keys, SLICE, "timestamp")
         .agg(F.avg(value).alias("value"))
         .withColumn("_block", floor_time("timestamp", half_life * _HALF_LIVES_PER_BLOCK))
         .withColumn("_weight", F.pow(2.0, elapsed("_block", "timestamp", half_life)))

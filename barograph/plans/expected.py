@@ -17,11 +17,15 @@ def expected_sql() -> dict[str, str]:
     return {path.stem: _standalone(path) for path in files}
 
 
-def _standalone(path: Path) -> str:
-    sql = path.read_text(encoding="utf-8")
+def with_shared_definitions(sql: str) -> str:
+    """A statement preceded by the shared definitions that it selects from."""
     definitions = [
         f"{shared.stem} AS MATERIALIZED (\n{_standalone(shared)})"
         for shared in sorted(_SHARED.glob("*.sql"))
         if re.search(rf"\b(?:FROM|JOIN) {shared.stem}\b", sql)
     ]
     return f"WITH {', '.join(definitions)}\nSELECT * FROM (\n{sql})\n" if definitions else sql
+
+
+def _standalone(path: Path) -> str:
+    return with_shared_definitions(path.read_text(encoding="utf-8"))

@@ -28,6 +28,7 @@ def compare_hourly(
 
     One aggregate over the union keeps a row of state per open hour, where a stream join would
     keep every input row. An hour is final when the slower stream is ``lateness`` past its end.
+    Spark saves only the joint watermark, so after a restart it moves on once both have reported.
     """
 
     def side(rows: DataFrame, value: str, name: str) -> DataFrame:

@@ -11,6 +11,7 @@ from barograph.operators.alerts import raise_advisories
 from barograph.operators.joins import Cities, for_locations
 from barograph.operators.latest import ballot, condition_banner, greatest_per_key
 from barograph.operators.messages import decode_leniently
+from barograph.operators.projection import located
 from barograph.schemas import METRICS, READING
 from barograph.sources.stores import Store
 from barograph.sources.topics import Subscription, Topic
@@ -56,7 +57,7 @@ class LiveView:
         Cities keep their greatest reading and vote, so neither the order of messages nor
         repeating them changes anything.
         """
-        readings = for_locations(decode_leniently(messages), self._cities)
+        readings = for_locations(located(decode_leniently(messages)), self._cities)
         arrivals = readings.drop("time_filled").withColumn("vote", ballot("message_id"))
         reading = F.struct("timestamp", "message_id", *METRICS, "condition")
         self._state.replace(
@@ -96,7 +97,7 @@ def refresh_entries(
     Refreshes are timed by the broker's clock, so catching up gives the entries that following
     the topic would have. ``advisories`` names those that hold, separated by commas.
     """
-    readings = for_locations(decode_leniently(messages, keep=["received_at"]), cities)
+    readings = for_locations(located(decode_leniently(messages, keep=["received_at"])), cities)
     due = readings.withColumn("refresh_at", shifted(floor_time("received_at", refresh), refresh))
     shown = greatest_per_key(
         due.drop("received_at", "time_filled"),

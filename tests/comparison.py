@@ -8,6 +8,8 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from barograph.plans.expected import with_shared_definitions
+
 
 def open_tables(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view for each table in the folder."""
@@ -19,6 +21,12 @@ def open_tables(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def exact(data_dir: str, sql: str) -> list[tuple]:
+    """The rows of a statement that may use the shared SQL definitions."""
+    with open_tables(data_dir) as connection:
+        return connection.sql(with_shared_definitions(sql)).fetchall()
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """A result's rows in their order, with times as naive UTC whatever the machine's zone."""
     table = result.toArrow() if isinstance(result, DataFrame) else result

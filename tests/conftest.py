@@ -4,6 +4,7 @@ import pytest
 
 from barograph.operators.slices import SLICE_ROWS_SETTING
 from barograph.session import build_session
+from barograph.sources.topics import LandedTopic, Subscription
 from tests.awkward import write_awkward_tables
 from tests.builders import settings
 
@@ -46,8 +47,23 @@ def awkward_tables(spark, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(params=["medium_tables", "awkward_tables"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def tiny_slices(spark):
     """Cut series every few rows, as those of a busy city are cut at scale."""
     with settings(spark, {SLICE_ROWS_SETTING: "8"}):
         yield
+
+
+@pytest.fixture
+def topic(tmp_path):
+    return LandedTopic(f"{tmp_path}/topic")
+
+
+@pytest.fixture
+def subscription(tmp_path):
+    return Subscription(f"{tmp_path}/progress")
