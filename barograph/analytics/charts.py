@@ -19,7 +19,9 @@ from barograph.operators.smoothing import smooth
 from barograph.schemas import METRICS
 
 
-def resample(readings: DataFrame, step: timedelta = HOUR, bridge: timedelta = 3 * HOUR) -> DataFrame:
+def resample(
+    readings: DataFrame, step: timedelta = HOUR, bridge: timedelta = 3 * HOUR
+) -> DataFrame:
     """Each city's metrics at every whole ``step`` between their first and last point.
 
     ``method`` says whether a value was ``observed``, ``interpolated`` between points at most
@@ -111,7 +113,8 @@ def sample_per_city(readings: DataFrame, size: int = 200, seed: int = 0) -> Data
     shuffled = Window.partitionBy("location").orderBy(
         F.xxhash64(F.lit(seed), "reading_id"), "reading_id"
     )
-    drawn = readings.withColumn("_draw", F.row_number().over(shuffled)).where(F.col("_draw") <= size)
+    numbered = readings.withColumn("_draw", F.row_number().over(shuffled))
+    drawn = numbered.where(F.col("_draw") <= size)
     weights = readings.groupBy("location").agg(
         F.greatest(F.count("*") / size, F.lit(1.0)).alias("weight")
     )

@@ -90,15 +90,15 @@ def active_cities(readings: DataFrame) -> DataFrame:
             F.hll_sketch_agg(F.when(crosses_any(), city), _SKETCH_BITS).alias("alerting"),
         )
     )
-    sketches = ("reporting", "alerting")
+    kinds = ("reporting", "alerting")
     same_day = F.col("days_later") == 0
     return (
         daily.withColumn("days_later", F.explode(F.lit(list(range(_WEEK_DAYS)))))
         .groupBy(F.date_add("day", "days_later").alias("event_date"))
         .agg(
             F.max(F.when(same_day, F.col("readings"))).alias("reading_count"),
-            *(F.max(F.when(same_day, F.hll_sketch_estimate(name))).alias(name) for name in sketches),
-            *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"{name}_7d") for name in sketches),
+            *(F.max(F.when(same_day, F.hll_sketch_estimate(kind))).alias(kind) for kind in kinds),
+            *(F.hll_sketch_estimate(F.hll_union_agg(kind)).alias(f"{kind}_7d") for kind in kinds),
         )
         .where(F.col("reading_count").isNotNull())
     )

@@ -16,7 +16,7 @@ _NUMBER = r"(?i)^\s*[+-]?(?:(?:\d+(?:\.\d*)?|\.\d+)(?:e[+-]?\d+)?|inf|infinity)\
 
 def nan_to_null(value: Column | str) -> Column:
     """A double with NaN replaced by null."""
-    return F.nanvl(value, F.lit(None).cast("double"))
+    return F.nanvl(value, F.lit(None))
 
 
 def is_known(*names: str) -> Column:

@@ -2,14 +2,13 @@
 
 import math
 from collections.abc import Mapping
-from dataclasses import dataclass
 from functools import reduce
 from operator import getitem
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from barograph.functions.numbers import parse_number
+from barograph.functions.numbers import nan_to_null, parse_number
 
 _STRICT_JSON: Mapping[str, str] = {"allowSingleQuotes": "false"}
 
@@ -28,7 +27,6 @@ def parse_object(payload: Column, fields: str) -> Column:
     return F.from_json(framed, f"array<struct<{fields}>>", _STRICT_JSON)
 
 
-@dataclass(frozen=True)
 class JsonObject:
     """The fields of ``payload``, given ``parsed``, the result of :func:`parse_object`.
 
@@ -37,41 +35,39 @@ class JsonObject:
     Paths are dotted, like ``current.condition.text``.
     """
 
-    payload: Column
-    parsed: Column
+    def __init__(self, payload: Column, parsed: Column) -> None:
+        self._text = payload.cast("string")
+        self._fields = F.when(F.size(parsed) == 2, parsed[0])
 
     def is_object(self) -> Column:
         """Whether the payload is exactly one complete UTF-8 JSON object."""
-        return self._object().isNotNull()
+        return F.isnotnull(self._fields)
 
     def has(self, path: str) -> Column:
         """Whether the key exists, even if it holds null."""
-        return self.is_object() & (self.printed(path).isNotNull() | self._raw(path).isNotNull())
+        return self.is_object() & (F.isnotnull(self.printed(path)) | F.isnotnull(self._raw(path)))
 
     def printed(self, path: str) -> Column:
         """The field as the typed parse gave it: for a string field, any value as text."""
-        return reduce(getitem, path.split("."), self._object())
+        return reduce(getitem, path.split("."), self._fields)
 
     def text(self, path: str) -> Column:
         """A JSON string, or null for any other type."""
         field = self.printed(path)
-        return F.when(~field.rlike(_MAYBE_NOT_TEXT), field).when(
-            field.isNotNull() & self._is_quoted(path), field
-        )
+        surely_text = ~field.rlike(_MAYBE_NOT_TEXT)
+        return F.when(F.isnotnull(field) & (surely_text | self._is_quoted(path)), field)
 
     def number(self, path: str) -> Column:
         """An unquoted JSON number, or null for NaN and any other type."""
         field = self.printed(path)
-        return F.when(F.abs(field) < math.inf, field).when(
-            F.abs(field).eqNullSafe(math.inf) & ~self._is_quoted(path), field
-        )
+        size = F.abs(field)
+        bare_infinity = size.eqNullSafe(math.inf) & ~self._is_quoted(path)
+        return F.when((size < math.inf) | bare_infinity, field)
 
     def lenient_number(self, path: str) -> Column:
         """A number, quoted or not, or null."""
-        return F.coalesce(self.number(path), parse_number(self._raw(path).try_cast("string")))
-
-    def _object(self) -> Column:
-        return F.when(F.size(self.parsed) == 2, self.parsed[0])
+        quoted = parse_number(self._raw(path).try_cast("string"))
+        return F.coalesce(nan_to_null(self.printed(path)), quoted)
 
     def _is_quoted(self, path: str) -> Column:
         return F.schema_of_variant(self._raw(path)) == "STRING"
@@ -81,4 +77,4 @@ class JsonObject:
         layout = "variant"
         for key in reversed(keys):
             layout = f"struct<`{key}`: {layout}>"
-        return reduce(getitem, keys, F.from_json(self.payload.cast("string"), layout))
+        return reduce(getitem, keys, F.from_json(self._text, layout))

@@ -8,6 +8,8 @@ from barograph.operators.messages import decode_messages
 from barograph.schemas import READING, READING_FIELDS
 from barograph.sources.versioned import VersionedTable
 
+_STORED = f"{READING}, from_topic boolean, source_id bigint"
+
 
 class LatestReadings:
     """One row per city. At equal times a message beats the archive, then the greater id wins.
@@ -16,7 +18,7 @@ class LatestReadings:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = VersionedTable(spark, path, f"{READING}, from_topic boolean, source_id bigint")
+        self._table = VersionedTable(spark, path, _STORED)
 
     def read(self) -> DataFrame:
         """The readings with their ``origin``, ``archive`` or ``topic``."""

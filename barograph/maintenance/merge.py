@@ -7,7 +7,6 @@ from barograph.operators.latest import greatest_per_key
 from barograph.operators.messages import decode_messages
 from barograph.operators.projection import without_nan
 from barograph.schemas import METRICS, READING
-from barograph.sources.stores import dates_in
 from barograph.sources.versioned import VersionedTable
 from barograph.sources.workspace import cached
 
@@ -37,7 +36,7 @@ class KeyedArchive:
         """Let each key's last message replace or add its reading. Other dates are not read."""
         decoded = decode_messages(messages, keep=["message_id"])
         with cached(greatest_per_key(decoded, _KEY, ["message_id"])) as incoming:
-            stored = self._table.read(dates_in(incoming, "timestamp"))
+            stored = self._table.read_dates_of(incoming)
             self._table.replace_dates(_merged(stored, incoming))
 
 

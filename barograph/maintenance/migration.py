@@ -1,30 +1,30 @@
-"""Moving the untyped document store into typed files, so that range queries read only their days."""
+"""Moving untyped documents into typed files, so that range queries read only their days."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barograph.functions.times import utc_date
 from barograph.operators.history import clean_documents, rejected_documents
 from barograph.schemas import TYPED_DOCUMENT
-from barograph.sources.stores import DATE_COLUMN, ParquetStore, Store
+from barograph.sources.versioned import VersionedTable
 
 
-def history_store(path: str) -> ParquetStore:
-    """A store of typed documents, with one folder per date."""
-    return ParquetStore(path, TYPED_DOCUMENT, dated_by="timestamp")
+def history_table(spark: SparkSession, path: str) -> VersionedTable:
+    """A table of typed documents, with one folder per date."""
+    return VersionedTable(spark, path, TYPED_DOCUMENT, dated_by="timestamp")
 
 
 def migrate_documents(
-    spark: SparkSession, source: Store, history: ParquetStore, rejects: ParquetStore
+    documents: DataFrame, history: VersionedTable, rejects: VersionedTable
 ) -> None:
-    """Write each usable document to ``history``, and every other, unchanged, to ``rejects``."""
-    documents = source.read(spark)
-    history.replace(clean_documents(documents))
+    """Let the usable documents replace their dates in ``history``, and set the others aside."""
+    history.replace_dates(clean_documents(documents))
     rejects.replace(rejected_documents(documents))
 
 
-def store_contents(history: DataFrame) -> DataFrame:
-    """What a history store holds for each date and city."""
-    return history.groupBy(DATE_COLUMN, "location").agg(
+def table_contents(history: DataFrame) -> DataFrame:
+    """What a history table holds for each date and city."""
+    return history.groupBy(utc_date("timestamp").alias("event_date"), "location").agg(
         F.count("*").alias("documents"),
         F.min("timestamp").alias("first_time"),
         F.max("timestamp").alias("last_time"),

@@ -10,7 +10,6 @@ from barograph.functions.times import period_index, shifted
 from barograph.operators.joins import lookup
 from barograph.operators.window_stats import STANDARD_WINDOWING, Windowing, window_stats
 from barograph.schemas import WINDOW_STATS
-from barograph.sources.stores import dates_in
 from barograph.sources.versioned import VersionedTable
 from barograph.sources.workspace import materialize
 
@@ -45,7 +44,7 @@ def repair_windows(
     recomputed = window_stats(_near(readings, late, windowing), windowing, now)
     repaired = materialize(lookup(recomputed, touched.distinct(), _KEY, "left_semi"))
 
-    stored = statistics.read(dates_in(repaired, "window_start"))
+    stored = statistics.read_dates_of(repaired)
     old_counts = stored.select(*_KEY, F.col("reading_count").alias("old_count"))
     report = materialize(lookup(repaired, old_counts, _KEY, "left").fillna({"old_count": 0}))
     statistics.replace_dates(lookup(stored, repaired, _KEY, "left_anti").unionByName(repaired))

@@ -13,7 +13,7 @@ _CLASS_NAMES = [weather.name for weather in (*WEATHER_CLASSES, OTHER_WEATHER)]
 
 
 def classifiable(readings: DataFrame) -> DataFrame:
-    """The readings with four finite metrics, and their ``actual_class`` if they have a condition."""
+    """The readings with four finite metrics, and ``actual_class`` if they have a condition."""
     actual_class = F.when(F.col("condition") != "", condition_class("condition"))
     return readings.where(is_finite(*METRICS)).withColumn("actual_class", actual_class)
 

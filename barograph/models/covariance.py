@@ -47,9 +47,10 @@ def sweep(matrices: DataFrame, variables: Sequence[str], pivots: Sequence[str])
 
 
 def _swept_entry(first: str, second: str, pivot: str) -> Column:
-    scale = entry(pivot, pivot)
+    own, scale = _entry_name(first, second), _entry_name(pivot, pivot)
     if first == second == pivot:
-        return F.try_divide(F.lit(-1.0), scale)
+        return F.expr(f"try_divide(-1, {scale})")
     if pivot in (first, second):
-        return F.try_divide(entry(first, second), scale)
-    return entry(first, second) - F.try_divide(entry(first, pivot) * entry(second, pivot), scale)
+        return F.expr(f"try_divide({own}, {scale})")
+    shared = f"{_entry_name(first, pivot)} * {_entry_name(second, pivot)}"
+    return F.expr(f"{own} - try_divide({shared}, {scale})")

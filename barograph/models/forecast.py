@@ -24,6 +24,8 @@ HORIZON_HOURS = 3
 
 _MIDNIGHT = datetime(2000, 1, 1, tzinfo=timezone.utc)
 _MEMORY_HOURS = (2, 6, 24)
+# An hourly mean beyond this many degrees is a glitch, not weather to learn from.
+_PLAUSIBLE_DEGREES = 100
 
 
 def hourly_series(readings: DataFrame) -> DataFrame:
@@ -41,7 +43,7 @@ class TemperatureForecaster:
     @classmethod
     def train(cls, hours: DataFrame, before: datetime) -> "TemperatureForecaster":
         """Learn from the hours of :func:`hourly_series` that are over by ``before``."""
-        past = hours.where(shifted("hour_start", HOUR) <= instant(before))
+        past = hours.where((shifted("hour_start", HOUR) <= instant(before)) & _is_plausible())
         as_readings = past.withColumnsRenamed(
             {"hour_start": "timestamp", "avg_temp": "temperature_c"}
         )
@@ -82,10 +84,15 @@ class TemperatureForecaster:
         )
 
 
+def _is_plausible() -> Column:
+    return F.abs("avg_temp") <= _PLAUSIBLE_DEGREES
+
+
 def _with_features(hours: DataFrame, cycles: DataFrame) -> DataFrame:
     def cycle(time: Column) -> Column:
         wave = regressors(time, _MIDNIGHT)
-        return F.coalesce(sum(F.col(term) * wave[term] for term in ("cos_term", "sin_term")), F.lit(0.0))
+        swing = sum(F.col(term) * wave[term] for term in ("cos_term", "sin_term"))
+        return F.coalesce(swing, F.lit(0.0))
 
     present, target = F.col("hour_start"), shifted("hour_start", HORIZON_HOURS * HOUR)
     target_hour = (
@@ -99,7 +106,7 @@ def _with_features(hours: DataFrame, cycles: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "hour": period_index(present, HOUR),
-                "level": F.col("avg_temp") - cycle(present),
+                "level": F.when(_is_plausible(), F.col("avg_temp") - cycle(present)),
                 "cycle_change": cycle(target) - cycle(present),
             }
         )

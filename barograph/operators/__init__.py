@@ -1 +1 @@
-"""DataFrame-to-DataFrame building blocks: the steps of the weather jobs and the tools under them."""
+"""DataFrame-to-DataFrame building blocks: the jobs' steps and the general tools under them."""

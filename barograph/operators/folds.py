@@ -59,10 +59,10 @@ class _Moments:
 
     def merge(self, left: Column, right: Column) -> Column:
         count = left["count"] + right["count"]
-        total = left["mean"] * left["count"] + right["mean"] * right["count"]
+        mean = (left["mean"] * left["count"] + right["mean"] * right["count"]) / count
         between = F.pow(right["mean"] - left["mean"], 2) * left["count"] * right["count"] / count
         squares = left["squares"] + right["squares"] + between
-        both = F.struct(count.alias("count"), (total / count).alias("mean"), squares.alias("squares"))
+        both = F.struct(count.alias("count"), mean.alias("mean"), squares.alias("squares"))
         return F.when(left.isNull(), right).when(right.isNull(), left).otherwise(both)
 
     @staticmethod

@@ -12,6 +12,7 @@ from barograph.operators.projection import computed_once
 from barograph.operators.series import chronological
 from barograph.schemas import METRICS
 from barograph.sources.stores import DATE_COLUMN, Store
+from barograph.sources.versioned import VersionedTable
 
 # The selectable history ranges.
 TIME_RANGES = {"1h": HOUR, "24h": DAY, "7d": 7 * DAY, "30d": 30 * DAY}
@@ -77,13 +78,17 @@ def select_history(
 
 def load_history(
     spark: SparkSession,
-    store: Store,
+    store: Store | VersionedTable,
     time_range: str,
     cities: Cities = None,
     now: datetime | None = None,
 ) -> DataFrame:
     """Answer a history request from any store of readings, oldest first."""
-    return chronological(select_history(store.read(spark), time_range, cities, now))
+    now = in_utc(now)
+    start = range_start(time_range, now)
+    is_versioned = isinstance(store, VersionedTable)
+    documents = store.read_since(start.date()) if is_versioned else store.read(spark)
+    return chronological(select_history(documents, time_range, cities, now))
 
 
 def _convert(documents: DataFrame, columns: dict[str, Column]) -> DataFrame:

@@ -47,13 +47,14 @@ def judge_responses(responses: DataFrame) -> DataFrame:
         name: body.number(path) if name in METRICS else body.text(path)
         for name, path in BODY_PATHS.items()
     }
+    is_ok = F.col("verdict") == "ok"
     return (
         computed_once(parsed, {"verdict": verdict})
         .select(
             "response_id",
             "verdict",
             F.col("fetched_at").alias("timestamp"),
-            *(F.when(F.col("verdict") == "ok", field).alias(name) for name, field in fields.items()),
+            *(F.when(is_ok, field).alias(name) for name, field in fields.items()),
         )
         .dropDuplicates(["response_id"])
     )

@@ -6,7 +6,8 @@ WITH checks AS (
 ), numbered AS (
     -- A period shares its number with the reading that clears it.
     SELECT *, count(*) FILTER (NOT holds) OVER (
-                  PARTITION BY location, advisory ORDER BY timestamp DESC, reading_id DESC) AS period
+                  PARTITION BY location, advisory ORDER BY timestamp DESC, reading_id DESC
+              ) AS period
     FROM checks
     WHERE location IS NOT NULL AND holds IS NOT NULL
 )

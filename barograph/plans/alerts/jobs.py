@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barograph.analytics import alerting
 from barograph.operators.alerts import apply_rule_table, unusable_rules
-from barograph.sources.stores import ParquetStore
+from barograph.schemas import ALERT_RULE
 from barograph.sources.tables import Tables
+from barograph.sources.versioned import VersionedTable
 from barograph.sources.workspace import job_folder
 
 
@@ -14,7 +15,8 @@ def custom_rule_alerts(
 ) -> DataFrame:
     """Apply users' threshold rules to the archive, setting unusable rules aside in a report."""
     tables = Tables(spark, data_dir)
-    report = ParquetStore(f"{job_folder(spark, output_dir)}/unusable_rules")
+    path = f"{job_folder(spark, output_dir)}/unusable_rules"
+    report = VersionedTable(spark, path, f"{ALERT_RULE}, problem string")
     report.replace(unusable_rules(tables.alert_rules()))
     return apply_rule_table(tables.readings(), tables.alert_rules())
 

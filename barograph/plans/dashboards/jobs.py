@@ -7,8 +7,9 @@ from barograph.functions.numbers import nan_to_null
 from barograph.operators.alerts import raise_advisories
 from barograph.operators.joins import for_locations
 from barograph.operators.latest import condition_banner, last_condition_per_city, latest_per_city
-from barograph.sources.stores import ParquetStore
+from barograph.schemas import DASHBOARD_VIEW
 from barograph.sources.tables import Tables
+from barograph.sources.versioned import VersionedTable
 from barograph.sources.workspace import job_folder
 
 
@@ -45,7 +46,8 @@ def view_history_summaries(
 ) -> DataFrame:
     """Summarise each view's metric over its range and cities, setting invalid views aside."""
     tables = Tables(spark, data_dir)
-    report = ParquetStore(f"{job_folder(spark, output_dir)}/unanswerable_views")
+    path = f"{job_folder(spark, output_dir)}/unanswerable_views"
+    report = VersionedTable(spark, path, f"{DASHBOARD_VIEW}, problem string")
     report.replace(views.unanswerable_views(tables.dashboard_views()))
     return views.history_summaries(tables.dashboard_views(), tables.readings())
 

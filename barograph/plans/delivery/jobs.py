@@ -8,8 +8,8 @@ from barograph.analytics import delivery, feeds
 from barograph.operators.messages import payload_bytes, rejected_messages
 from barograph.plans.timeline import NOW
 from barograph.schemas import MESSAGE
-from barograph.sources.stores import ParquetStore
 from barograph.sources.tables import Tables
+from barograph.sources.versioned import VersionedTable
 from barograph.sources.workspace import job_folder
 
 
@@ -27,11 +27,11 @@ def name_resolution_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_messages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store each message that the ingest drops with its bytes and position, and list the reasons."""
+    """Store each message that the ingest drops, with its bytes, position and the reason."""
     path = f"{job_folder(spark, output_dir)}/quarantine"
-    quarantine = ParquetStore(path, f"{MESSAGE}, reason string")
+    quarantine = VersionedTable(spark, path, f"{MESSAGE}, reason string")
     quarantine.replace(rejected_messages(Tables(spark, data_dir).messages()))
-    return quarantine.read(spark).select(
+    return quarantine.read().select(
         "message_id", "received_at", payload_bytes().alias("payload_bytes"), "reason"
     )
 

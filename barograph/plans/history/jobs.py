@@ -5,15 +5,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from barograph.analytics.feeds import range_coverage
-from barograph.maintenance.migration import history_store, migrate_documents, store_contents
+from barograph.maintenance.migration import history_table, migrate_documents, table_contents
 from barograph.operators.history import load_history, select_history
 from barograph.operators.joins import for_locations
 from barograph.operators.latest import last_condition_per_city, latest_per_city
 from barograph.operators.series import DEFAULT_METRIC, chronological, one_metric, to_long_form
 from barograph.plans.timeline import NOW
 from barograph.schemas import DOCUMENT
-from barograph.sources.stores import ParquetStore
 from barograph.sources.tables import Tables
+from barograph.sources.versioned import VersionedTable
 from barograph.sources.workspace import job_folder
 
 
@@ -30,14 +30,13 @@ def history_trend_series(
 ) -> DataFrame:
     """Produce the data of the four history charts as one long-form table."""
     tables = Tables(spark, data_dir)
-    documents = tables.document_store().read(spark)
-    history = select_history(documents, time_range, tables.watchlist(), now)
+    history = select_history(tables.documents(), time_range, tables.watchlist(), now)
     return to_long_form(history, keep=["object_id"])
 
 
 def history_range_coverage(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """Show how much usable history each city has in each selectable range."""
-    return range_coverage(Tables(spark, data_dir).document_store().read(spark), now)
+    return range_coverage(Tables(spark, data_dir).documents(), now)
 
 
 def build_history_store(
@@ -45,9 +44,10 @@ def build_history_store(
 ) -> DataFrame:
     """Move the documents into a typed store split by date, and summarise what it holds."""
     folder = job_folder(spark, output_dir)
-    history, rejects = history_store(f"{folder}/history"), ParquetStore(f"{folder}/rejects", DOCUMENT)
-    migrate_documents(spark, Tables(spark, data_dir).document_store(), history, rejects)
-    return store_contents(history.read(spark))
+    history = history_table(spark, f"{folder}/history")
+    rejects = VersionedTable(spark, f"{folder}/rejects", DOCUMENT)
+    migrate_documents(Tables(spark, data_dir).documents(), history, rejects)
+    return table_contents(history.read())
 
 
 def metric_series(spark: SparkSession, data_dir: str, metric: str = DEFAULT_METRIC) -> DataFrame:

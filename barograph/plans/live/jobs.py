@@ -8,7 +8,7 @@ from barograph.operators.messages import decode_leniently
 from barograph.operators.series import recent_feed
 from barograph.plans.timeline import DELIVERY_CUTOFFS
 from barograph.schemas import READING_FIELDS
-from barograph.sources.stores import BATCH_COLUMN, ParquetStore
+from barograph.sources.stores import ParquetStore
 from barograph.sources.tables import Tables
 from barograph.sources.topics import Subscription
 from barograph.sources.workspace import job_folder
@@ -57,7 +57,7 @@ def live_refresh_log(
     subscription = Subscription(f"{folder}/progress", start="latest")
     for topic in replay(tables.message_log(), [joined_at], f"{folder}/topic"):
         run_refresh_log(spark, topic, log, subscription, tables.watchlist())
-    return log.read(spark).drop(BATCH_COLUMN)
+    return log.read(spark)
 
 
 def _caught_up_view(spark: SparkSession, data_dir: str, output_dir: str | None) -> LiveView:

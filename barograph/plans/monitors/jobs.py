@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from barograph.plans.timeline import DELIVERY_CUTOFFS
-from barograph.sources.stores import BATCH_COLUMN, DATE_COLUMN, ParquetStore
+from barograph.sources.stores import DATE_COLUMN, ParquetStore
 from barograph.sources.tables import Tables
 from barograph.sources.topics import Subscription
 from barograph.sources.workspace import job_folder
@@ -41,7 +41,7 @@ def stream_alert_cooldown(
     notifications = ParquetStore(f"{folder}/notifications", NOTIFICATION)
     topic = Tables(spark, data_dir).topic()
     run_cooldown(spark, topic, notifications, Subscription(f"{folder}/progress"))
-    return notifications.read(spark).drop(BATCH_COLUMN)
+    return notifications.read(spark)
 
 
 def stream_silent_cities(
@@ -52,7 +52,7 @@ def stream_silent_cities(
     alarms = ParquetStore(f"{folder}/alarms", ALARM)
     topic = Tables(spark, data_dir).topic()
     run_silence_alarms(spark, topic, alarms, Subscription(f"{folder}/progress"))
-    return alarms.read(spark).drop(BATCH_COLUMN)
+    return alarms.read(spark)
 
 
 def stream_hourly_upsert(

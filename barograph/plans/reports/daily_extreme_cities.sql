@@ -8,8 +8,8 @@ WITH peaks AS (
             OVER (PARTITION BY event_date, category, location ORDER BY sign * value, timestamp) = 1
 )
 SELECT event_date, category,
-       row_number() OVER (PARTITION BY event_date, category ORDER BY sign * value, location)::INTEGER
-           AS place,
+       row_number() OVER (PARTITION BY event_date, category
+                          ORDER BY sign * value, location)::INTEGER AS place,
        location, value, reached_at
 FROM peaks
 QUALIFY place <= 10

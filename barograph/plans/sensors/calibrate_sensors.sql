@@ -1,5 +1,6 @@
 WITH sensed AS (
-    SELECT sensor_id, date_trunc('hour', timestamp AT TIME ZONE 'UTC') AS hour_start, avg(value) AS x
+    SELECT sensor_id, date_trunc('hour', timestamp AT TIME ZONE 'UTC') AS hour_start,
+           avg(value) AS x
     FROM measurements
     WHERE metric_type = 'temperature' AND unit = 'celsius' AND isfinite(value)
     GROUP BY ALL

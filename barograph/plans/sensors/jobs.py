@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from barograph.models.calibration import fit_sensor_corrections
 from barograph.operators import measurements
 from barograph.schemas import MEASUREMENT
-from barograph.sources.stores import ParquetStore
 from barograph.sources.tables import Tables
+from barograph.sources.versioned import VersionedTable
 from barograph.sources.workspace import job_folder
 
 
@@ -16,15 +16,15 @@ def validate_measurements(
 ) -> DataFrame:
     """Split sensor records into a clean store and a quarantine, and count both by verdict."""
     tables, folder = Tables(spark, data_dir), job_folder(spark, output_dir)
-    clean = ParquetStore(f"{folder}/clean", MEASUREMENT)
-    quarantine = ParquetStore(f"{folder}/quarantine", f"{MEASUREMENT}, verdict string")
+    clean = VersionedTable(spark, f"{folder}/clean", MEASUREMENT)
+    quarantine = VersionedTable(spark, f"{folder}/quarantine", f"{MEASUREMENT}, verdict string")
 
     judged = measurements.judge_measurements(tables.measurements(), tables.sensors())
     clean.replace(judged.where(F.col("verdict") == "ok").drop("verdict"))
     quarantine.replace(judged.where(F.col("verdict") != "ok"))
 
-    passed = clean.read(spark).withColumn("verdict", F.lit("ok"))
-    return measurements.verdict_counts(passed.unionByName(quarantine.read(spark)))
+    passed = clean.read().withColumn("verdict", F.lit("ok"))
+    return measurements.verdict_counts(passed.unionByName(quarantine.read()))
 
 
 def sensor_hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,8 @@ WITH fields AS (
            doc ->> 'location' AS location, doc ->> 'condition' AS condition,
            [if(json_type(field) IN ('DOUBLE', 'BIGINT', 'UBIGINT'),
                nullif(TRY_CAST(field AS DOUBLE), 'NaN'), NULL)
-            FOR field IN json_extract(doc, ['temperature_c', 'humidity', 'pressure_mb', 'wind_kph'])]
-               AS metrics
+            FOR field IN json_extract(
+                doc, ['temperature_c', 'humidity', 'pressure_mb', 'wind_kph'])] AS metrics
     FROM payloads
     WHERE sent_at IS NOT NULL
 )

@@ -14,6 +14,7 @@ from barograph.operators.messages import decode_messages
 from barograph.operators.window_stats import STANDARD_WINDOWING, Windowing, window_stats
 from barograph.plans.timeline import DELIVERY_CUTOFFS, NOW
 from barograph.schemas import ALERT
+from barograph.sources.spreading import spread_if_narrow
 from barograph.sources.tables import Tables
 from barograph.sources.versioned import VersionedTable
 from barograph.sources.workspace import job_folder, materialize
@@ -29,14 +30,15 @@ def backfill_window_stats(
 ) -> DataFrame:
     """Rebuild the sliding-window statistics from the whole archive, replacing the stored ones."""
     statistics = statistics_table(spark, f"{job_folder(spark, output_dir)}/statistics")
-    statistics.replace(window_stats(Tables(spark, data_dir).readings(), windowing, now))
+    readings = spread_if_narrow(Tables(spark, data_dir).readings(), "reading_id")
+    statistics.replace(window_stats(readings, windowing, now))
     return statistics.read()
 
 
 def backfill_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, now: datetime = NOW
 ) -> DataFrame:
-    """Rebuild the alerts from the whole archive by the stream's rules, replacing the stored ones."""
+    """Rebuild the alerts from the archive by the stream's rules, replacing the stored ones."""
     path = f"{job_folder(spark, output_dir)}/alerts"
     alerts = VersionedTable(spark, path, f"reading_id bigint, {ALERT}", dated_by="timestamp")
     alerts.replace(raise_alerts(Tables(spark, data_dir).readings(), now))

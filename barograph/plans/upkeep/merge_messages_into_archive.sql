@@ -1,11 +1,11 @@
 WITH kept AS (
-    SELECT timestamp, location, struct_pack(temperature_c, humidity, pressure_mb, wind_kph, condition)
-               AS content
+    SELECT timestamp, location,
+           struct_pack(temperature_c, humidity, pressure_mb, wind_kph, condition) AS content
     FROM archive
     QUALIFY reading_id = max(reading_id) OVER (PARTITION BY timestamp, location)
 ), sent AS (
-    SELECT timestamp, location, struct_pack(temperature_c, humidity, pressure_mb, wind_kph, condition)
-               AS content
+    SELECT timestamp, location,
+           struct_pack(temperature_c, humidity, pressure_mb, wind_kph, condition) AS content
     FROM streamed
     QUALIFY message_id = max(message_id) OVER (PARTITION BY timestamp, location)
 )

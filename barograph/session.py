@@ -2,10 +2,9 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-# No result depends on these; they only make the jobs cheaper.
+# No result depends on these, and each gives way to a value that the cluster has set.
 RECOMMENDED_SETTINGS = {
     # Split a busy city's join partition even when that costs a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -14,10 +13,11 @@ RECOMMENDED_SETTINGS = {
 }
 
 
-def build_session(name: str = "barograph", settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    name: str = "barograph", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start or join a session. The master and resources come from ``spark-submit``."""
-    conf = SparkConf().setAppName(name).setAll(list((settings or {}).items()))
-    spark = SparkSession.builder.config(conf=conf).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map=dict(settings or {})).getOrCreate()
     for key, value in RECOMMENDED_SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -1,28 +1,31 @@
 """Using all cores on an input that is too small for the scan to split.
 
-Parsing a row costs about ten times as much as shuffling it, and a Parquet row group is read by
-one task. So a few compact files are best dealt out before they are parsed. Anything larger is
-split well enough by the scan, and is never shuffled for this.
+Spark gives a task at least 4 MB of a file, and that much Parquet can take seconds to parse,
+about ten times longer than to shuffle. So a few compact files are dealt out first. A larger
+input is split well enough by the scan, and is never shuffled for this.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 
 from barograph.sources import filesystem
 
-_LEAST_BYTES = 2**19
-_MOST_BYTES_PER_CORE = 2**24
+_SPLIT_BYTES = 4 * 2**20
+_PIECES_PER_SPLIT = 8
 
 
 def spread_if_narrow(rows: DataFrame, by: str, scan: DataFrame | None = None) -> DataFrame:
-    """Deal rows out by the hash of an id, if the files behind them would leave cores idle.
+    """Deal rows out by the hash of an id, if scanning their files leaves half the cores idle.
 
     A stream is judged by ``scan``, a batch read of the files that it starts with.
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     files = (rows if scan is None else scan).inputFiles()
-    if len(files) > 2 * cores:
+    if len(files) > cores / 2:
         return rows
-    total = sum(filesystem.size(spark, file) for file in files)
-    is_narrow = _LEAST_BYTES <= total <= cores * _MOST_BYTES_PER_CORE
-    return rows.repartition(cores, by) if is_narrow else rows
+    sizes = [filesystem.size(spark, file) for file in files]
+    tasks = sum(math.ceil(size / _SPLIT_BYTES) for size in sizes)
+    is_narrow = tasks <= cores / 2 and sum(sizes) >= _SPLIT_BYTES / _PIECES_PER_SPLIT
+    return rows.repartition(min(cores, tasks * _PIECES_PER_SPLIT), by) if is_narrow else rows

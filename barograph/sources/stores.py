@@ -2,9 +2,8 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -13,12 +12,15 @@ from barograph.sources import filesystem
 from barograph.sources.spreading import spread_if_narrow
 
 DATE_COLUMN = "event_date"
-BATCH_COLUMN = "batch_id"
 
+_BATCH = "batch_id"
+_ATTEMPT = "batch_attempt"
 
-def dates_in(rows: DataFrame, time: str) -> set[date]:
-    """The UTC dates that rows fall on: the folders of a dated store that concern them."""
-    return {row[0] for row in rows.select(utc_date(time)).distinct().collect()}
+
+def dates_in(rows: DataFrame, time: str) -> set[str]:
+    """The UTC dates that rows fall on, spelled as in the folder names of a dated store."""
+    dates = rows.select(utc_date(time).alias(DATE_COLUMN)).distinct()
+    return {row[0] for row in dates.select(F.col(DATE_COLUMN).cast("string")).collect()}
 
 
 @dataclass(frozen=True)
@@ -41,7 +43,7 @@ class ParquetStore:
         schema = self.schema
         if schema and self.dated_by:
             schema += f", {DATE_COLUMN} date"
-        rows = spark.read.load(self.path, format="parquet", schema=schema)
+        rows = spark.read.load(self.path, format="parquet", schema=schema).drop(_BATCH, _ATTEMPT)
         return spread_if_narrow(rows, self.spread_by) if self.spread_by else rows
 
     def stream(self, spark: SparkSession) -> DataFrame:
@@ -50,16 +52,24 @@ class ParquetStore:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows."""
-        self._writer(rows).mode("append").parquet(self.path)
+        if self.dated_by is None:
+            writer = rows.write
+        else:
+            # Rebalancing gathers a quiet date into one file and splits a busy one over many.
+            balanced = self._with_date(rows).hint("rebalance", DATE_COLUMN)
+            writer = balanced.write.partitionBy(DATE_COLUMN)
+        writer.mode("append").parquet(self.path)
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a micro-batch in a folder of its own, so that repeating the batch adds nothing."""
-        ParquetStore(f"{self.path}/{BATCH_COLUMN}={batch_id}", dated_by=self.dated_by).replace(rows)
+        """Add a micro-batch. A repeat of the batch adds only what earlier attempts left out.
 
-    def replace(self, rows: DataFrame) -> None:
-        """Replace the dates that the rows fall on, or everything if the store has no dates."""
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path)
+        Each attempt has its own folder, so one that died cannot leak files into the next.
+        """
+        spark, folder = rows.sparkSession, f"{self.path}/{_BATCH}={batch_id}"
+        attempts = filesystem.children(spark, folder)
+        if attempts:
+            rows = rows.exceptAll(spark.read.schema(rows.schema).parquet(folder)[rows.columns])
+        ParquetStore(f"{folder}/{_ATTEMPT}={len(attempts)}", dated_by=self.dated_by).append(rows)
 
     def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
         """A writer that appends each row of a stream exactly once."""
@@ -72,12 +82,6 @@ class ParquetStore:
     def _with_date(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(DATE_COLUMN, utc_date(self.dated_by))
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        if self.dated_by is None:
-            return rows.write
-        # Rebalancing gathers a quiet date into one file and splits a busy one over many tasks.
-        return self._with_date(rows).hint("rebalance", DATE_COLUMN).write.partitionBy(DATE_COLUMN)
-
 
 @dataclass(frozen=True)
 class MongoStore:
@@ -108,7 +112,7 @@ class MongoStore:
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add a micro-batch with its number, by which readers can tell a repeated one."""
-        self.append(rows.withColumn(BATCH_COLUMN, F.lit(batch_id)))
+        self.append(rows.withColumn(_BATCH, F.lit(batch_id)))
 
     def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
         """A writer that appends each row of a stream as a document."""

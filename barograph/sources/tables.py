@@ -48,6 +48,10 @@ class Tables:
         """The export of the older, untyped store of readings."""
         return ParquetStore(self._path("history_docs"), schemas.DOCUMENT, spread_by="object_id")
 
+    def documents(self) -> DataFrame:
+        """The exported documents."""
+        return self.document_store().read(self.spark)
+
     def measurement_store(self) -> ParquetStore:
         """Where long-form sensor records land."""
         return ParquetStore(self._path("measurements"), schemas.MEASUREMENT)

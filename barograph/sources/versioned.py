@@ -5,6 +5,7 @@ new numbered folder, and readers use it only once Spark has marked it ``_SUCCESS
 """
 
 import re
+from collections.abc import Callable
 from datetime import date
 from typing import NamedTuple
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barograph.sources import filesystem
-from barograph.sources.stores import DATE_COLUMN, ParquetStore
+from barograph.sources.stores import DATE_COLUMN, ParquetStore, dates_in
 
 _VERSION_NAME = re.compile(r"v(\d{10})-(all|dates)(?:-batch(\d+))?")
 
@@ -42,15 +43,19 @@ class VersionedTable:
         self._dated_by = dated_by
         self._own_folders = filesystem.OwnFolders(spark)
 
-    def read(self, dates: set[date] | None = None) -> DataFrame:
-        """The current rows, optionally of some dates only. A table never written is empty."""
-        wanted = None if dates is None else {f"{DATE_COLUMN}={day}" for day in dates}
-        folders = [
-            f"{version}/{part}"
-            for part, version in self._current_parts().items()
-            if wanted is None or part in wanted
-        ]
-        return self._spark.read.schema(self._schema).parquet(*folders)
+    def read(self) -> DataFrame:
+        """The current rows. A table never written is empty."""
+        return self._read_parts(lambda _: True)
+
+    def read_dates_of(self, rows: DataFrame) -> DataFrame:
+        """The current rows of only those dates that ``rows`` fall on."""
+        wanted = {f"{DATE_COLUMN}={day}" for day in dates_in(rows, self._dated_by)}
+        return self._read_parts(lambda part: part in wanted)
+
+    def read_since(self, first: date) -> DataFrame:
+        """The current rows, without opening the folders of dates before ``first``."""
+        skipped_from, skipped_until = f"{DATE_COLUMN}=0", f"{DATE_COLUMN}={first}"
+        return self._read_parts(lambda part: not skipped_from <= part < skipped_until)
 
     def exists(self) -> bool:
         """Whether any revision has been finished."""
@@ -82,6 +87,11 @@ class VersionedTable:
         """Remove this object's outdated versions now, without waiting for their readers."""
         self._own_folders.remove_all_but(self._needed_versions())
 
+    def _read_parts(self, wanted: Callable[[str], bool]) -> DataFrame:
+        parts = self._current_parts()
+        folders = [f"{version}/{part}" for part, version in parts.items() if wanted(part)]
+        return self._spark.read.schema(self._schema).parquet(*folders)
+
     def _commit(self, rows: DataFrame, extent: str, batch_id: int | None) -> None:
         being_read = self._needed_versions()
         number = max((version.number for version in self._versions()), default=0) + 1

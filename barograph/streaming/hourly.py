@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from barograph.functions.thresholds import crosses_any
 from barograph.functions.times import HOUR, floor_time
 from barograph.operators.messages import decode_messages
-from barograph.sources.stores import dates_in
 from barograph.sources.topics import Subscription, Topic
 from barograph.sources.versioned import VersionedTable
 from barograph.sources.workspace import cached
@@ -37,7 +36,7 @@ class HourlySummary:
         if self._table.has_batch(batch_id):
             return
         with cached(_hourly_totals(decode_messages(messages))) as added:
-            stored = self._table.read(dates_in(added, "hour_start"))
+            stored = self._table.read_dates_of(added)
             sums = ("reading_count", "temp_count", "temp_sum", "alerts")
             merged = (
                 added.unionByName(stored)

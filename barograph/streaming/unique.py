@@ -13,30 +13,26 @@ from barograph.sources.workspace import cached
 from barograph.streaming.runner import run_batches
 
 
-def append_new_readings(archive: ParquetStore, readings: DataFrame) -> None:
-    """Append the distinct readings that a dated archive lacks, reading only their dates.
-
-    Repeating the call, even after it failed half-way, adds only what is still missing.
-    """
-    spark = readings.sparkSession
-    with cached(readings.select(*READING_FIELDS).distinct()) as new:
-        if filesystem.exists(spark, archive.path):
-            dates = sorted(dates_in(new, "timestamp"))
-            stored = archive.read(spark).where(F.col(DATE_COLUMN).isin(dates))
-            new = lookup(new, stored, READING_FIELDS, "left_anti")
-        archive.append(new)
-
-
 def run_unique_archive(
     spark: SparkSession, topic: Topic, archive: ParquetStore, subscription: Subscription
 ) -> None:
     """Archive each distinct reading of the topic once, however late it or its repeats come.
 
-    The archive itself says what has been seen. Deduplicating in Spark's state store would need
-    either a watermark, which loses late readings, or state that grows for ever.
+    The dated archive itself says what has been seen. Deduplicating in Spark's state store would
+    need either a watermark, which loses late readings, or state that grows for ever.
     """
 
-    def store(messages: DataFrame, _: int) -> None:
-        append_new_readings(archive, decode_messages(messages))
+    def store(messages: DataFrame, batch_id: int) -> None:
+        with cached(decode_messages(messages).distinct()) as readings:
+            archive.append_batch(_not_stored_yet(readings, archive), batch_id)
 
     run_batches(spark, topic, subscription, "unique_archive", store)
+
+
+def _not_stored_yet(readings: DataFrame, archive: ParquetStore) -> DataFrame:
+    """The readings that the archive lacks, found by opening only their dates."""
+    spark = readings.sparkSession
+    if not filesystem.exists(spark, archive.path):
+        return readings
+    on_their_dates = F.col(DATE_COLUMN).cast("string").isin(dates_in(readings, "timestamp"))
+    return lookup(readings, archive.read(spark).where(on_their_dates), READING_FIELDS, "left_anti")

@@ -35,8 +35,9 @@ VALUES = {
     "pressure_mb": [969.9, 970.0, 980.0, 994.9, 995.0, 1003.0, 1013.2, 1021.0, 1040.0, 1040.1],
     "wind_kph": [0.0, 12.5, 40.0, 40.1, 63.0],
 }
-CONDITIONS = ["Sunny", "CLEAR", "Rain and thunder", "windstorm", "Mist", "a\n\"b\"", "霧", " ", "", None]
-BROKEN_PAYLOADS = [None, b"", b"ping", b"[]", b"17", b"null", b"{}", b"\xff\xfe", b'{"timestamp": "20']
+ODD_TEXTS = ['a\n"b"', "霧", " ", "", None]
+CONDITIONS = ["Sunny", "CLEAR", "Rain and thunder", "windstorm", "Mist", *ODD_TEXTS]
+BROKEN = [None, b"", b"ping", b"[]", b"17", b"null", b"{}", b"\xff\xfe", b'{"timestamp": "20']
 NOW = datetime(2024, 1, 31)
 
 
@@ -69,7 +70,7 @@ def _moment(random: Random) -> datetime:
 
 
 def _reading(random: Random) -> dict:
-    metrics = {name: random.choice([*values * 2, None, math.nan]) for name, values in VALUES.items()}
+    metrics = {name: random.choice([*usual * 2, None, math.nan]) for name, usual in VALUES.items()}
     texts = {"location": random.choice(NAMES), "condition": random.choice(CONDITIONS)}
     return {"timestamp": _moment(random), **texts, **metrics}
 
@@ -78,7 +79,8 @@ def _archive(random: Random) -> list[dict]:
     rows = [_reading(random) for _ in range(1500)]
     stuck = dict(zip(VALUES, (41.0, 50.0, 990.0, 41.0), strict=True), condition="Sunny")
     for step in range(30):
-        rows.append({**stuck, "location": "Brill", "timestamp": NOW - timedelta(days=5, hours=step / 6)})
+        time = NOW - timedelta(days=5, minutes=10 * step)
+        rows.append({**stuck, "location": "Brill", "timestamp": time})
     rows += [{**stuck, "location": "Ashby", "timestamp": NOW - timedelta(hours=23)}] * 750
     random.shuffle(rows)
     return rows
@@ -110,7 +112,7 @@ def _messages(random: Random, sent: list[dict]) -> list[dict]:
                 "topic_partition": random.choice([0, 0, 1]),
                 "topic_offset": len(rows) // 2,
                 "received_at": reading["timestamp"] + delay,
-                "value": random.choice(BROKEN_PAYLOADS) if random.random() < 0.04 else value,
+                "value": random.choice(BROKEN) if random.random() < 0.04 else value,
             }
         )
     return _numbered("message_id", rows)
@@ -172,7 +174,8 @@ def _sensors() -> list[tuple]:
 
 
 def _measurements(random: Random) -> list[tuple]:
-    kinds = [*schemas.LONG_FORM.values(), ("temperature", "fahrenheit"), ("Wind", "kph"), (None, None)]
+    odd_kinds = [("temperature", "fahrenheit"), ("Wind", "kph"), (None, None)]
+    kinds = [*schemas.LONG_FORM.values(), *odd_kinds]
     rows = []
     for _ in range(900):
         sensor_id, location, *registered = random.choice(_sensors())

@@ -63,9 +63,8 @@ def messages(
 ) -> DataFrame:
     """Landed messages with consecutive ids."""
     numbered = enumerate(values, start=first_id)
-    return table(
-        spark, schemas.MESSAGE, [(number, 0, number, received_at, value) for number, value in numbered]
-    )
+    rows = [(number, 0, number, received_at, value) for number, value in numbered]
+    return table(spark, schemas.MESSAGE, rows)
 
 
 @contextmanager

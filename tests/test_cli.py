@@ -9,14 +9,15 @@ from tests.comparison import assert_matches_sql
 
 
 def run(command, *positional, **options):
-    flags = [f"--{name}" if value is True else f"--{name}={value}" for name, value in options.items()]
+    flags = [f"--{key}" if value is True else f"--{key}={value}" for key, value in options.items()]
     assert main([command, *positional, *flags]) == 0
 
 
 def test_publish_ingest_and_query(spark, small_tables, tmp_path):
-    topic, archive, result = (tmp_path / name for name in ("topic", "archive", "result"))
+    topic, archive = tmp_path / "topic", tmp_path / "archive"
+    progress, result = tmp_path / "progress", tmp_path / "result"
     run("publish", responses=f"{small_tables}/weather_responses.parquet", topic=topic)
-    run("ingest", topic=topic, archive=archive, progress=tmp_path / "p", start="earliest", once=True)
+    run("ingest", topic=topic, archive=archive, progress=progress, start="earliest", once=True)
     watchlist = f"{small_tables}/watchlist.parquet"
     run("history", store=archive, range="24h", watchlist=watchlist, now="2024-01-31", save=result)
     listed = spark.read.parquet(str(result))

@@ -63,7 +63,8 @@ def test_active_cities(spark, data_dir):
 
 def test_every_city_is_sampled_evenly_over_its_history(spark, data_dir):
     sql = """
-        SELECT reading_id, location, ntile(2) OVER (PARTITION BY location ORDER BY timestamp, reading_id)
+        SELECT reading_id, location,
+               ntile(2) OVER (PARTITION BY location ORDER BY timestamp, reading_id)
         FROM archive WHERE location IS NOT NULL
     """
     population = exact(data_dir, sql)

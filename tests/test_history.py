@@ -6,12 +6,13 @@ from datetime import datetime
 import pytest
 
 from barograph import schemas
-from barograph.maintenance.migration import history_store, migrate_documents
+from barograph.maintenance.migration import history_table, migrate_documents
 from barograph.operators.history import clean_documents, load_history, select_history
 from barograph.operators.joins import for_locations
 from barograph.operators.series import one_metric
 from barograph.sources.stores import ParquetStore
 from barograph.sources.tables import Tables
+from barograph.sources.versioned import VersionedTable
 from tests.builders import CALM, reading, readings, table
 from tests.comparison import assert_same_rows, rows_of
 
@@ -76,13 +77,14 @@ def test_cities_are_selected_by_exact_name_from_a_list_or_a_table(spark):
 
 def test_migration_loses_nothing_and_can_be_repeated(spark, awkward_tables, tmp_path):
     source = Tables(spark, awkward_tables).document_store()
-    history, rejects = history_store(f"{tmp_path}/history"), ParquetStore(f"{tmp_path}/rejects")
+    history = history_table(spark, f"{tmp_path}/history")
+    rejects = VersionedTable(spark, f"{tmp_path}/rejects", schemas.DOCUMENT)
     for _ in range(2):
-        migrate_documents(spark, source, history, rejects)
-
-    left_over = source.read(spark).join(history.read(spark), "object_id", "left_anti")
-    assert_same_rows(rejects.read(spark), rows_of(left_over))
-    assert_same_rows(
-        load_history(spark, history, "7d", now=NOW),
-        rows_of(load_history(spark, source, "7d", now=NOW)),
-    )
+        migrate_documents(source.read(spark), history, rejects)
+
+    left_over = source.read(spark).join(history.read(), "object_id", "left_anti")
+    assert_same_rows(rejects.read(), rows_of(left_over))
+    last_day = load_history(spark, history, "24h", now=NOW)
+    assert_same_rows(last_day, rows_of(load_history(spark, source, "24h", now=NOW)))
+    opened = {file.split("/")[-2] for file in last_day.inputFiles()}
+    assert opened == {"event_date=2024-01-30", "event_date=2024-01-31"}

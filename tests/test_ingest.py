@@ -83,7 +83,10 @@ def test_all_queries_stop_when_one_fails(spark, topic, subscription):
 
     topic.land(messages(spark, payload()))
     stream = topic.stream(spark, subscription)
-    writers = {"fine": stream.writeStream.format("noop"), "bad": stream.writeStream.foreachBatch(fail)}
+    writers = {
+        "healthy": stream.writeStream.format("noop"),
+        "failing": stream.writeStream.foreachBatch(fail),
+    }
     with pytest.raises(StreamingQueryException, match="store unreachable"):
         run_queries(writers, replace(subscription, every=OFTEN))
     assert spark.streams.active == []

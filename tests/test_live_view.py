@@ -40,7 +40,7 @@ def test_input_beyond_the_limit_waits_for_the_next_refresh(spark, tmp_path, topi
     monkeypatch.setattr(LiveView, "refresh", lambda _, batch: sizes.append(batch.count()))
     for number in range(3):
         topic.land(messages(spark, payload(number), first_id=number))
-    run_live_view(spark, topic, f"{tmp_path}/view", refresh=None, start="earliest", max_per_refresh=2)
+    run_live_view(spark, topic, str(tmp_path), refresh=None, start="earliest", max_per_refresh=2)
     assert sizes == [2, 1]
 
 

@@ -63,10 +63,11 @@ def test_a_merge_that_fails_while_writing_leaves_the_archive_readable(spark, tmp
     before = rows_of(archive.read())
 
     append = ParquetStore.append
-    spoiled = F.raise_error("disk full").cast("string")
-    monkeypatch.setattr(
-        ParquetStore, "append", lambda store, rows: append(store, rows.withColumn("action", spoiled))
-    )
+
+    def fail_in_a_task(store, rows):
+        append(store, rows.withColumn("action", F.raise_error("disk full").cast("string")))
+
+    monkeypatch.setattr(ParquetStore, "append", fail_in_a_task)
     with pytest.raises(PySparkException):
         archive.merge(messages(spark, payload(0, humidity=1)))
     assert rows_of(archive.read()) == before

@@ -120,7 +120,7 @@ def test_the_lenient_policy_tells_absent_keys_from_null_ones(spark):
 
 
 def test_the_wire_format_is_standard_json_with_all_keys(spark):
-    odd = reading(timestamp=at(microseconds=7), humidity=math.nan, wind_kph=math.inf, condition=None)
+    odd = reading(timestamp=at(0, 7), humidity=math.nan, wind_kph=math.inf, condition=None)
     (value,) = column(encode_messages(readings(spark, odd)), "value")
     assert json.loads(value, parse_constant=str) == {
         **odd,

@@ -30,7 +30,9 @@ def clip(values):
 
 
 def test_baselines_equal_plain_clipping(spark, data_dir):
-    sql = "SELECT location, metric, list(value) FROM archive_values GROUP BY ALL HAVING count(*) > 9"
+    sql = """
+        SELECT location, metric, list(value) FROM archive_values GROUP BY ALL HAVING count(*) >= 10
+    """
     expected = [(*group, len(values), *clip(values)) for *group, values in exact(data_dir, sql)]
     assert_same_rows(jobs.clipped_baselines(spark, data_dir), expected)
 
@@ -150,7 +152,7 @@ def test_imputed_classes_clearly_beat_the_commonest_class(spark, medium_tables):
     ("job", "output"),
     [(jobs.forecast_temperature, "predicted"), (jobs.predict_storm_warning, "probability")],
 )
-def test_a_prediction_uses_no_reading_from_after_its_hour(spark, medium_tables, tmp_path, job, output):
+def test_a_prediction_uses_no_later_reading(spark, medium_tables, tmp_path, job, output):
     later = F.col("timestamp") >= instant(HOLDOUT_START + timedelta(hours=1))
     distorted = {name: F.col(name) - F.when(later, 50).otherwise(0) for name in METRICS}
     archive = Tables(spark, medium_tables).readings()

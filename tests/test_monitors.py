@@ -68,7 +68,7 @@ def test_stretches_outlive_restarts_and_crashes(spark, tmp_path, topic, subscrip
     with crash_after(*crash_point):
         deliver(payload(timestamp=at(250, 1), location="Brill"))
     deliver(payload(120))
-    assert_same_rows(store.read(spark).drop("batch_id"), [("Ashby", at(0), at(120), at(240), 2)])
+    assert_same_rows(store.read(spark), [("Ashby", at(0), at(120), at(240), 2)])
 
 
 def test_late_readings_revise_their_hour_once(spark, tmp_path, topic, subscription):
@@ -94,7 +94,8 @@ def test_repeats_are_known_by_their_values_after_a_restart(spark, tmp_path, topi
         run_unique_archive(spark, topic, archive, subscription)
 
     deliver(payload(0, location=None), payload(0, location=None), payload(9000))
-    respelled = payload(timestamp="2024-01-30 20:00:00+08:00", without="location", humidity=70, uv=1)
+    noon_elsewhere = "2024-01-30 20:00:00+08:00"
+    respelled = payload(timestamp=noon_elsewhere, without="location", humidity=70, uv=1)
     with crash_after(ParquetStore, "append"):
         deliver(respelled, payload(0, location=None, humidity=71), payload(-9000))
     deliver()

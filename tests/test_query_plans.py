@@ -4,12 +4,12 @@ import re
 
 import pytest
 
-from barograph.maintenance.migration import history_store
-from barograph.operators.history import clean_documents, load_history
+from barograph.operators.history import load_history
 from barograph.operators.messages import decode_messages
 from barograph.plans.catalogue import jobs
 from barograph.plans.timeline import NOW
 from barograph.sources.tables import Tables
+from barograph.streaming.ingest import archive_store
 from tests.builders import settings
 
 JOBS = jobs()
@@ -27,8 +27,8 @@ def plan(spark, capsys):
 
 
 def test_a_range_query_prunes_dates_and_pushes_its_filters(spark, awkward_tables, tmp_path, plan):
-    store = history_store(str(tmp_path))
-    store.replace(clean_documents(Tables(spark, awkward_tables).document_store().read(spark)))
+    store = archive_store(str(tmp_path))
+    store.append(Tables(spark, awkward_tables).readings())
     text = plan(load_history(spark, store, "24h", ["Ashby", "Brill"], NOW))
     assert re.search(r"PartitionFilters: \[[^\]]*event_date#\d+ >= 2024-01-30", text)
     assert "GreaterThanOrEqual(timestamp," in text
@@ -53,7 +53,8 @@ def test_large_columns_are_read_only_when_needed(spark, awkward_tables, plan, na
 
 
 @pytest.mark.parametrize(
-    "name", ["last_conditions", "condition_spells", "pressure_tendency", "rolling_temperature_scores"]
+    "name",
+    ["last_conditions", "condition_spells", "pressure_tendency", "rolling_temperature_scores"],
 )
 def test_one_shuffle_is_enough(spark, awkward_tables, plan, name):
     assert plan(JOBS[name](spark, awkward_tables)).count("Exchange") == 1

@@ -52,7 +52,7 @@ def test_callers_can_bring_their_own_rules(spark):
 
 def test_unusable_rules_are_reported(spark, awkward_tables, tmp_path):
     custom_rule_alerts(spark, awkward_tables, output_dir=str(tmp_path))
-    report = spark.read.parquet(f"{tmp_path}/unusable_rules").select("rule_id", "problem")
+    report = spark.read.parquet(f"{tmp_path}/unusable_rules/*").select("rule_id", "problem")
     assert dict(rows_of(report)) == {
         4: "no_threshold",
         5: "unknown_comparison",
@@ -95,7 +95,8 @@ def test_the_first_class_with_a_word_in_the_condition_wins(spark):
         (None, "other", "🌍"),
     ]
     texts = table(spark, "text string", [row[:1] for row in expected])
-    assert rows_of(texts.select("text", condition_class("text"), condition_icon("text"))) == expected
+    classed = texts.select("text", condition_class("text"), condition_icon("text"))
+    assert rows_of(classed) == expected
 
 
 def test_values_are_written_without_needless_digits_or_exponents(spark):

@@ -130,7 +130,8 @@ def test_smoothing(spark, points, half_life):
 
 def test_sessions_bridge_exactly_the_gap_and_absorb_spans_within_spans(spark):
     spans = [(at(0), at(100)), (at(30), at(31)), (at(110), at(110)), (at(120, 1), at(121))]
-    rows = table(spark, "key int, started_at timestamp, ended_at timestamp, n int", [(1, *s, 1) for s in spans])
+    schema = "key int, started_at timestamp, ended_at timestamp, n int"
+    rows = table(spark, schema, [(1, *span, 1) for span in spans])
     assert_same_rows(
         find_sessions(rows, ["key"], 10 * MINUTE, {"n": F.sum}),
         [(1, at(0), at(110), 3), (1, at(120, 1), at(121), 1)],

@@ -1,6 +1,6 @@
 """Topics, stores and versioned tables. Hosts and credentials are made up and never contacted."""
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import PySparkException
@@ -74,20 +74,13 @@ def test_job_folders_are_new_and_under_the_shared_folder(spark):
     assert first.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
-def test_a_dated_store_replaces_only_the_dates_it_is_given(spark, tmp_path):
+def test_a_repeated_batch_adds_only_what_is_missing(spark, tmp_path):
     store = ParquetStore(str(tmp_path), NOTE, dated_by="day")
-    store.replace(notes(spark, (TODAY, "old"), (TOMORROW, "old")))
-    store.replace(notes(spark, (TOMORROW, "new")))
-    assert_same_rows(
-        store.read(spark), [(TODAY, "old", TODAY.date()), (TOMORROW, "new", TOMORROW.date())]
-    )
-
-
-def test_a_repeated_batch_is_stored_once(spark, tmp_path):
-    store = ParquetStore(str(tmp_path), NOTE)
-    for batch_id in (0, 1, 1):
-        store.append_batch(notes(spark, (TODAY, "note")), batch_id)
-    assert_same_rows(store.read(spark), [(TODAY, "note", 0), (TODAY, "note", 1)])
+    batch = [(TODAY, "twin"), (TODAY, "twin"), (TOMORROW, None)]
+    store.append_batch(notes(spark, *batch), 0)
+    for attempt in ([], batch[:1], batch, batch):
+        store.append_batch(notes(spark, *attempt), 1)
+    assert_same_rows(store.read(spark), [(day, note, day.date()) for day, note in batch * 2])
 
 
 def test_a_versioned_table_combines_the_newest_revision_of_each_date(spark, tmp_path):
@@ -99,7 +92,7 @@ def test_a_versioned_table_combines_the_newest_revision_of_each_date(spark, tmp_
     for note in ("second", "third", "fourth"):
         stored.replace_dates(notes(spark, (TOMORROW, note)))
     assert_same_rows(stored.read(), [(TODAY, "first"), (TOMORROW, "fourth")])
-    assert_same_rows(stored.read({TODAY.date(), date.min}), [(TODAY, "first")])
+    assert_same_rows(stored.read_dates_of(notes(spark, (TODAY, "other"))), [(TODAY, "first")])
 
 
 def test_an_emptied_table_does_not_bring_back_an_earlier_runs_rows(spark, tmp_path):

@@ -1,9 +1,8 @@
 """Storm systems against a flood fill over all touching cells."""
 
-from datetime import timedelta
-
 from barograph import schemas
 from barograph.analytics.storms import find_storm_systems
+from barograph.functions.times import HOUR
 from barograph.plans.trends.jobs import storm_systems
 from tests.builders import at, reading, readings, table
 from tests.comparison import assert_same_rows, exact
@@ -14,7 +13,7 @@ def flood_fill(cells, nearby):
     while unseen:
         system = [unseen.pop()]
         for hour, city in system:
-            around = {(hour + timedelta(hours=h), other) for h in (-1, 0, 1) for other in nearby[city]}
+            around = {(hour + step * HOUR, other) for step in (-1, 0, 1) for other in nearby[city]}
             system += around & unseen
             unseen -= around
         cities = {city for _, city in system}
@@ -22,7 +21,7 @@ def flood_fill(cells, nearby):
 
 
 def test_systems_equal_a_flood_fill(spark, data_dir):
-    nearby = dict(exact(data_dir, "SELECT location, list(nearby) FROM cities_in_reach GROUP BY ALL"))
+    nearby = dict(exact(data_dir, "SELECT location, list(nearby) FROM cities_in_reach GROUP BY 1"))
     sql = """
         SELECT date_trunc('hour', timestamp), location, min(pressure_mb)
         FROM archive WHERE pressure_mb < 995 GROUP BY ALL
@@ -35,7 +34,8 @@ def test_a_storm_travels_along_a_chain_of_cities_across_longitude_180(spark):
     # On the equator 0.899 degrees are just under 100 km, and 0.9 degrees just over.
     longitudes = [170 + 0.899 * step for step in range(25)]
     longitudes.append(longitudes[-1] + 0.9)
-    cities = [(f"{n:02}", None, 0.0, (lon + 180) % 360 - 180, 0) for n, lon in enumerate(longitudes)]
+    wrapped = [lon - 360 if lon > 180 else lon for lon in longitudes]
+    cities = [(f"{n:02}", None, 0.0, lon, 0) for n, lon in enumerate(wrapped)]
     lows = [reading(60 * n, location=city[0], pressure_mb=990 - n) for n, city in enumerate(cities)]
     assert_same_rows(
         find_storm_systems(readings(spark, *lows), table(spark, schemas.CITY, cities)),

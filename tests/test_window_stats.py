@@ -22,8 +22,9 @@ def test_missing_metrics_are_counted_but_not_averaged(spark):
     rows = [reading(temperature_c=value) for value in (10, 20, None, math.nan)]
     archive = readings(spark, *rows, reading(location=None))
     stats = window_stats(archive, Windowing(QUARTER, QUARTER), now=at(60))
+    shown = ("location", "avg_temp", "max_temp", "temp_stddev", "reading_count", "computed_at")
     assert_same_rows(
-        stats.select("location", "avg_temp", "max_temp", "temp_stddev", "reading_count", "computed_at"),
+        stats.select(*shown),
         [("Ashby", 15, 20, math.sqrt(50), 4, at(60)), (None, 30, 30, None, 1, at(60))],
     )
 
