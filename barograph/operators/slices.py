@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barograph.operators.projection import computed_once
+from barograph.sources.workspace import cached
 
 SLICE = "_slice"
 SLICE_ROWS_SETTING = "spark.barograph.sliceRows"
-DEFAULT_SLICE_ROWS = 200_000
+DEFAULT_SLICE_ROWS = 50_000
 
 # Past this many cuts the slices grow instead. It bounds the broadcast at a few megabytes.
 MAX_CUTS = 50_000
@@ -59,14 +60,15 @@ def slice_series(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 def _choose_cuts(positions: DataFrame) -> pa.Table:
     """Each long series' sorted cuts. Using one draw in several makes the slices nearly even."""
     slice_rows = int(positions.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    drawn = F.sort_array(F.collect_list("position"))
-    thinned = F.filter(drawn, lambda _, index: (index + 1) % _DRAWS_PER_CUT == 0)
-    return (
-        positions.sample(min(1.0, _DRAWS_PER_CUT / slice_rows), seed=1)
-        .orderBy(F.xxhash64("_series", "position"))
-        .limit(MAX_CUTS * _DRAWS_PER_CUT)
-        .groupBy("_series")
-        .agg(thinned.alias("_cuts"))
-        .where(F.size("_cuts") > 0)
-        .toArrow()
-    )
+    most_draws = MAX_CUTS * _DRAWS_PER_CUT
+    in_order = F.sort_array(F.collect_list("position"))
+    cuts = F.filter(in_order, lambda _, index: (index + 1) % _DRAWS_PER_CUT == 0)
+    with cached(positions.sample(min(1.0, _DRAWS_PER_CUT / slice_rows), seed=1)) as drawn:
+        affordable = drawn.sample(most_draws / max(drawn.count(), most_draws), seed=2)
+        return (
+            affordable.limit(most_draws)
+            .groupBy("_series")
+            .agg(cuts.alias("_cuts"))
+            .where(F.size("_cuts") > 0)
+            .toArrow()
+        )

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barograph.functions.times import instant
+from barograph.functions.times import in_utc, instant
 from barograph.models import climates, condition_classifier, outliers, storm_risk
 from barograph.models.baselines import fit_baselines
 from barograph.models.daily_cycle import fit_daily_cycles
@@ -23,7 +23,7 @@ def forecast_temperature(
 ) -> DataFrame:
     """Train and save a three-hour forecaster, and set its forecasts beside what then happened."""
     hours = materialize(hourly_series(Tables(spark, data_dir).readings()))
-    path = f"{job_folder(spark, output_dir)}/forecaster"
+    path = f"{job_folder(spark, output_dir)}/forecaster-{in_utc(None):%Y%m%dT%H%M%S%f}"
     TemperatureForecaster.train(hours, before=holdout_start).save(path)
     forecasts = TemperatureForecaster.load(spark, path).forecast(hours)
     return _held_out(forecasts, holdout_start)

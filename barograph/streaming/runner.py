@@ -1,10 +1,12 @@
 """Starting streaming queries, waiting for them and stopping them together."""
 
-from collections.abc import Callable, Mapping, Sequence
-from contextlib import ExitStack
+import signal
+import threading
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from barograph.functions.times import interval
 from barograph.sources.topics import Subscription, Topic
@@ -15,21 +17,26 @@ _POLL_SECONDS = 0.2
 def run_queries(writers: Mapping[str, DataStreamWriter], subscription: Subscription) -> None:
     """Run one query per writer, each with its own folder under the progress folder.
 
-    If one fails, or the caller is interrupted, all are stopped and the error is raised. Queries
-    that are meant to run for good are also all stopped as soon as one of them ends.
+    If one fails, all are stopped and its error is raised. Queries that are meant to run for good
+    are also all stopped as soon as one ends. SIGINT and SIGTERM stop them all and then raise
+    ``KeyboardInterrupt``.
     """
-    catching_up = subscription.every is None
-    trigger = (
-        {"availableNow": True} if catching_up else {"processingTime": interval(subscription.every)}
-    )
-    with ExitStack() as cleanup:
+    if subscription.every is None:
+        trigger, enough = {"availableNow": True}, all
+    else:
+        trigger, enough = {"processingTime": interval(subscription.every)}, any
+
+    with _deferred_interrupts() as interrupted, ExitStack() as cleanup:
         queries = []
         for name, writer in writers.items():
             progress = f"{subscription.progress_dir}/{name}"
             query = writer.trigger(**trigger).option("checkpointLocation", progress).start()
             cleanup.callback(query.stop)
             queries.append(query)
-        _wait(queries, until=all if catching_up else any)
+        while not interrupted.is_set():
+            ended = [query.awaitTermination(_POLL_SECONDS) for query in queries]
+            if enough(ended):
+                break
 
 
 def run_batches(
@@ -48,6 +55,18 @@ def run_batches(
     run_queries({name: messages.writeStream.foreachBatch(step)}, subscription)
 
 
-def _wait(queries: Sequence[StreamingQuery], until: Callable[[list[bool]], bool]) -> None:
-    while not until([query.awaitTermination(_POLL_SECONDS) for query in queries]):
-        pass
+@contextmanager
+def _deferred_interrupts() -> Iterator[threading.Event]:
+    """Note stop signals during a block, and raise ``KeyboardInterrupt`` only after it.
+
+    PySpark's own handler calls into the JVM, which fails while Python is waiting on a query.
+    """
+    interrupted = threading.Event()
+    with ExitStack() as restore:
+        if threading.current_thread() is threading.main_thread():
+            for number in (signal.SIGINT, signal.SIGTERM):
+                earlier = signal.signal(number, lambda *_: interrupted.set())
+                restore.callback(signal.signal, number, earlier)
+        yield interrupted
+    if interrupted.is_set():
+        raise KeyboardInterrupt

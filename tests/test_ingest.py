@@ -1,11 +1,14 @@
 """The three-store ingest across deliveries, restarts and failures."""
 
+import os
+import signal
+import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql.streaming import StreamingQuery
 
 from barograph.sources.topics import JsonLinesTopic, LandedTopic, Subscription
 from barograph.streaming.ingest import IngestStores, archive_store, run_ingest, statistics_store
@@ -92,14 +95,28 @@ def test_all_queries_stop_when_one_fails(spark, topic, subscription):
     assert spark.streams.active == []
 
 
-def test_all_queries_stop_on_interrupt(spark, tmp_path, topic, subscription, monkeypatch):
-    def interrupt(*_):
-        assert len(spark.streams.active) == 3
-        raise KeyboardInterrupt
-
+@pytest.mark.parametrize("number", [signal.SIGINT, signal.SIGTERM])
+def test_all_queries_stop_on_a_signal(spark, topic, subscription, number):
     topic.land(messages(spark, payload()))
-    monkeypatch.setattr(StreamingQuery, "awaitTermination", interrupt)
+    stream = topic.stream(spark, subscription)
+    writers = {
+        "healthy": stream.writeStream.format("noop"),
+        "signalling": stream.writeStream.foreachBatch(lambda *_: os.kill(os.getpid(), number)),
+    }
+    handler = signal.getsignal(number)
     with pytest.raises(KeyboardInterrupt):
-        stores = IngestStores.under(str(tmp_path))
-        run_ingest(spark, topic, stores, replace(subscription, every=OFTEN))
+        run_queries(writers, replace(subscription, every=OFTEN))
+    assert spark.streams.active == []
+    assert signal.getsignal(number) == handler
+
+
+def test_all_three_stop_when_one_ends(spark, tmp_path, topic, subscription):
+    topic.land(messages(spark, payload()))
+    stores = IngestStores.under(str(tmp_path))
+    with ThreadPoolExecutor() as pool:
+        ingest = pool.submit(run_ingest, spark, topic, stores, replace(subscription, every=OFTEN))
+        while len(spark.streams.active) < 3 and not ingest.done():
+            time.sleep(0.05)
+        spark.streams.active[0].stop()
+        ingest.result(timeout=120)
     assert spark.streams.active == []
