@@ -10,7 +10,7 @@ from barograph.functions.times import HOUR, elapsed, floor_time, utc_date
 from barograph.operators.folds import MAX
 from barograph.operators.joins import lookup
 from barograph.operators.messages import decode_messages, has_live_keys, parse_messages
-from barograph.operators.projection import located
+from barograph.operators.projection import located, stack
 from barograph.operators.responses import HTTP_OK, resolved_names
 from barograph.operators.running import with_running
 from barograph.operators.runs import find_runs
@@ -134,12 +134,9 @@ def reconcile(responses: DataFrame, messages: DataFrame, readings: DataFrame) ->
         "published": decode_messages(messages),
         "archived": readings,
     }
-    sightings = reduce(
-        lambda left, right: left.unionByName(right),
-        (
-            located(rows).select("location", "timestamp", F.lit(stage).alias("stage"))
-            for stage, rows in stages.items()
-        ),
+    sightings = stack(
+        located(rows).select("location", "timestamp", F.lit(stage).alias("stage"))
+        for stage, rows in stages.items()
     )
     fetches = sightings.groupBy("location", "timestamp").agg(
         *(F.count_if(F.col("stage") == stage).alias(f"times_{stage}") for stage in stages)

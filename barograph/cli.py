@@ -13,9 +13,10 @@ from barograph.operators.joins import Cities
 from barograph.plans.catalogue import jobs
 from barograph.session import build_session
 from barograph.sources.addresses import store_at, topic_at
+from barograph.sources.stores import ParquetStore
 from barograph.sources.topics import Subscription, WritableTopic
 from barograph.streaming.cooldown import NOTIFICATION, run_cooldown
-from barograph.streaming.ingest import IngestStores, publish_responses, run_ingest
+from barograph.streaming.ingest import IngestStores, publish_responses, run_ingest, run_publisher
 from barograph.streaming.live import REFRESH_INTERVAL, run_live_view
 from barograph.streaming.silence import ALARM, run_silence_alarms
 
@@ -38,7 +39,13 @@ def publish(options: Namespace) -> None:
     """Publish landed provider responses as JSON messages."""
     if not isinstance(options.topic, WritableTopic):
         raise SystemExit("messages can be published to Kafka or to a folder of JSON lines")
-    publish_responses(build_session(), store_at(options.responses, schemas.RESPONSE), options.topic)
+    responses = ParquetStore(options.responses, schemas.RESPONSE)
+    if options.progress:
+        run_publisher(build_session(), responses, options.topic, options.progress, options.every)
+    elif options.every is None:
+        publish_responses(build_session(), responses, options.topic)
+    else:
+        raise SystemExit("--every needs --progress")
 
 
 def ingest(options: Namespace) -> None:
@@ -47,6 +54,7 @@ def ingest(options: Namespace) -> None:
         options.archive and store_at(options.archive, schemas.READING, "timestamp"),
         options.statistics and store_at(options.statistics, schemas.WINDOW_STATS, "window_start"),
         options.alerts and store_at(options.alerts, schemas.ALERT, "timestamp"),
+        options.quarantine and store_at(options.quarantine, schemas.REJECTED_MESSAGE),
     )
     if stores == IngestStores():
         raise SystemExit("give at least one of --archive, --statistics and --alerts")
@@ -103,6 +111,11 @@ def list_jobs(_: Namespace) -> None:
         print(f"{name:31}{inspect.getdoc(job).splitlines()[0]}")
 
 
+def seconds(text: str) -> timedelta:
+    """A duration as it is given on the command line."""
+    return timedelta(seconds=float(text))
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="barograph", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -114,11 +127,13 @@ def _parser() -> ArgumentParser:
         return added
 
     publishing = command("publish", publish)
-    publishing.add_argument("--responses", required=True, help=_STORE_HELP)
+    publishing.add_argument("--responses", required=True, help="where responses land, as Parquet")
     publishing.add_argument("--topic", required=True, type=topic_at, help=_TOPIC_HELP)
+    publishing.add_argument("--progress", help="keep track here and publish only new responses")
+    publishing.add_argument("--every", type=seconds, help="keep running, with this pause")
 
     ingesting = command("ingest", ingest, _stream_options(), _progress_options())
-    for store in ("--archive", "--statistics", "--alerts"):
+    for store in ("--archive", "--statistics", "--alerts", "--quarantine"):
         ingesting.add_argument(store, help=_STORE_HELP)
 
     viewing = command("live", live, _stream_options(), _city_options())
@@ -144,9 +159,6 @@ def _parser() -> ArgumentParser:
 
 
 def _stream_options() -> ArgumentParser:
-    def seconds(text: str) -> timedelta:
-        return timedelta(seconds=float(text))
-
     options = ArgumentParser(add_help=False)
     options.add_argument("--topic", required=True, type=topic_at, help=_TOPIC_HELP)
     options.add_argument(

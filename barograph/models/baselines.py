@@ -1,13 +1,11 @@
 """Each city's normal level and spread per metric, with spikes clipped away."""
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barograph.functions.numbers import is_finite
 from barograph.operators.joins import lookup
-from barograph.operators.projection import located, metric_values
+from barograph.operators.projection import located, metric_values, stack
 from barograph.sources.workspace import materialize
 
 _KEYS = ("location", "metric")
@@ -41,41 +39,35 @@ def fit_baselines(
     low, high = F.greatest("low", mean - reach), F.least("high", mean + reach)
     has_spikes = (low > F.col("low")) | (high < F.col("high"))
 
+    # Moments are summed about the range's point nearest to zero. That takes out a common offset,
+    # as pressures have, and unlike the previous mean it is not dragged away by a wild spike.
+    centre = F.least(F.greatest("low", F.lit(0.0)), "high")
+    in_range, moments = F.col("value").between(F.col("low"), F.col("high")), _moments(centre)
+
     settled = []
     for passes in range(max_passes + 1):
-        fitted = materialize(_fit(counts, ranges)).withColumn("rounds", F.lit(passes))
+        remaining = lookup(counts, ranges, _KEYS).where(in_range).groupBy(*_KEYS, "value_count")
+        fitted = materialize(remaining.agg(*moments, F.lit(passes).alias("rounds")))
         ranges = fitted.where(has_spikes).withColumns({"low": low, "high": high})
         if passes == max_passes or ranges.isEmpty():
             settled.append(fitted)
             break
         settled.append(fitted.where(~has_spikes))
-    return reduce(lambda left, right: left.unionByName(right), settled).select(
+    return stack(settled).select(
         *_KEYS, "value_count", "kept", "rounds", "baseline_mean", "baseline_stddev"
     )
 
 
-def _fit(counts: DataFrame, ranges: DataFrame) -> DataFrame:
-    """The moments of the values in each range.
-
-    They are summed about the range's point nearest to zero. That takes out a common offset, as
-    pressures have, and unlike the previous mean it is not dragged away by a wild spike.
-    """
-    centre = F.least(F.greatest("low", F.lit(0.0)), "high")
-    weight, offset = F.col("count"), F.col("value") - F.col("centre")
+def _moments(centre: Column) -> list[Column]:
+    """The size, range, mean and sample deviation of values that each occur ``count`` times."""
+    weight, offset = F.col("count"), F.col("value") - centre
     kept, drift = F.sum(weight), F.sum(weight * offset)
     squares = F.greatest(F.sum(weight * offset * offset) - drift * drift / kept, F.lit(0.0))
-    varies = F.min("value") < F.max("value")
-    return (
-        lookup(counts, ranges.withColumn("centre", centre), _KEYS)
-        .where(F.col("value").between(F.col("low"), F.col("high")))
-        .groupBy(*_KEYS, "value_count", "centre")
-        .agg(
-            kept.alias("kept"),
-            F.min("value").alias("low"),
-            F.max("value").alias("high"),
-            F.when(varies, F.col("centre") + drift / kept)
-            .otherwise(F.min("value"))
-            .alias("baseline_mean"),
-            F.when(varies, F.sqrt(squares / (kept - 1))).otherwise(0.0).alias("baseline_stddev"),
-        )
-    )
+    low, high = F.min("value"), F.max("value")
+    return [
+        kept.alias("kept"),
+        low.alias("low"),
+        high.alias("high"),
+        F.when(low < high, F.max(centre) + drift / kept).otherwise(low).alias("baseline_mean"),
+        F.when(low < high, F.sqrt(squares / (kept - 1))).otherwise(0.0).alias("baseline_stddev"),
+    ]

@@ -1,6 +1,7 @@
-"""Projections that many operators share."""
+"""Small steps without a shuffle that many operators share."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,11 @@ def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     )
 
 
+def stack(tables: Iterable[DataFrame]) -> DataFrame:
+    """The rows of several tables, matched by column name, with null where one lacks a column."""
+    return reduce(lambda top, below: top.unionByName(below, allowMissingColumns=True), tables)
+
+
 def without_nan(readings: DataFrame) -> DataFrame:
     """Readings with null in place of NaN metrics."""
     return readings.withColumns({metric: nan_to_null(metric) for metric in METRICS})

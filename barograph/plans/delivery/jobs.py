@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barograph.analytics import delivery, feeds
 from barograph.operators.messages import payload_bytes, rejected_messages
 from barograph.plans.timeline import NOW
-from barograph.schemas import MESSAGE
+from barograph.schemas import REJECTED_MESSAGE
 from barograph.sources.tables import Tables
 from barograph.sources.versioned import VersionedTable
 from barograph.sources.workspace import job_folder
@@ -29,7 +29,7 @@ def quarantine_messages(
 ) -> DataFrame:
     """Store each message that the ingest drops, with its bytes, position and the reason."""
     path = f"{job_folder(spark, output_dir)}/quarantine"
-    quarantine = VersionedTable(spark, path, f"{MESSAGE}, reason string")
+    quarantine = VersionedTable(spark, path, REJECTED_MESSAGE)
     quarantine.replace(rejected_messages(Tables(spark, data_dir).messages()))
     return quarantine.read().select(
         "message_id", "received_at", payload_bytes().alias("payload_bytes"), "reason"

@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barograph.operators.history import load_history
 from barograph.operators.messages import decode_messages, encode_messages
+from barograph.operators.projection import stack
 from barograph.operators.responses import judge_responses
 from barograph.plans.timeline import DELIVERY_CUTOFFS, NOW
 from barograph.sources.stores import DATE_COLUMN
@@ -21,6 +21,7 @@ from barograph.streaming.ingest import (
     archive_store,
     publish_responses,
     run_ingest,
+    run_publisher,
     statistics_store,
 )
 from barograph.streaming.replay import replay
@@ -40,6 +41,16 @@ def publish_weather_messages(
     return decode_messages(topic.read(spark))
 
 
+def stream_publish_responses(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish only the responses that have landed since the last run, and read the topic back."""
+    folder = job_folder(spark, output_dir)
+    topic = JsonLinesTopic(f"{folder}/topic")
+    run_publisher(spark, Tables(spark, data_dir).response_store(), topic, f"{folder}/progress")
+    return decode_messages(topic.read(spark))
+
+
 def replay_archive_as_messages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -125,7 +136,7 @@ def resume_ingest_after_stop(
         run_ingest(spark, topic, stores, _from_the_start(folder))
         # A scan keeps to the files that were committed when it was opened.
         sizes.append(_stored_rows(spark, stores).agg(F.lit(run).alias("run"), *totals))
-    return reduce(lambda left, right: left.unionByName(right), sizes)
+    return stack(sizes)
 
 
 def responses_to_history(
@@ -155,8 +166,4 @@ def _stored_rows(spark: SparkSession, stores: IngestStores) -> DataFrame:
         "location", one.alias("windows"), F.col("reading_count").alias("windowed_readings")
     )
     alerts = stores.alerts.read(spark).select("location", one.alias("alerts"))
-    return (
-        archived.unionByName(windows, allowMissingColumns=True)
-        .unionByName(alerts, allowMissingColumns=True)
-        .fillna(0)
-    )
+    return stack([archived, windows, alerts]).fillna(0)

@@ -20,6 +20,7 @@ MESSAGE = (
     "message_id bigint, topic_partition bigint, topic_offset bigint, "
     "received_at timestamp, value binary"
 )
+REJECTED_MESSAGE = f"{MESSAGE}, reason string"
 RESPONSE = (
     "response_id bigint, fetched_at timestamp, requested string, status_code int, body string"
 )

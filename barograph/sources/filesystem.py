@@ -29,9 +29,14 @@ def size(spark: SparkSession, file_uri: str) -> int:
     return filesystem.getFileStatus(target).getLen()
 
 
-def as_glob(path: str) -> str:
-    """A glob that matches only ``path``. File streams accept it for a file or a folder."""
-    parent, slash, name = path.rstrip("/").rpartition("/")
+def streamable(spark: SparkSession, path: str) -> str:
+    """``path`` as a file stream needs it: a folder as it is, and a single file as a glob."""
+    filesystem, target = _resolve(spark, path)
+    if not filesystem.exists(target):
+        raise FileNotFoundError(path)
+    if filesystem.getFileStatus(target).isDirectory():
+        return path
+    parent, slash, name = path.rpartition("/")
     escaped = re.sub(r"([\\{}\[\]*?,])", r"\\\1", name)
     return f"{parent}{slash}{{{escaped}}}"
 

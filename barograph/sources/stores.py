@@ -48,7 +48,7 @@ class ParquetStore:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """Follow an undated store as files land in it. It needs the declared schema."""
-        return spark.readStream.schema(self.schema).parquet(filesystem.as_glob(self.path))
+        return spark.readStream.schema(self.schema).parquet(filesystem.streamable(spark, self.path))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows."""

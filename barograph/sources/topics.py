@@ -10,7 +10,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from barograph import schemas
 from barograph.sources import filesystem
@@ -87,6 +87,10 @@ class KafkaTopic(Topic):
         """Send each ``value`` without a key, and return when the brokers have them all."""
         messages.select("value").write.save(format="kafka", **self.writer_options())
 
+    def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
+        """A writer that sends each ``value`` of a stream at least once."""
+        return messages.select("value").writeStream.format("kafka").options(**self.writer_options())
+
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """The Kafka connector's rows as messages, numbered so that ids rise with the offset."""
@@ -112,12 +116,10 @@ class _FolderTopic(Topic):
         return self._scan(spark.read, self.path).drop("file")
 
     def stream(self, spark: SparkSession, subscription: Subscription) -> DataFrame:
-        if not filesystem.exists(spark, self.path):
-            raise FileNotFoundError(self.path)
         reader = spark.readStream.option("ignoreMissingFiles", "true")
         if subscription.max_per_batch:
             reader = reader.option("maxFilesPerTrigger", subscription.max_per_batch)
-        messages = self._scan(reader, filesystem.as_glob(self.path))
+        messages = self._scan(reader, filesystem.streamable(spark, self.path))
         if subscription.start == "latest":
             backlog = self._backlog(spark, f"{subscription.progress_dir}/backlog")
             messages = messages.join(backlog, "file", "left_anti")
@@ -171,5 +173,10 @@ class JsonLinesTopic(_FolderTopic):
         """Write each ``value`` as a line, and return when all files are committed."""
         messages.select(F.col("value").cast("string")).write.mode("append").text(self.path)
 
+    def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
+        """A writer that adds each ``value`` of a stream exactly once. It must be the only one."""
+        lines = messages.select(F.col("value").cast("string"))
+        return lines.writeStream.format("text").option("path", self.path)
+
 
 WritableTopic = KafkaTopic | JsonLinesTopic

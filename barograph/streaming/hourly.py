@@ -56,6 +56,7 @@ def run_hourly_summary(
     """Keep the summary current.
 
     The table is its own state, so no reading is too late and nothing accumulates in memory.
+    It remembers batches by number, so it must stay with the progress folder that it began with.
     """
     run_batches(spark, topic, subscription, "hourly_summary", summary.add)
 

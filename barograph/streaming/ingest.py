@@ -1,12 +1,13 @@
 """The ingest: from provider responses to messages, and from messages to the three stores."""
 
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import SparkSession
 
 from barograph import schemas
 from barograph.operators.alerts import raise_alerts
-from barograph.operators.messages import decode_messages, encode_messages
+from barograph.operators.messages import decode_messages, encode_messages, rejected_messages
 from barograph.operators.responses import responses_to_readings
 from barograph.operators.window_stats import STANDARD_WINDOWING, Windowing, window_stats
 from barograph.sources.stores import ParquetStore, Store
@@ -16,15 +17,19 @@ from barograph.streaming.runner import run_queries
 
 @dataclass(frozen=True)
 class IngestStores:
-    """Where the ingest writes. A store that is left out is not fed."""
+    """Where the ingest writes. A store that is left out is not fed.
+
+    ``quarantine`` takes the messages that cannot be decoded, which are otherwise dropped.
+    """
 
     archive: Store | None = None
     statistics: Store | None = None
     alerts: Store | None = None
+    quarantine: Store | None = None
 
     @classmethod
     def under(cls, folder: str) -> "IngestStores":
-        """All three as dated Parquet stores in one folder."""
+        """Archive, statistics and alerts as dated Parquet stores in one folder."""
         return cls(
             archive_store(f"{folder}/archive"),
             statistics_store(f"{folder}/statistics"),
@@ -52,6 +57,19 @@ def publish_responses(spark: SparkSession, source: Store, destination: WritableT
     destination.publish(encode_messages(responses_to_readings(source.read(spark))))
 
 
+def run_publisher(
+    spark: SparkSession,
+    source: ParquetStore,
+    destination: WritableTopic,
+    progress_dir: str,
+    every: timedelta | None = None,
+) -> None:
+    """Like :func:`publish_responses`, but follow the source and publish only what is new in it."""
+    messages = encode_messages(responses_to_readings(source.stream(spark)))
+    schedule = Subscription(progress_dir, every=every)
+    run_queries({"publisher": destination.stream_writer(messages)}, schedule)
+
+
 def run_ingest(
     spark: SparkSession,
     topic: Topic,
@@ -64,7 +82,8 @@ def run_ingest(
     Each store has its own query and progress, so one can be rebuilt without touching the others.
     Only the statistics have a watermark: no reading is too late for the archive or an alert.
     """
-    readings = decode_messages(topic.stream(spark, subscription))
+    messages = topic.stream(spark, subscription)
+    readings = decode_messages(messages)
     writers = {}
     if stores.archive:
         writers["archive"] = stores.archive.stream_writer(readings)
@@ -72,6 +91,8 @@ def run_ingest(
         writers["statistics"] = stores.statistics.stream_writer(window_stats(readings, windowing))
     if stores.alerts:
         writers["alerts"] = stores.alerts.stream_writer(raise_alerts(readings))
+    if stores.quarantine:
+        writers["quarantine"] = stores.quarantine.stream_writer(rejected_messages(messages))
     if not writers:
         raise ValueError("the ingest needs at least one store")
     run_queries(writers, subscription)

@@ -1,4 +1,4 @@
-"""The three-store ingest across deliveries, restarts and failures."""
+"""The three-store ingest across deliveries, restarts and failures. All messages are made up."""
 
 import os
 import signal
@@ -10,6 +10,7 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from barograph.sources.stores import ParquetStore
 from barograph.sources.topics import JsonLinesTopic, LandedTopic, Subscription
 from barograph.streaming.ingest import IngestStores, archive_store, run_ingest, statistics_store
 from barograph.streaming.runner import run_queries
@@ -72,6 +73,14 @@ def test_starting_at_the_latest_skips_the_backlog_only_once(spark, tmp_path):
     assert_same_rows(stores.archive.read(spark).select("timestamp"), [(at(1),), (at(2),)])
 
 
+def test_undecodable_messages_can_be_kept(spark, tmp_path, topic, subscription):
+    stores = IngestStores(quarantine=ParquetStore(f"{tmp_path}/quarantine"))
+    topic.land(messages(spark, payload(), b"\xff made-up junk"))
+    run_ingest(spark, topic, stores, subscription)
+    kept = stores.quarantine.read(spark).select("topic_offset", "value", "reason")
+    assert rows_of(kept) == [(2, b"\xff made-up junk", "not_object")]
+
+
 def test_a_missing_topic_or_no_store_is_an_error(spark, tmp_path, topic, subscription):
     with pytest.raises(FileNotFoundError):
         LandedTopic(f"{tmp_path}/typo").stream(spark, subscription)

@@ -5,7 +5,10 @@ import math
 
 from barograph import schemas
 from barograph.operators.responses import judge_responses, responses_to_readings
-from tests.builders import CALM, NOON, table
+from barograph.sources.stores import ParquetStore
+from barograph.sources.topics import JsonLinesTopic, Subscription
+from barograph.streaming.ingest import IngestStores, archive_store, run_ingest, run_publisher
+from tests.builders import CALM, NOON, payload, table
 from tests.comparison import assert_same_rows, rows_of
 
 
@@ -54,3 +57,17 @@ def test_null_nan_and_mistyped_values_are_present_but_null(spark):
 def test_a_response_that_landed_twice_gives_one_reading_but_equal_responses_all_stay(spark):
     equal = responses(spark, (200, body()), (200, body()))
     assert rows_of(responses_to_readings(equal.union(equal))) == [(NOON, *CALM.values())] * 2
+
+
+def test_the_publisher_sends_only_new_responses_after_a_restart(spark, tmp_path):
+    source = ParquetStore(f"{tmp_path}/responses", schemas.RESPONSE)
+    topic = JsonLinesTopic(f"{tmp_path}/topic")
+    for names in (["Ashby"], ["Ashby", "Brill"]):
+        source.append(responses(spark, *((200, body(name)) for name in names)))
+        run_publisher(spark, source, topic, f"{tmp_path}/progress")
+    # A file that a failed attempt left behind is not part of the topic.
+    (tmp_path / "topic" / "part-uncommitted.txt").write_bytes(payload(location="Corve"))
+
+    stores = IngestStores(archive=archive_store(f"{tmp_path}/archive"))
+    run_ingest(spark, topic, stores, Subscription(f"{tmp_path}/progress"))
+    assert_same_rows(stores.archive.read(spark).select("location"), [("Ashby",), ("Brill",)])
