@@ -14,7 +14,7 @@ def spark(tmp_path_factory):
     session = build_session(
         "barograph-tests",
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             # Hundreds of tiny jobs never repay the JVM's optimising compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",

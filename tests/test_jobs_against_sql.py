@@ -1,39 +1,58 @@
 """Every job that SQL can state gives what that SQL gives."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from barograph.operators.slices import DEFAULT_SLICE_ROWS, SLICE_ROWS_SETTING
 from barograph.plans.catalogue import jobs
 from barograph.plans.expected import expected_sql
+from tests.builders import settings
 from tests.comparison import assert_matches_sql, rows_of
 
 JOBS = jobs()
 EXPECTED = expected_sql()
+ORDERED_BY = {
+    "history_view": "timestamp",
+    "metric_series": "timestamp",
+    "responses_to_history": "timestamp",
+    "latest_readings": "location",
+    "live_view": "location",
+    "live_recent_feed": "feed_rank",
+}
+
+
+def check(spark, data_dir, name):
+    result = JOBS[name](spark, data_dir)
+    if name in ORDERED_BY:
+        values = [row[result.columns.index(ORDERED_BY[name])] for row in rows_of(result)]
+        assert values == sorted(values)
+    return assert_matches_sql(result, EXPECTED[name], data_dir)
+
+
+@pytest.fixture(scope="class")
+def matching_rows(request, spark):
+    """The pending check of each selected job. Small jobs mostly wait, so several run at once."""
+    data_dir = request.getfixturevalue(request.cls.tables)
+    tests = [item for item in request.session.items if item.parent is request.node]
+    names = [item.callspec.params["name"] for item in tests]
+    slicing = {SLICE_ROWS_SETTING: str(request.cls.slice_rows)}
+    with settings(spark, slicing), ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(check, spark, data_dir, name) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", EXPECTED)
-def test_on_sample_tables(spark, small_tables, name):
-    assert_matches_sql(JOBS[name](spark, small_tables), EXPECTED[name], small_tables)
+class TestSampleTables:
+    tables, slice_rows = "small_tables", DEFAULT_SLICE_ROWS
+
+    def test_matches_sql(self, matching_rows, name):
+        matching_rows[name].result()
 
 
-@pytest.mark.usefixtures("tiny_slices")
 @pytest.mark.parametrize("name", EXPECTED)
-def test_on_awkward_tables_with_series_cut_up(spark, awkward_tables, name):
-    result = JOBS[name](spark, awkward_tables)
-    assert assert_matches_sql(result, EXPECTED[name], awkward_tables) > 0
-
-
-@pytest.mark.parametrize(
-    ("name", "column"),
-    [
-        ("history_view", "timestamp"),
-        ("metric_series", "timestamp"),
-        ("responses_to_history", "timestamp"),
-        ("latest_readings", "location"),
-        ("live_view", "location"),
-        ("live_recent_feed", "feed_rank"),
-    ],
-)
-def test_ordered_results(spark, awkward_tables, name, column):
-    result = JOBS[name](spark, awkward_tables)
-    values = [row[result.columns.index(column)] for row in rows_of(result)]
-    assert values == sorted(values)
+class TestAwkwardTablesWithSeriesCutUp:
+    tables, slice_rows = "awkward_tables", 8
+
+    def test_matches_sql_and_is_not_empty(self, matching_rows, name):
+        assert matching_rows[name].result() > 0
