@@ -78,13 +78,14 @@ def banner_timeline(
     last = period_index(instant(in_utc(now)), HOUR)
     first = last - (hours - 1)
     counts_from = period_index(shifted("timestamp", HOUR - MICROSECOND), HOUR)
-    votes = (
-        for_locations(_described(readings), cities)
+    hourly = (
+        _described(readings)
         .where(F.col("timestamp") <= period_start(last, HOUR))
         .groupBy(F.greatest(counts_from, first).alias("hour"), "location")
         .agg(F.max(ballot("reading_id"))["condition"].alias("vote"))
-        .withColumn("former", F.lag("vote").over(Window.partitionBy("location").orderBy("hour")))
     )
+    former = F.lag("vote").over(Window.partitionBy("location").orderBy("hour"))
+    votes = for_locations(hourly, cities).withColumn("former", former)
     moves = F.array(
         F.struct(F.col("vote").alias("condition"), F.lit(1).alias("change")),
         F.struct(F.col("former").alias("condition"), F.lit(-1).alias("change")),

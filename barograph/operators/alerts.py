@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barograph.functions import thresholds
-from barograph.functions.advisories import standard_advisories
+from barograph.functions.advisories import Advisory, standard_advisories
 from barograph.functions.numbers import nan_to_null
 from barograph.functions.thresholds import ALERT_RULES, CRITICAL_THRESHOLDS, AlertRule, Threshold
 from barograph.functions.times import clock
@@ -32,7 +32,7 @@ def raise_alerts(
     )
 
 
-def raise_advisories(latest: DataFrame) -> DataFrame:
+def raise_advisories(latest: DataFrame, rules: Sequence[Advisory] | None = None) -> DataFrame:
     """One row for each advisory that holds for a reading, usually a city's latest."""
     candidates = [
         F.struct(
@@ -41,7 +41,7 @@ def raise_advisories(latest: DataFrame) -> DataFrame:
             advisory.value.alias("value"),
             advisory.message.alias("message"),
         )
-        for advisory in standard_advisories()
+        for advisory in rules or standard_advisories()
     ]
     return (
         latest.select("location", "timestamp", F.inline(F.array(*candidates)))

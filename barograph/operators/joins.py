@@ -28,6 +28,9 @@ def for_locations(rows: DataFrame, cities: Cities) -> DataFrame:
 
     ``cities`` is a list of names or a table with a ``location`` column. ``None`` selects
     everything, an empty selection nothing, and null never matches.
+
+    Apply it after an aggregate by city, not before. Catalyst moves it ahead by itself when the
+    table is small, and when it is not, only the aggregated rows are shuffled for the join.
     """
     if cities is None:
         return rows

@@ -13,10 +13,10 @@ DEFAULT_METRIC = "temperature_c"
 FEED_SIZE = 200
 
 
-def chronological(rows: DataFrame) -> DataFrame:
-    """Rows oldest first. A hash of the row orders equal times, so a flood at one is split up."""
+def chronological(rows: DataFrame, newest_first: bool = False) -> DataFrame:
+    """Rows in time order. A hash of the row orders equal times, so a flood at one is split up."""
     hashed = rows.withColumn("_spread", F.xxhash64(*rows.columns))
-    return hashed.orderBy("timestamp", "_spread").drop("_spread")
+    return hashed.orderBy("timestamp", "_spread", ascending=not newest_first).drop("_spread")
 
 
 def one_metric(
@@ -47,7 +47,7 @@ def recent_feed(
 ) -> DataFrame:
     """The ``size`` newest readings with their ``feed_rank``, then narrowed to ``cities``.
 
-    Each task keeps only its own ``size`` newest, so nothing larger is sorted.
+    Each task keeps only its own ``size`` newest, and only the overall newest are numbered.
     """
     newest_first = [F.desc("timestamp"), F.desc(tiebreak)]
     newest = readings.orderBy(*newest_first).limit(size)

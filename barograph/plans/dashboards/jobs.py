@@ -1,4 +1,4 @@
-"""The panels of all recorded dashboard views, and series made fit for charts."""
+"""Dashboard panels, for now and for all recorded views, and series made fit for charts."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,14 +19,14 @@ def archive_advisories(spark: SparkSession, data_dir: str) -> DataFrame:
     A dashboard can show these until the live view has had its first messages.
     """
     tables = Tables(spark, data_dir)
-    return raise_advisories(latest_per_city(for_locations(tables.readings(), tables.watchlist())))
+    return raise_advisories(for_locations(latest_per_city(tables.readings()), tables.watchlist()))
 
 
 def archive_condition_banner(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out the watched cities' condition banner from the archive alone."""
     tables = Tables(spark, data_dir)
-    watched = for_locations(tables.readings(), tables.watchlist())
-    return condition_banner(last_condition_per_city(watched))
+    votes = last_condition_per_city(tables.readings())
+    return condition_banner(for_locations(votes, tables.watchlist()))
 
 
 def view_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,9 @@ from barograph.sources.spreading import spread_if_narrow
 
 START_POSITIONS = ("earliest", "latest")
 
+# A topic partition with more unread records than this is read by several tasks.
+_KAFKA_RECORDS_PER_TASK = 500_000
+
 
 @dataclass(frozen=True)
 class Subscription:
@@ -66,6 +69,7 @@ class KafkaTopic(Topic):
             "subscribe": self.name,
             "startingOffsets": subscription.start if subscription else "earliest",
             "failOnDataLoss": "false",
+            "maxRecordsPerPartition": str(_KAFKA_RECORDS_PER_TASK),
         }
         if subscription and subscription.max_per_batch:
             options["maxOffsetsPerTrigger"] = str(subscription.max_per_batch)

@@ -57,15 +57,17 @@ class LiveView:
         Cities keep their greatest reading and vote, so neither the order of messages nor
         repeating them changes anything.
         """
-        readings = for_locations(located(decode_leniently(messages)), self._cities)
-        arrivals = readings.drop("time_filled").withColumn("vote", ballot("message_id"))
         reading = F.struct("timestamp", "message_id", *METRICS, "condition")
-        self._state.replace(
-            arrivals.unionByName(for_locations(self._state.read(), self._cities))
+        newest = (
+            located(decode_leniently(messages))
+            .drop("time_filled")
+            .withColumn("vote", ballot("message_id"))
+            .unionByName(self._state.read())
             .groupBy("location")
             .agg(F.max(reading).alias("reading"), F.max("vote").alias("vote"))
             .select("location", "reading.*", "vote")
         )
+        self._state.replace(for_locations(newest, self._cities))
         self._advisories.replace(raise_advisories(self._state.read()))
         self._banner.replace(condition_banner(self._votes()))
 
@@ -97,15 +99,16 @@ def refresh_entries(
     Refreshes are timed by the broker's clock, so catching up gives the entries that following
     the topic would have. ``advisories`` names those that hold, separated by commas.
     """
-    readings = for_locations(located(decode_leniently(messages, keep=["received_at"])), cities)
+    readings = located(decode_leniently(messages, keep=["received_at"]))
     due = readings.withColumn("refresh_at", shifted(floor_time("received_at", refresh), refresh))
-    shown = greatest_per_key(
+    newest = greatest_per_key(
         due.drop("received_at", "time_filled"),
         ["refresh_at", "location"],
         ["timestamp", "message_id"],
     )
     in_force = [F.when(advisory.holds, advisory.name) for advisory in standard_advisories()]
-    return shown.drop("message_id").withColumn("advisories", F.concat_ws(",", *in_force))
+    shown = for_locations(newest.drop("message_id"), cities)
+    return shown.withColumn("advisories", F.concat_ws(",", *in_force))
 
 
 def run_refresh_log(

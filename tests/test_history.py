@@ -9,7 +9,7 @@ from barograph import schemas
 from barograph.maintenance.migration import history_table, migrate_documents
 from barograph.operators.history import clean_documents, load_history, select_history
 from barograph.operators.joins import for_locations
-from barograph.operators.series import one_metric
+from barograph.operators.series import chronological, one_metric
 from barograph.sources.stores import ParquetStore
 from barograph.sources.tables import Tables
 from barograph.sources.versioned import VersionedTable
@@ -64,6 +64,12 @@ def test_unknown_ranges_and_metrics_are_refused(spark):
         one_metric(readings(spark), "uv")
 
 
+def test_readings_can_be_listed_in_either_direction(spark):
+    rows = readings(spark, reading(5), reading(9), reading(1))
+    assert [row[0] for row in rows_of(chronological(rows))] == [3, 1, 2]
+    assert [row[0] for row in rows_of(chronological(rows, newest_first=True))] == [2, 1, 3]
+
+
 def test_cities_are_selected_by_exact_name_from_a_list_or_a_table(spark):
     rows = readings(spark, *(reading(location=name) for name in ("Ashby", "ASHBY", "Ashby ", None)))
     names = ["Ashby", "Ashby", None]

@@ -84,6 +84,14 @@ def test_joins_need_neither_a_broadcast_nor_a_product(spark, awkward_tables, pla
         assert not re.search("Broadcast|Cartesian", plan(JOBS[name](spark, awkward_tables)))
 
 
+@pytest.mark.parametrize("name", ["archive_advisories", "prevailing_condition_timeline"])
+def test_a_large_watchlist_is_joined_only_to_aggregated_rows(spark, awkward_tables, plan, name):
+    with settings(spark, NO_BROADCAST):
+        text = plan(JOBS[name](spark, awkward_tables))
+    before_first_shuffle = text[: text.index("FileScan")].rpartition("Exchange")[2]
+    assert "partial_max" in before_first_shuffle
+
+
 @pytest.mark.parametrize(
     "name", ["multivariate_anomaly_scores", "daily_city_summary", "alert_window_context"]
 )

@@ -1,13 +1,16 @@
 """Topics, stores and versioned tables. Hosts and credentials are made up and never contacted."""
 
 from datetime import timedelta
+from types import SimpleNamespace
 
 import pytest
+from pyspark import SparkContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from barograph import schemas
 from barograph.sources.addresses import store_at, topic_at
+from barograph.sources.spreading import spread_if_narrow
 from barograph.sources.stores import ParquetStore
 from barograph.sources.topics import JsonLinesTopic, LandedTopic, Subscription, from_kafka_records
 from barograph.sources.versioned import VersionedTable
@@ -31,6 +34,7 @@ def test_a_kafka_topic_tolerates_lost_offsets_and_limits_its_batches():
         "subscribe": "weather",
         "startingOffsets": "latest",
         "failOnDataLoss": "false",
+        "maxRecordsPerPartition": "500000",
         "maxOffsetsPerTrigger": "200",
     }
     assert topic.reader_options()["startingOffsets"] == "earliest"
@@ -127,3 +131,24 @@ def test_a_table_removes_only_versions_that_it_wrote_and_spares_the_one_being_re
     stored.release_outdated()
     (left,) = stored.outdated_versions()
     assert rows_of(spark.read.parquet(left)) == [(TODAY, "earlier run")]
+
+
+def test_only_inputs_that_would_leave_cores_idle_are_dealt_out(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 8)
+
+    def is_dealt_out(rows, files):
+        path = f"{tmp_path}/{rows} rows in {files}"
+        spark.range(rows, numPartitions=files).select(F.xxhash64("id").alias("id")).write.save(path)
+        scan = spark.read.parquet(path)
+        return spread_if_narrow(scan, "id") is not scan
+
+    assert is_dealt_out(100_000, files=1)
+    assert not is_dealt_out(100, files=1)
+    assert not is_dealt_out(100_000, files=5)
+    assert not is_dealt_out(2_500_000, files=1)
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        job_folder(SimpleNamespace(sparkContext=cluster, conf={}))
