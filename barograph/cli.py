@@ -14,7 +14,7 @@ from barograph.plans.catalogue import jobs
 from barograph.session import build_session
 from barograph.sources.addresses import store_at, topic_at
 from barograph.sources.stores import ParquetStore
-from barograph.sources.topics import Subscription, WritableTopic
+from barograph.sources.topics import START_POSITIONS, Subscription, WritableTopic
 from barograph.streaming.cooldown import NOTIFICATION, run_cooldown
 from barograph.streaming.ingest import IngestStores, publish_responses, run_ingest, run_publisher
 from barograph.streaming.live import REFRESH_INTERVAL, run_live_view
@@ -161,9 +161,7 @@ def _parser() -> ArgumentParser:
 def _stream_options() -> ArgumentParser:
     options = ArgumentParser(add_help=False)
     options.add_argument("--topic", required=True, type=topic_at, help=_TOPIC_HELP)
-    options.add_argument(
-        "--start", choices=("earliest", "latest"), default="latest", help="for the first run"
-    )
+    options.add_argument("--start", choices=START_POSITIONS, default="latest", help="on first run")
     options.add_argument(
         "--every", type=seconds, default=REFRESH_INTERVAL, help="seconds between batches (10)"
     )

@@ -53,7 +53,7 @@ def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_delivery_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate hour by hour how late messages arrive, to judge whether the stream waits enough."""
+    """Estimate hour by hour how late messages arrive, to see whether the stream waits enough."""
     return delivery.delivery_delays(Tables(spark, data_dir).messages())
 
 

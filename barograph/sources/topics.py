@@ -16,6 +16,7 @@ from barograph import schemas
 from barograph.sources import filesystem
 from barograph.sources.spreading import spread_if_narrow
 
+KAFKA_FORMAT = "kafka"
 START_POSITIONS = ("earliest", "latest")
 
 # A topic partition with more unread records than this is read by several tasks.
@@ -81,19 +82,21 @@ class KafkaTopic(Topic):
         return {**address, "kafka.acks": "all", **self.options}
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return from_kafka_records(spark.read.load(format="kafka", **self.reader_options()))
+        return from_kafka_records(spark.read.load(format=KAFKA_FORMAT, **self.reader_options()))
 
     def stream(self, spark: SparkSession, subscription: Subscription) -> DataFrame:
-        records = spark.readStream.load(format="kafka", **self.reader_options(subscription))
+        records = spark.readStream.load(format=KAFKA_FORMAT, **self.reader_options(subscription))
         return from_kafka_records(records)
 
     def publish(self, messages: DataFrame) -> None:
         """Send each ``value`` without a key, and return when the brokers have them all."""
-        messages.select("value").write.save(format="kafka", **self.writer_options())
+        writer = messages.select("value").write.format(KAFKA_FORMAT).mode("append")
+        writer.options(**self.writer_options()).save()
 
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
         """A writer that sends each ``value`` of a stream at least once."""
-        return messages.select("value").writeStream.format("kafka").options(**self.writer_options())
+        writer = messages.select("value").writeStream.format(KAFKA_FORMAT)
+        return writer.options(**self.writer_options())
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

@@ -49,13 +49,13 @@ class VersionedTable:
 
     def read_dates_of(self, rows: DataFrame) -> DataFrame:
         """The current rows of only those dates that ``rows`` fall on."""
-        wanted = {f"{DATE_COLUMN}={day}" for day in dates_in(rows, self._dated_by)}
-        return self._read_parts(lambda part: part in wanted)
+        wanted = dates_in(rows, self._dated_by)
+        return self._read_parts(lambda day: day in wanted)
 
     def read_since(self, first: date) -> DataFrame:
         """The current rows, without opening the folders of dates before ``first``."""
-        skipped_from, skipped_until = f"{DATE_COLUMN}=0", f"{DATE_COLUMN}={first}"
-        return self._read_parts(lambda part: not skipped_from <= part < skipped_until)
+        # Only four-digit years sort as text; later ones start with a plus sign.
+        return self._read_parts(lambda day: day >= first.isoformat() or not day[:1].isdigit())
 
     def exists(self) -> bool:
         """Whether any revision has been finished."""
@@ -88,8 +88,11 @@ class VersionedTable:
         self._own_folders.remove_all_but(self._needed_versions())
 
     def _read_parts(self, wanted: Callable[[str], bool]) -> DataFrame:
-        parts = self._current_parts()
-        folders = [f"{version}/{part}" for part, version in parts.items() if wanted(part)]
+        folders = [
+            f"{version}/{part}"
+            for part, version in self._current_parts().items()
+            if wanted(part.removeprefix(f"{DATE_COLUMN}="))
+        ]
         return self._spark.read.schema(self._schema).parquet(*folders)
 
     def _commit(self, rows: DataFrame, extent: str, batch_id: int | None) -> None:
