@@ -18,6 +18,9 @@ from barograph.operators.projection import located, without_nan
 from barograph.operators.smoothing import smooth
 from barograph.schemas import METRICS
 
+# A gap is filled this many grid times at once, so a stray date cannot make one enormous array.
+_GRID_CHUNK = 256
+
 
 def resample(
     readings: DataFrame, step: timedelta = HOUR, bridge: timedelta = 3 * HOUR
@@ -47,8 +50,11 @@ def resample(
             }
         )
     )
-    grid = steps.withColumn("index", F.explode(F.sequence("from_step", "step"))).withColumn(
-        "grid_time", period_start(F.col("index"), step)
+    chunk_end = F.least(F.col("chunk") + (_GRID_CHUNK - 1), "step")
+    grid = (
+        steps.withColumn("chunk", F.explode(F.sequence("from_step", "step", F.lit(_GRID_CHUNK))))
+        .withColumn("index", F.explode(F.sequence("chunk", chunk_end)))
+        .withColumn("grid_time", period_start(F.col("index"), step))
     )
     observed = F.col("grid_time") == F.col("first_at")
     bridged = F.col("first_at") <= shifted("before_at", bridge)

@@ -15,6 +15,7 @@ from barograph.session import build_session
 from barograph.sources.addresses import store_at, topic_at
 from barograph.sources.stores import ParquetStore
 from barograph.sources.topics import START_POSITIONS, Subscription, WritableTopic
+from barograph.sources.versioned import VersionedTable
 from barograph.streaming.cooldown import NOTIFICATION, run_cooldown
 from barograph.streaming.ingest import IngestStores, publish_responses, run_ingest, run_publisher
 from barograph.streaming.live import REFRESH_INTERVAL, run_live_view
@@ -90,9 +91,11 @@ def silence(options: Namespace) -> None:
 
 def history(options: Namespace) -> None:
     """List the stored readings of a time range, oldest first."""
-    store = store_at(options.store)
-    rows = load_history(build_session(), store, options.range, _cities(options), options.now)
-    _deliver(rows, options)
+    spark, store = build_session(), store_at(options.store)
+    if isinstance(store, ParquetStore):
+        versioned = VersionedTable(spark, store.path, schemas.READING, dated_by="timestamp")
+        store = versioned if versioned.exists() else store
+    _deliver(load_history(spark, store, options.range, _cities(options), options.now), options)
 
 
 def run(options: Namespace) -> None:

@@ -68,10 +68,8 @@ def select_history(
 ) -> DataFrame:
     """The clean documents of a range and the selected cities, in no particular order."""
     now = in_utc(now)
-    if "native_time" in documents.columns:
-        native = F.col("native_time")
-        start = instant(range_start(time_range, now))
-        documents = documents.where(native.isNull() | (native >= start))
+    if _is_text(documents, "timestamp"):
+        documents = documents.where(_maybe_since(documents, range_start(time_range, now)))
     cleaned = clean_documents(for_locations(documents, cities))
     return within_range(cleaned, time_range, now).drop(DATE_COLUMN)
 
@@ -91,6 +89,17 @@ def load_history(
     return chronological(select_history(documents, time_range, cities, now))
 
 
+def _maybe_since(documents: DataFrame, start: datetime) -> Column:
+    """A loose range filter on the unparsed columns, which the store itself can apply.
+
+    ISO text sorts by its local date, and that is never more than a day behind UTC.
+    """
+    by_text = F.col("timestamp") >= (start - DAY).date().isoformat()
+    if "native_time" in documents.columns:
+        return by_text | (F.col("native_time") >= instant(start))
+    return by_text
+
+
 def _convert(documents: DataFrame, columns: dict[str, Column]) -> DataFrame:
     """Text is parsed only once; columns that are typed already stay open to filter pushdown."""
     if any(_is_text(documents, name) for name in columns):

@@ -93,6 +93,9 @@ class VersionedTable:
             for part, version in self._current_parts().items()
             if wanted(part.removeprefix(f"{DATE_COLUMN}="))
         ]
+        if not folders:
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema)
+            return self._spark.range(0).select(*nulls).limit(0)
         return self._spark.read.schema(self._schema).parquet(*folders)
 
     def _commit(self, rows: DataFrame, extent: str, batch_id: int | None) -> None:

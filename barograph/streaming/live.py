@@ -96,8 +96,8 @@ def refresh_entries(
 ) -> DataFrame:
     """What each refresh shows: per city, the newest reading to arrive since the one before.
 
-    Refreshes are timed by the broker's clock, so catching up gives the entries that following
-    the topic would have. ``advisories`` names those that hold, separated by commas.
+    Refreshes are timed by the broker's clock, so a backlog still gives one entry per refresh.
+    ``advisories`` names those that hold, separated by commas.
     """
     readings = located(decode_leniently(messages, keep=["received_at"]))
     due = readings.withColumn("refresh_at", shifted(floor_time("received_at", refresh), refresh))
@@ -119,7 +119,10 @@ def run_refresh_log(
     cities: Cities = None,
     refresh: timedelta = REFRESH_INTERVAL,
 ) -> None:
-    """Append to ``log`` what each refresh shows, as a record of what users were told and when."""
+    """Append to ``log`` what each refresh shows, as a record of what users were told and when.
+
+    A refresh whose messages come in two batches is logged with each.
+    """
 
     def record(messages: DataFrame, batch_id: int) -> None:
         log.append_batch(refresh_entries(messages, cities, refresh), batch_id)

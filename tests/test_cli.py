@@ -5,7 +5,8 @@ import pytest
 from barograph.cli import main
 from barograph.plans.catalogue import jobs
 from barograph.plans.expected import expected_sql
-from tests.comparison import assert_matches_sql
+from barograph.sources.stores import ParquetStore
+from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 
 
 def run(command, *positional, **options):
@@ -24,6 +25,29 @@ def test_publish_ingest_and_query(spark, small_tables, tmp_path):
     assert assert_matches_sql(listed, expected_sql()["responses_to_history"], small_tables) > 0
 
 
+def test_a_rebuilt_history_store_is_queried_at_its_current_version(spark, small_tables, tmp_path):
+    for _ in range(2):
+        run("run", "build_history_store", f"--output-dir={tmp_path}", data=small_tables)
+    stores = {"old": f"{small_tables}/history_docs.parquet", "new": tmp_path / "history"}
+    for name, store in stores.items():
+        run("history", store=store, range="7d", now="2024-01-31", save=tmp_path / name)
+    old, new = (spark.read.parquet(f"{tmp_path}/{name}") for name in stores)
+    assert_same_rows(new, rows_of(old.select(*new.columns)))
+
+
+@pytest.mark.parametrize(
+    ("command", "store", "job"),
+    [
+        ("notify", "notifications", "stream_alert_cooldown"),
+        ("silence", "alarms", "stream_silent_cities"),
+    ],
+)
+def test_monitors(spark, small_tables, tmp_path, command, store, job):
+    topic, output = f"{small_tables}/weather_messages.parquet", f"{tmp_path}/output"
+    run(command, f"--{store}={output}", topic=topic, progress=tmp_path, start="earliest", once=True)
+    assert assert_matches_sql(ParquetStore(output).read(spark), expected_sql()[job], small_tables)
+
+
 @pytest.mark.usefixtures("spark")
 def test_the_live_view_is_shown_after_catching_up(awkward_tables, tmp_path, capsys):
     topic = f"{awkward_tables}/weather_messages.parquet"

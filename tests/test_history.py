@@ -31,6 +31,7 @@ def test_a_range_includes_its_start_has_no_end_and_compares_instants(spark, tmp_
         document("on the cutoff", "2024-01-30T23:00:00Z"),
         document("just before", "2024-01-30T22:59:59.999999Z"),
         document("looks later", "2024-01-31T06:00:00+08:00"),
+        document("looks earlier", "2024-01-30T05:20:00-18:00"),
         document("native", "junk", native_time=datetime(2024, 1, 30, 23, 10)),
         document("native wins", native_time=datetime(2024, 1, 1)),
         document("no time", "junk"),
@@ -39,7 +40,12 @@ def test_a_range_includes_its_start_has_no_end_and_compares_instants(spark, tmp_
     ]
     store.append(table(spark, schemas.DOCUMENT, documents))
     found = [row[0] for row in rows_of(load_history(spark, store, "1h", now=NOW))]
-    assert found == ["on the cutoff", "native", "no condition", "future"]
+    assert found == ["on the cutoff", "native", "looks earlier", "no condition", "future"]
+
+
+def test_a_time_written_as_the_day_before_the_range_can_be_in_it(spark):
+    documents = table(spark, schemas.DOCUMENT, [document("west", "2024-01-29 12:00:00-12:00")])
+    assert select_history(documents, "24h", now=NOW).count() == 1
 
 
 def test_which_texts_are_numbers(spark):

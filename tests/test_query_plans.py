@@ -35,6 +35,11 @@ def test_a_range_query_prunes_dates_and_pushes_its_filters(spark, awkward_tables
     assert "In(location, [Ashby,Brill])" in text
 
 
+def test_a_range_reaches_the_scan_of_untyped_documents(spark, awkward_tables, plan):
+    text = plan(JOBS["history_trend_series"](spark, awkward_tables))
+    assert "Or(GreaterThanOrEqual(timestamp,2024-01-23),GreaterThanOrEqual(native_time," in text
+
+
 def test_filters_do_not_multiply_the_json_parse(spark, awkward_tables, plan):
     decoded = decode_messages(Tables(spark, awkward_tables).messages())
     text = plan(decoded.where("location = 'Ashby' AND condition <> ''").select("timestamp"))
