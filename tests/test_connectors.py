@@ -23,12 +23,13 @@ from pyspark.sql.datasource import (
 
 from barograph import schemas
 from barograph.operators.history import load_history
+from barograph.operators.messages import decode_messages
 from barograph.plans.expected import expected_sql
 from barograph.plans.timeline import NOW
 from barograph.sources import topics
 from barograph.sources.stores import MongoStore
 from barograph.sources.tables import Tables
-from barograph.streaming.ingest import IngestStores, publish_responses, run_ingest
+from barograph.streaming.ingest import IngestStores, publish_responses, run_ingest, run_publisher
 from tests.comparison import assert_matches_sql
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -61,13 +62,22 @@ class Reader(RowFolder, DataSourceReader):
         return iter(self.rows())
 
 
-class RecordStream(RowFolder, SimpleDataSourceStreamReader):
+class Records(RowFolder):
+    def rows(self):
+        sent = datetime(2024, 1, 31)
+        return [(value, 0, offset, sent) for offset, (value,) in enumerate(super().rows())]
+
+
+class RecordReader(Records, Reader):
+    pass
+
+
+class RecordStream(Records, SimpleDataSourceStreamReader):
     def initialOffset(self):
         return {"offset": 0}
 
     def read(self, start):
-        sent = datetime(2024, 1, 31)
-        records = [(value, 0, offset, sent) for offset, (value,) in enumerate(self.rows())]
+        records = self.rows()
         return iter(records[start["offset"] :]), {"offset": len(records)}
 
     def readBetweenOffsets(self, start, end):
@@ -78,12 +88,21 @@ class KafkaStandIn(DataSource):
     def schema(self):
         return "value binary, partition int, offset bigint, timestamp timestamp"
 
+    def address(self, topic_option):
+        return self.options["kafka.bootstrap.servers"], self.options[topic_option]
+
     def writer(self, schema, overwrite):
         assert schema.simpleString() == "struct<value:binary>"
-        return Writer(self.options["kafka.bootstrap.servers"], self.options["topic"])
+        return Writer(*self.address("topic"))
+
+    def streamWriter(self, schema, overwrite):
+        return StreamWriter(*self.address("topic"))
+
+    def reader(self, schema):
+        return RecordReader(*self.address("subscribe"))
 
     def simpleStreamReader(self, schema):
-        return RecordStream(self.options["kafka.bootstrap.servers"], self.options["subscribe"])
+        return RecordStream(*self.address("subscribe"))
 
 
 class MongoStandIn(DataSource):
@@ -97,6 +116,9 @@ class MongoStandIn(DataSource):
     def reader(self, schema):
         return Reader(*self.address())
 
+    def writer(self, schema, overwrite):
+        return Writer(*self.address())
+
     def streamWriter(self, schema, overwrite):
         return StreamWriter(*self.address())
 
@@ -119,3 +141,14 @@ def test_responses_reach_the_history_view_over_kafka_and_mongodb(
     run_ingest(spark, topic, IngestStores(archive=archive), subscription)
     history = load_history(spark, archive, "24h", tables.watchlist(), NOW)
     assert assert_matches_sql(history, expected_sql()["responses_to_history"], small_tables) > 0
+
+
+@pytest.mark.usefixtures("stand_ins")
+def test_a_topic_filled_by_a_stream_is_copied_in_one_batch(spark, small_tables, tmp_path):
+    topic = topics.KafkaTopic(f"{tmp_path}/broker", "weather")
+    copy = MongoStore(f"{tmp_path}/server", "weather", "readings", schemas.READING)
+    responses = Tables(spark, small_tables).response_store()
+    run_publisher(spark, responses, topic, f"{tmp_path}/progress")
+    copy.append(decode_messages(topic.read(spark)))
+    expected = expected_sql()["publish_weather_messages"]
+    assert assert_matches_sql(copy.read(spark), expected, small_tables) > 0

@@ -58,6 +58,15 @@ def test_slices_split_even_a_flood_of_copies_and_leave_short_series_whole(spark)
     assert {number for key, _, number in numbered if key != "busy"} == {None}
 
 
+def test_slices_grow_rather_than_exceed_the_most_cuts(spark, tiny_slices, monkeypatch):
+    monkeypatch.setattr("barograph.operators.slices.MAX_CUTS", 10)
+    rows = spark.range(20_000).withColumn("key", F.lit("busy"))
+    sizes = dict(rows_of(slice_series(rows, ["key"], ["id"]).rows.groupBy(SLICE).count()))
+    assert len(sizes) <= 11
+    assert sum(sizes.values()) == 20_000
+    assert max(sizes.values()) < 20_000 / 3
+
+
 def test_running_aggregates(spark, points):
     value = F.col("value")
     result = with_running(
