@@ -1,10 +1,14 @@
 """Connected components of a graph."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barograph.operators.joins import lookup
-from barograph.sources.workspace import materialize
+from barograph.sources.workspace import Scratch, materialize
+
+_EDGES_PER_TASK = 100_000
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -16,26 +20,36 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     takes the name of its lowest neighbour under a fresh hash, which shrinks the graph by a
     constant factor, so even a long chain needs only logarithmically many steps.
     """
+    labelled = nodes.withColumn("component", F.col("node"))
+    with Scratch(nodes.sparkSession) as scratch:
+        renamings = _contract(edges, scratch)
+        if not renamings:
+            return labelled
+        overall = renamings.pop()
+        for earlier in reversed(renamings):
+            overall = _renamed(earlier, "new_name", overall)
+        return _renamed(labelled, "component", materialize(overall))
+
+
+def _contract(edges: DataFrame, scratch: Scratch) -> list[DataFrame]:
+    """The renamings that, one after the other, leave no edge."""
     renamings = []
-    edges = _simplified(edges)
-    while not edges.isEmpty():
-        renaming = materialize(_lowest_neighbours(edges, seed=len(renamings)))
-        edges = _simplified(_renamed(_renamed(edges, "source", renaming), "target", renaming))
+    edges = scratch.materialize(_simplified(edges))
+    while count := edges.count():
+        # The graph shrinks quickly, and so should the number of tasks and files in a step.
+        tasks = math.ceil(count / _EDGES_PER_TASK)
+        renaming = scratch.materialize(_lowest_neighbours(edges, len(renamings)).coalesce(tasks))
+        renamed = _renamed(_renamed(edges, "source", renaming), "target", renaming)
+        outdated, edges = edges, scratch.materialize(_simplified(renamed).coalesce(tasks))
+        scratch.release(outdated)
         renamings.append(renaming)
-
-    labelled = nodes.withColumn("component", F.col("node"))
-    if not renamings:
-        return labelled
-    overall = renamings.pop()
-    for earlier in reversed(renamings):
-        overall = _renamed(earlier, "new_name", overall)
-    return _renamed(labelled, "component", overall)
+    return renamings
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
     ends = ("source", "target")
     undirected = edges.select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target"))
-    return materialize(undirected.where(F.col("source") != F.col("target")).distinct())
+    return undirected.where(F.col("source") != F.col("target")).distinct()
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:

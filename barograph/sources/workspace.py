@@ -5,9 +5,12 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barograph.sources.filesystem import OwnFolders
+
 _SETTING = "spark.checkpoint.dir"
 
 
@@ -15,12 +18,11 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may do without the setting."""
     context = spark.sparkContext
     folder = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
-    if folder is None:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise RuntimeError(f"set {_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="barograph-")
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    if folder is not None:
+        return folder.rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError(f"set {_SETTING} to a folder that every executor can reach")
+    return _local_folder()
 
 
 def job_folder(spark: SparkSession, output_dir: str | None = None) -> str:
@@ -33,12 +35,41 @@ def job_folder(spark: SparkSession, output_dir: str | None = None) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage, in a way that survives the loss of executors.
 
-    Unlike a checkpoint, a written table is compressed and tells the planner its true size.
+    Unlike a checkpoint, a written table is compressed and tells the planner its true size. It
+    stays, because the result reads from it. Tables that are needed only on the way to a result
+    belong in a ``Scratch``.
     """
-    spark = rows.sparkSession
-    path = job_folder(spark)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, job_folder(rows.sparkSession))
+
+
+class Scratch:
+    """Intermediate tables, which are removed when released or when the ``with`` block ends."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folders = OwnFolders(spark)
+        self._tables: dict[str, DataFrame] = {}
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.release(*self._tables.values())
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``, for as long as the table is held."""
+        folder = job_folder(self._spark)
+        self._folders.create(folder)
+        self._tables[folder] = _written(rows, f"{folder}/rows")
+        return self._tables[folder]
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that ``materialize`` returned. Any other DataFrame is left alone."""
+        released = set(map(id, tables))
+        self._tables = {
+            folder: table for folder, table in self._tables.items() if id(table) not in released
+        }
+        self._folders.remove_all_but(set(self._tables))
 
 
 @contextmanager
@@ -48,3 +79,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="barograph-")
