@@ -20,11 +20,14 @@ def parse_object(payload: Column, fields: str) -> Column:
     """Parse the declared ``fields`` of a payload, for :class:`JsonObject` to read.
 
     ``from_json`` alone ignores whatever follows an object and gives the same struct of nulls
-    for broken text as for ``{}``. Parsed as the first of two array items, both faults show.
+    for broken text as for ``{}``. Parsed as the first of two array items, both faults show. The
+    second item is a seal with the payload's hash, so a payload cannot close the array by itself.
     """
-    text = payload.cast("string")
-    framed = F.when(F.is_valid_utf8(text), F.concat(F.lit("["), text, F.lit(",null]")))
-    return F.from_json(framed, f"array<struct<{fields}>>", _STRICT_JSON)
+    text, seal = payload.cast("string"), F.xxhash64(payload)
+    framed = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
+    layout = f"array<struct<{fields}, _seal bigint>>"
+    items = F.from_json(F.when(F.is_valid_utf8(text), framed), layout, _STRICT_JSON)
+    return F.struct(items.alias("items"), seal.alias("seal"))
 
 
 class JsonObject:
@@ -37,7 +40,8 @@ class JsonObject:
 
     def __init__(self, payload: Column, parsed: Column) -> None:
         self._text = payload.cast("string")
-        self._fields = F.when(F.size(parsed) == 2, parsed[0])
+        items = parsed["items"]
+        self._fields = F.when(F.get(items, 1)["_seal"] == parsed["seal"], items[0])
 
     def is_object(self) -> Column:
         """Whether the payload is exactly one complete UTF-8 JSON object."""

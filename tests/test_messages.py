@@ -29,6 +29,9 @@ NOT_OBJECTS = [
     payload() + payload(),
     payload() + b"," + payload(),
     payload() + b"]",
+    payload() + b",null] junk",
+    payload() + b",{}]",
+    payload() + b',{"_seal": 0}]',
     payload().replace(b'"', b"'"),
     payload().replace(b"Ashby", b"Ash\xff"),
 ]
