@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barograph.functions.times import MINUTE, clock, interval
+from barograph.functions.times import DAY, MINUTE, clock, interval, shifted
 from barograph.operators.projection import without_nan
 
 # The stored statistics: column, aggregate and metric.
@@ -25,6 +25,9 @@ STATISTICS = (
     ("avg_wind", F.avg, "wind_kph"),
 )
 
+# A watermark starts at 1970 and would drop all before, so streams run this far ahead of the clock.
+_HEAD_START = 2000 * 365 * DAY
+
 
 @dataclass(frozen=True)
 class Windowing:
@@ -40,9 +43,9 @@ class Windowing:
         if self.lateness < timedelta(0):
             raise ValueError("lateness cannot be negative")
 
-    def windows(self) -> Column:
-        """Each window that holds a row's ``timestamp``, start included and end excluded."""
-        return F.window("timestamp", interval(self.size), interval(self.slide))
+    def windows(self, time: str = "timestamp") -> Column:
+        """Each window that holds a row's time, start included and end excluded."""
+        return F.window(time, interval(self.size), interval(self.slide))
 
 
 STANDARD_WINDOWING = Windowing()
@@ -67,12 +70,14 @@ def window_stats(
     its state is then dropped, and later readings count only in their windows that are still
     open. ``extra`` adds aggregates of the caller's own.
     """
+    lead = _HEAD_START // windowing.slide * windowing.slide if readings.isStreaming else timedelta()
+    timed = without_nan(readings).withColumn("_time", shifted("timestamp", lead))
     if readings.isStreaming:
-        readings = readings.withWatermark("timestamp", interval(windowing.lateness))
-    windows = without_nan(readings).groupBy(windowing.windows(), *keys).agg(*statistics(), *extra)
+        timed = timed.withWatermark("_time", interval(windowing.lateness))
+    windows = timed.groupBy(windowing.windows("_time"), *keys).agg(*statistics(), *extra)
     return windows.select(
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
+        shifted("window.start", -lead).alias("window_start"),
+        shifted("window.end", -lead).alias("window_end"),
         *windows.drop("window").columns,
         clock(now).alias("computed_at"),
     )
