@@ -1,9 +1,10 @@
 """Alerts and advisories raised on readings."""
 
+import math
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barograph.functions import thresholds
@@ -11,9 +12,11 @@ from barograph.functions.advisories import Advisory, standard_advisories
 from barograph.functions.numbers import nan_to_null
 from barograph.functions.thresholds import ALERT_RULES, CRITICAL_THRESHOLDS, AlertRule, Threshold
 from barograph.functions.times import clock
-from barograph.operators.projection import metric_values, without_nan
+from barograph.operators.projection import computed_once, stack, without_nan
 from barograph.schemas import METRICS
 
+_RULES_PER_PASS = 10_000
+
 
 def raise_alerts(
     readings: DataFrame,
@@ -58,28 +61,41 @@ def unusable_rules(rules: DataFrame) -> DataFrame:
 def apply_rule_table(readings: DataFrame, rules: DataFrame) -> DataFrame:
     """One row for each reading and users' rule that fires.
 
-    ``is_first`` marks the match that takes precedence in its rule set. Only matches are shuffled.
+    ``is_first`` marks the match that takes precedence in its rule set. The rules go to the
+    readings as one sorted list, so nothing is shuffled. If they are too many for one list, the
+    rule sets are shared out over several passes.
     """
     usable = rules.where(_rule_problem().isNull())
-    value, threshold = F.col("value"), F.col("threshold")
-    fires = F.when(F.col("comparison") == ">", value > threshold).otherwise(value < threshold)
-    precedence = Window.partitionBy("reading_id", "rule_set").orderBy(
-        F.asc_nulls_last("priority"), "rule_id"
-    )
-    return (
-        metric_values(readings, ["reading_id", "timestamp", "location"])
-        .join(usable, "metric")
-        .where(fires)
-        .select(
-            "reading_id",
-            "rule_id",
-            "rule_set",
-            "alert_type",
-            "timestamp",
-            "location",
-            "value",
-            (F.row_number().over(precedence) == 1).alias("is_first"),
-        )
+    passes = max(1, math.ceil(usable.count() / _RULES_PER_PASS))
+    share = F.pmod(F.xxhash64("rule_set"), F.lit(passes))
+    return stack(_apply_rules(readings, usable.where(share == number)) for number in range(passes))
+
+
+def _apply_rules(readings: DataFrame, rules: DataFrame) -> DataFrame:
+    def tested(rule: Column) -> Column:
+        return F.get(F.array(*METRICS), rule["metric"])
+
+    def fires(rule: Column) -> Column:
+        value, limit = tested(rule), rule["threshold"]
+        return F.when(rule["comparison"] == ">", value > limit).otherwise(value < limit)
+
+    precedence = "rule_set", F.col("priority").isNull(), "priority", "rule_id"
+    metric = (F.array_position(F.lit(list(METRICS)), F.col("metric")) - 1).cast("int")
+    entry = F.struct(*precedence, metric.alias("metric"), "comparison", "threshold", "alert_type")
+    listed = rules.agg(F.sort_array(F.collect_list(entry))).scalar()
+    with_rules = without_nan(readings).withColumn("_rules", listed)
+    judged = computed_once(with_rules, {"_fired": F.filter("_rules", fires)})
+
+    rule, before = F.col("rule"), F.get("_fired", F.col("_place") - 1)
+    return judged.select("*", F.posexplode("_fired").alias("_place", "rule")).select(
+        "reading_id",
+        "rule.rule_id",
+        "rule.rule_set",
+        "rule.alert_type",
+        "timestamp",
+        "location",
+        tested(rule).alias("value"),
+        (before.isNull() | ~before["rule_set"].eqNullSafe(rule["rule_set"])).alias("is_first"),
     )
 
 
