@@ -11,7 +11,7 @@ from barograph.operators.joins import lookup
 from barograph.operators.window_stats import STANDARD_WINDOWING, Windowing, window_stats
 from barograph.schemas import WINDOW_STATS
 from barograph.sources.versioned import VersionedTable
-from barograph.sources.workspace import materialize
+from barograph.sources.workspace import Scratch, materialize
 
 _KEY = ("window_start", "location")
 
@@ -42,12 +42,12 @@ def repair_windows(
         F.col("window.start").alias("window_start"), "location"
     )
     recomputed = window_stats(_near(readings, late, windowing), windowing, now)
-    repaired = materialize(lookup(recomputed, touched.distinct(), _KEY, "left_semi"))
-
-    stored = statistics.read_dates_of(repaired)
-    old_counts = stored.select(*_KEY, F.col("reading_count").alias("old_count"))
-    report = materialize(lookup(repaired, old_counts, _KEY, "left").fillna({"old_count": 0}))
-    statistics.replace_dates(lookup(stored, repaired, _KEY, "left_anti").unionByName(repaired))
+    with Scratch(readings.sparkSession) as scratch:
+        repaired = scratch.materialize(lookup(recomputed, touched.distinct(), _KEY, "left_semi"))
+        stored = statistics.read_dates_of(repaired)
+        old_counts = stored.select(*_KEY, F.col("reading_count").alias("old_count"))
+        report = materialize(lookup(repaired, old_counts, _KEY, "left").fillna({"old_count": 0}))
+        statistics.replace_dates(lookup(stored, repaired, _KEY, "left_anti").unionByName(repaired))
     return report
 
 

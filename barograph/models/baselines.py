@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from barograph.functions.numbers import is_finite
 from barograph.operators.joins import lookup
 from barograph.operators.projection import located, metric_values, stack
-from barograph.sources.workspace import materialize
+from barograph.sources.workspace import Scratch, materialize
 
 _KEYS = ("location", "metric")
 
@@ -20,12 +20,15 @@ def fit_baselines(
     always a range of those values, so a pass only narrows one range per group, and groups that
     have settled drop out. ``rounds`` counts the passes that removed something.
     """
-    counts = materialize(
-        metric_values(located(readings), ["location"])
-        .where(is_finite("value"))
-        .groupBy(*_KEYS, "value")
-        .count()
-    )
+    values = metric_values(located(readings), ["location"]).where(is_finite("value"))
+    with Scratch(readings.sparkSession) as scratch:
+        counts = scratch.materialize(values.groupBy(*_KEYS, "value").count())
+        return materialize(_clipped(counts, deviations, max_passes, min_values, scratch))
+
+
+def _clipped(
+    counts: DataFrame, deviations: float, max_passes: int, min_values: int, scratch: Scratch
+) -> DataFrame:
     ranges = (
         counts.groupBy(*_KEYS)
         .agg(
@@ -47,7 +50,7 @@ def fit_baselines(
     settled = []
     for passes in range(max_passes + 1):
         remaining = lookup(counts, ranges, _KEYS).where(in_range).groupBy(*_KEYS, "value_count")
-        fitted = materialize(remaining.agg(*moments, F.lit(passes).alias("rounds")))
+        fitted = scratch.materialize(remaining.agg(*moments, F.lit(passes).alias("rounds")))
         ranges = fitted.where(has_spikes).withColumns({"low": low, "high": high})
         if passes == max_passes or ranges.isEmpty():
             settled.append(fitted)

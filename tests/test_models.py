@@ -165,3 +165,15 @@ def test_a_prediction_uses_no_later_reading(spark, medium_tables, tmp_path, job,
     expected = rows_of(first_hour(medium_tables))
     assert expected
     assert_same_rows(first_hour(str(tmp_path)), expected)
+
+
+def test_classes_are_learned_from_the_earlier_period_only(spark, medium_tables, tmp_path):
+    later = (F.col("timestamp") >= instant(HOLDOUT_START)) & (F.col("condition") != "")
+    relabelled = F.when(later, "Windy").otherwise(F.col("condition"))
+    archive = Tables(spark, medium_tables).readings()
+    archive.withColumn("condition", relabelled).write.parquet(f"{tmp_path}/readings.parquet")
+    expected, actual = (
+        jobs.impute_condition_class(spark, data_dir).select("reading_id", "predicted_class")
+        for data_dir in (medium_tables, str(tmp_path))
+    )
+    assert_same_rows(actual, rows_of(expected))
