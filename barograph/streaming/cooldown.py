@@ -1,35 +1,35 @@
-"""Notifications that spare their readers: at most one per city and alert type per cooldown."""
+"""Notifications that spare their readers: at most one per city and alert type per cooldown.
+
+Each notification depends on the one before it, yet no task sees all alerts of a busy city. Every
+alert instant points to the first one a cooldown later, and the notifications are the chain of such
+pointers that starts at the first alert that is due.
+"""
 
-import sys
-from collections.abc import Iterable, Iterator
 from datetime import timedelta
-from functools import partial
-from itertools import groupby, islice
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barograph.functions.thresholds import alert_type, crosses_any
-from barograph.functions.times import MINUTE, SECOND, micros, period_index
+from barograph.functions.times import MINUTE, SECOND, micros
+from barograph.operators.chains import follow_chains
+from barograph.operators.folds import MIN, SUM
+from barograph.operators.joins import lookup
 from barograph.operators.messages import decode_messages
-from barograph.operators.projection import located
+from barograph.operators.projection import located, stack
+from barograph.operators.running import with_running
 from barograph.sources.stores import Store
 from barograph.sources.topics import Subscription, Topic
 from barograph.sources.versioned import VersionedTable
-from barograph.sources.workspace import cached
+from barograph.sources.workspace import Scratch
 from barograph.streaming.runner import run_batches
 
 COOLDOWN = 30 * MINUTE
 NOTIFICATION = "location string, alert_type string, timestamp timestamp, muted_before bigint"
 
-_KEYS = ("location", "alert_type")
+_KEYS = ["location", "alert_type"]
 _STATE = "location string, alert_type string, notified_micros bigint, muted bigint"
 
-# Tasks carry the walk with them, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def run_cooldown(
     spark: SparkSession,
@@ -42,7 +42,7 @@ def run_cooldown(
 
     Other alerts are muted: they are counted into the next notification's ``muted_before`` and
     do not prolong the wait. The cooldowns are kept in a table beside the progress rather than in
-    Spark's state store, which would hand a busy city's alerts to one task unaggregated.
+    Spark's state store, which would hand a busy city's alerts to one task.
     """
     if cooldown < SECOND:
         raise ValueError("the cooldown must be at least a second")
@@ -51,68 +51,74 @@ def run_cooldown(
     def notify(messages: DataFrame, batch_id: int) -> None:
         if state.has_batch(batch_id):
             return
-        with cached(_advance(state.read(), decode_messages(messages), cooldown)) as outcome:
-            sent = outcome.where("is_notification").select(
-                *_KEYS,
-                F.timestamp_micros("notified_micros").alias("timestamp"),
-                F.col("muted").alias("muted_before"),
-            )
-            notifications.append_batch(sent, batch_id)
-            state.replace(outcome.where(~F.col("is_notification")), batch_id)
+        saved = state.read()
+        with Scratch(spark) as scratch:
+            instants = scratch.materialize(alert_instants(decode_messages(messages)))
+            outlook = scratch.materialize(_outlook(instants, saved, cooldown))
+            nodes = lookup(with_successors(instants, cooldown), outlook.drop("total"), _KEYS)
+            started = nodes.withColumn("reached", F.col("node").eqNullSafe(F.col("first_due")))
+            sent = follow_chains(started.drop("first_due"), _KEYS, scratch)
+            notifications.append_batch(_notifications(sent, saved), batch_id)
+            state.replace(_next_state(sent, outlook, saved), batch_id)
 
     run_batches(spark, topic, subscription, "cooldown", notify)
 
 
-def _advance(state: DataFrame, readings: DataFrame, cooldown: timedelta) -> DataFrame:
-    """The notifications that the readings cause, and each key's state after them.
-
-    Each notification depends on the one before, so a key has to be walked in order. Its alerts
-    are first counted per instant and packed into one row per second, in parallel. The walk then
-    takes one step per second with alerts, however many there are, in constant memory.
-    """
-    packed = F.sort_array(F.collect_list(F.struct(F.unix_micros("timestamp").alias("at"), "count")))
-    seconds = (
-        located(readings)
-        .where(crosses_any())
-        .groupBy("location", alert_type().alias("alert_type"), "timestamp")
-        .count()
-        .groupBy(*_KEYS, period_index("timestamp", SECOND).alias("second"))
-        .agg(packed["at"].alias("instants"), packed["count"].alias("alerts"))
+def alert_instants(readings: DataFrame) -> DataFrame:
+    """How many ``alerts`` of each city and type there are ``at`` each microsecond."""
+    instant = alert_type().alias("alert_type"), F.unix_micros("timestamp").alias("at")
+    alerts = located(readings).where(crosses_any())
+    return alerts.groupBy("location", *instant).agg(F.count("*").alias("alerts"))
+
+
+def with_successors(instants: DataFrame, cooldown: timedelta) -> DataFrame:
+    """Each instant as a ``node``, with the number of ``earlier`` alerts, and as ``successor`` the
+    first instant that is at least a cooldown later."""
+    node = F.col("at").alias("node")
+    alerts = instants.select(*_KEYS, node, "at", "alerts", F.lit(True).alias("is_alert"))
+    expiry = (F.col("at") + micros(cooldown)).alias("at")
+    expiries = instants.select(*_KEYS, node, expiry, F.lit(False).alias("is_alert"))
+    merged = with_running(
+        stack([alerts, expiries]),
+        _KEYS,
+        ["at", "is_alert"],
+        before={"earlier": (SUM, F.col("alerts"))},
+        after={"following": (MIN, F.when(F.col("is_alert"), F.col("at")))},
     )
-    saved = state.select(
-        *_KEYS, F.array("notified_micros").alias("instants"), F.array("muted").alias("alerts")
+    return merged.groupBy(*_KEYS, "node").agg(
+        F.min(F.coalesce("earlier", F.lit(0))).alias("earlier"),
+        F.min(F.when(~F.col("is_alert"), F.col("following"))).alias("successor"),
     )
-    return (
-        seconds.unionByName(saved, allowMissingColumns=True)
-        .repartition(*_KEYS)
-        .sortWithinPartitions(*_KEYS, F.asc_nulls_first("second"))
-        .select(*_KEYS, F.col("second").isNull().alias("is_saved"), "instants", "alerts")
-        .mapInPandas(partial(_walk_keys, micros(cooldown)), f"{_STATE}, is_notification boolean")
+
+
+def _outlook(instants: DataFrame, saved: DataFrame, cooldown: timedelta) -> DataFrame:
+    """Each key's ``total`` of new alerts, and the first of them that its cooldown lets through."""
+    last = F.col("notified_micros")
+    due = F.when(last.isNull() | (F.col("at") >= last + micros(cooldown)), F.col("at"))
+    with_saved = lookup(instants, saved, _KEYS, "left").groupBy(*_KEYS)
+    return with_saved.agg(F.min(due).alias("first_due"), F.sum("alerts").alias("total"))
+
+
+def _notifications(sent: DataFrame, saved: DataFrame) -> DataFrame:
+    """This window is bounded by the calendar: it has at most one row per cooldown."""
+    before = F.lag("earlier").over(Window.partitionBy(*_KEYS).orderBy("node"))
+    since_restart = F.col("earlier") + F.coalesce("muted", F.lit(0))
+    return sent.join(saved, _KEYS, "left").select(
+        *_KEYS,
+        F.timestamp_micros("node").alias("timestamp"),
+        F.coalesce(F.col("earlier") - before - 1, since_restart).alias("muted_before"),
     )
 
 
-def _walk_keys(cooldown: int, frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    rows = (row for frame in frames for row in frame.itertuples(index=False))
-    outcomes = (
-        (*key, *outcome)
-        for key, seconds in groupby(rows, lambda row: (row.location, row.alert_type))
-        for outcome in _walk(cooldown, seconds)
+def _next_state(sent: DataFrame, outlook: DataFrame, saved: DataFrame) -> DataFrame:
+    last = sent.groupBy(*_KEYS).agg(F.max("node").alias("node"), F.max("earlier").alias("earlier"))
+    total, muted = F.col("total"), F.col("muted")
+    return (
+        outlook.join(last, _KEYS, "left")
+        .join(saved, _KEYS, "full")
+        .select(
+            *_KEYS,
+            F.coalesce("node", "notified_micros").alias("notified_micros"),
+            F.coalesce(total - F.col("earlier") - 1, muted + total, muted).alias("muted"),
+        )
     )
-    while chunk := list(islice(outcomes, 10_000)):
-        yield pd.DataFrame(chunk)
-
-
-def _walk(cooldown: int, seconds: Iterable) -> Iterator[tuple[int, int, bool]]:
-    """One key's notifications as (time, alerts muted before, True), and then its new state."""
-    notified, muted = None, 0
-    for second in seconds:
-        if second.is_saved:
-            notified, muted = second.instants[0], second.alerts[0]
-            continue
-        due = 0 if notified is None else second.instants.searchsorted(notified + cooldown)
-        muted += second.alerts[:due].sum()
-        if due < len(second.instants):
-            notified = second.instants[due]
-            yield notified, muted, True
-            muted = second.alerts[due:].sum() - 1
-    yield notified, muted, False
