@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barograph.functions.numbers import is_known
 from barograph.functions.thresholds import crosses_any
 from barograph.functions.times import HOUR, elapsed, in_utc, instant, shifted, utc_date
-from barograph.operators.history import TIME_RANGES, range_start, type_documents
+from barograph.operators.history import TIME_RANGES, maybe_since, range_start, type_documents
 from barograph.operators.projection import located
 from barograph.operators.runs import find_runs
 from barograph.operators.sessions import as_spans, find_sessions
@@ -61,7 +61,7 @@ def range_coverage(documents: DataFrame, now: datetime | None = None) -> DataFra
     ]
     usable_at = F.when(is_known(*METRICS), F.col("timestamp"))
     return (
-        type_documents(documents)
+        type_documents(maybe_since(documents, now - max(TIME_RANGES.values())))
         .withColumn("time_range", F.explode(F.array(*ranges)))
         .where(F.col("time_range").isNotNull())
         .groupBy("time_range", "location")

@@ -8,16 +8,23 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 
 from barograph import schemas
+from barograph.maintenance.compaction import RETENTION, compact_and_report
 from barograph.operators.history import TIME_RANGES, load_history
 from barograph.operators.joins import Cities
 from barograph.plans.catalogue import jobs
 from barograph.session import build_session
-from barograph.sources.addresses import store_at, topic_at
+from barograph.sources.addresses import archive_at, history_at, store_at, topic_at
+from barograph.sources.archive import Archive
 from barograph.sources.stores import ParquetStore
 from barograph.sources.topics import START_POSITIONS, Subscription, WritableTopic
-from barograph.sources.versioned import VersionedTable
 from barograph.streaming.cooldown import NOTIFICATION, run_cooldown
-from barograph.streaming.ingest import IngestStores, publish_responses, run_ingest, run_publisher
+from barograph.streaming.ingest import (
+    IngestStores,
+    Upkeep,
+    publish_responses,
+    run_ingest,
+    run_publisher,
+)
 from barograph.streaming.live import REFRESH_INTERVAL, run_live_view
 from barograph.streaming.silence import ALARM, run_silence_alarms
 
@@ -52,18 +59,33 @@ def publish(options: Namespace) -> None:
 def ingest(options: Namespace) -> None:
     """Stream a topic into the archive, the window statistics and the alerts."""
     stores = IngestStores(
-        options.archive and store_at(options.archive, schemas.READING, "timestamp"),
+        options.archive and archive_at(options.archive),
         options.statistics and store_at(options.statistics, schemas.WINDOW_STATS, "window_start"),
         options.alerts and store_at(options.alerts, schemas.ALERT, "timestamp"),
         options.quarantine and store_at(options.quarantine, schemas.REJECTED_MESSAGE),
     )
     if stores == IngestStores():
         raise SystemExit("give at least one of --archive, --statistics and --alerts")
-    run_ingest(build_session(), options.topic, stores, _subscription(options))
+    upkeep = Upkeep(options.compact_every, options.retention) if options.compact_every else None
+    run_ingest(build_session(), options.topic, stores, _subscription(options), upkeep=upkeep)
+
+
+def compact(options: Namespace) -> None:
+    """Rid an archive of expired and repeated readings, and merge its small files."""
+    spark, archive = build_session(), Archive(options.archive.rstrip("/"))
+    if not archive.exists(spark) or archive_at(options.archive) != archive:
+        raise SystemExit(f"there is no typed archive at {options.archive}")
+    _deliver(compact_and_report(spark, archive, options.now, options.retention), options)
+
+
+def outdated(options: Namespace) -> None:
+    """List the folders of an archive that compaction has replaced, and that may be deleted."""
+    for folder in Archive(options.archive.rstrip("/")).outdated_parts(build_session()):
+        print(folder)
 
 
 def live(options: Namespace) -> None:
-    """Keep the latest readings, advisories and condition banner of some cities current."""
+    """Keep the latest readings, advisories, banner, feed and charts of some cities current."""
     view = run_live_view(
         build_session(),
         options.topic,
@@ -73,7 +95,7 @@ def live(options: Namespace) -> None:
         start=options.start,
         max_per_refresh=options.max_per_batch,
     )
-    for table in (view.latest(), view.advisories(), view.banner()):
+    for table in (view.latest(), view.advisories(), view.banner(), view.feed()):
         table.show(truncate=False)
 
 
@@ -91,10 +113,8 @@ def silence(options: Namespace) -> None:
 
 def history(options: Namespace) -> None:
     """List the stored readings of a time range, oldest first."""
-    spark, store = build_session(), store_at(options.store)
-    if isinstance(store, ParquetStore):
-        versioned = VersionedTable(spark, store.path, schemas.READING, dated_by="timestamp")
-        store = versioned if versioned.exists() else store
+    spark = build_session()
+    store = history_at(spark, options.store)
     _deliver(load_history(spark, store, options.range, _cities(options), options.now), options)
 
 
@@ -119,6 +139,11 @@ def seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
 
+def days(text: str) -> timedelta:
+    """A longer duration as it is given on the command line."""
+    return timedelta(days=float(text))
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="barograph", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -138,6 +163,13 @@ def _parser() -> ArgumentParser:
     ingesting = command("ingest", ingest, _stream_options(), _progress_options())
     for store in ("--archive", "--statistics", "--alerts", "--quarantine"):
         ingesting.add_argument(store, help=_STORE_HELP)
+    ingesting.add_argument("--compact-every", type=int, help="batches between compactions")
+
+    compacting = command("compact", compact, _result_options())
+    for tidying in (compacting, command("outdated", outdated)):
+        tidying.add_argument("--archive", required=True, help="the path that the ingest writes")
+    for expiring in (ingesting, compacting):
+        expiring.add_argument("--retention", type=days, default=RETENTION, help="days to keep (30)")
 
     viewing = command("live", live, _stream_options(), _city_options())
     viewing.add_argument("--folder", required=True, help="where tables and progress are kept")

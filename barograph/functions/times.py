@@ -85,3 +85,11 @@ def parse_iso(text: Column) -> Column:
         text.rlike(_ISO_LOCAL + r"\z"), F.concat(text, F.lit("Z"))
     )
     return zoned.try_cast("timestamp")
+
+
+def earliest_spelling(moment: datetime) -> str:
+    """Text that sorts at or before every ISO spelling of a moment, and of all later ones.
+
+    ISO text sorts by its local date, and that is never more than a day behind UTC.
+    """
+    return (in_utc(moment) - DAY).date().isoformat()

@@ -1,25 +1,21 @@
-"""Keeping the archive small: expiry, and removal of the copies that repeated delivery leaves."""
+"""Keeping the archive small: expiry, removal of repeated readings, and merging of small files."""
 
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barograph.functions.times import in_utc, instant, utc_date
+from barograph.functions.times import in_utc, instant
 from barograph.operators.history import TIME_RANGES
 from barograph.operators.projection import without_nan
-from barograph.schemas import ARCHIVED_READING, READING_FIELDS
-from barograph.sources.versioned import VersionedTable
+from barograph.schemas import READING_FIELDS
+from barograph.sources.archive import Archive, Snapshot
+from barograph.sources.stores import DATE_COLUMN
 from barograph.sources.workspace import materialize
 
 RETENTION = max(TIME_RANGES.values())
 
 
-def archive_table(spark: SparkSession, path: str) -> VersionedTable:
-    """An archive of numbered readings, with one folder per date."""
-    return VersionedTable(spark, path, ARCHIVED_READING, dated_by="timestamp")
-
-
 def without_copies(readings: DataFrame) -> DataFrame:
     """Of the readings that are equal in all seven fields, the one with the smallest id."""
     first_id = F.min("reading_id").alias("reading_id")
@@ -27,24 +23,63 @@ def without_copies(readings: DataFrame) -> DataFrame:
 
 
 def compact(
-    archive: VersionedTable, now: datetime | None = None, retention: timedelta = RETENTION
-) -> DataFrame:
-    """Rewrite the archive without expired readings and copies, and report the counts per date."""
+    spark: SparkSession,
+    archive: Archive,
+    now: datetime | None = None,
+    retention: timedelta = RETENTION,
+) -> None:
+    """Rewrite the dates that have expired readings, copies or several parts, and no others.
+
+    The parts that this replaces stay for their readers until ``Archive.release_outdated``.
+    """
     expired = F.col("timestamp") < instant(in_utc(now) - retention)
-    event_date = utc_date("timestamp").alias("event_date")
-    stored = archive.read()
-    before = materialize(
-        stored.groupBy(event_date).agg(
-            F.count("*").alias("rows_before"), F.count_if(expired).alias("expired")
-        )
+    snapshot = archive.snapshot(spark)
+    scattered = {day for day, parts in snapshot.items() if len(parts) > 1}
+    untidy = scattered | _dates_of(archive.read(spark, snapshot).where(expired))
+    unchecked = {day for day, parts in snapshot.items() if not parts[0].revision} - untidy
+    untidy |= _dates_with_copies(archive.read(spark, _only(snapshot, unchecked)))
+    if replaced := _only(snapshot, untidy):
+        archive.replace(replaced, without_copies(archive.read(spark, replaced).where(~expired)))
+
+
+def compact_and_report(
+    spark: SparkSession,
+    archive: Archive,
+    now: datetime | None = None,
+    retention: timedelta = RETENTION,
+) -> DataFrame:
+    """Compact the archive, release what that replaced, and count what each date has lost."""
+    now = in_utc(now)
+    before = archive.read(spark).groupBy(DATE_COLUMN).agg(
+        F.count("*").alias("rows_before"),
+        F.count_if(F.col("timestamp") < instant(now - retention)).alias("expired"),
     )
-    archive.replace(without_copies(stored.where(~expired)))
+    compact(spark, archive, now, retention)
 
     rows_after = F.coalesce("count", F.lit(0))
-    return before.join(archive.read().groupBy(event_date).count(), "event_date", "left").select(
-        "event_date",
-        "rows_before",
-        "expired",
-        (F.col("rows_before") - F.col("expired") - rows_after).alias("copies_removed"),
-        rows_after.alias("rows_after"),
+    report = materialize(
+        before.join(archive.read(spark).groupBy(DATE_COLUMN).count(), DATE_COLUMN, "left").select(
+            DATE_COLUMN,
+            "rows_before",
+            "expired",
+            (F.col("rows_before") - F.col("expired") - rows_after).alias("copies_removed"),
+            rows_after.alias("rows_after"),
+        )
     )
+    archive.release_outdated(spark)
+    return report
+
+
+def _only(snapshot: Snapshot, dates: set[str]) -> Snapshot:
+    return {day: snapshot[day] for day in sorted(dates)}
+
+
+def _dates_of(rows: DataFrame) -> set[str]:
+    dates = rows.select(F.col(DATE_COLUMN).cast("string")).distinct()
+    return {day for (day,) in dates.collect()}
+
+
+def _dates_with_copies(readings: DataFrame) -> set[str]:
+    """Only hashes are shuffled. Two that collide merely cause a needless rewrite."""
+    counts = without_nan(readings).groupBy(DATE_COLUMN, F.xxhash64(*READING_FIELDS)).count()
+    return _dates_of(counts.where(F.col("count") > 1))

@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barograph.functions.numbers import is_known, nan_to_null, parse_number
-from barograph.functions.times import DAY, HOUR, in_utc, instant, parse_iso
+from barograph.functions.times import DAY, HOUR, earliest_spelling, in_utc, instant, parse_iso
 from barograph.operators.joins import Cities, for_locations
 from barograph.operators.projection import computed_once
 from barograph.operators.series import chronological
 from barograph.schemas import METRICS
-from barograph.sources.stores import DATE_COLUMN, Store
+from barograph.sources.addresses import HistoryStore
+from barograph.sources.stores import DATE_COLUMN
 from barograph.sources.versioned import VersionedTable
 
 # The selectable history ranges.
@@ -68,15 +69,14 @@ def select_history(
 ) -> DataFrame:
     """The clean documents of a range and the selected cities, in no particular order."""
     now = in_utc(now)
-    if _is_text(documents, "timestamp"):
-        documents = documents.where(_maybe_since(documents, range_start(time_range, now)))
-    cleaned = clean_documents(for_locations(documents, cities))
+    recent = maybe_since(documents, range_start(time_range, now))
+    cleaned = clean_documents(for_locations(recent, cities))
     return within_range(cleaned, time_range, now).drop(DATE_COLUMN)
 
 
 def load_history(
     spark: SparkSession,
-    store: Store | VersionedTable,
+    store: HistoryStore,
     time_range: str,
     cities: Cities = None,
     now: datetime | None = None,
@@ -85,19 +85,18 @@ def load_history(
     now = in_utc(now)
     start = range_start(time_range, now)
     is_versioned = isinstance(store, VersionedTable)
-    documents = store.read_since(start.date()) if is_versioned else store.read(spark)
+    documents = store.read_since(start.date()) if is_versioned else store.read_since(spark, start)
     return chronological(select_history(documents, time_range, cities, now))
 
 
-def _maybe_since(documents: DataFrame, start: datetime) -> Column:
-    """A loose range filter on the unparsed columns, which the store itself can apply.
-
-    ISO text sorts by its local date, and that is never more than a day behind UTC.
-    """
-    by_text = F.col("timestamp") >= (start - DAY).date().isoformat()
+def maybe_since(documents: DataFrame, start: datetime) -> DataFrame:
+    """Filter unparsed times loosely, in a way that the store itself can apply."""
+    if not _is_text(documents, "timestamp"):
+        return documents
+    recent = F.col("timestamp") >= earliest_spelling(start)
     if "native_time" in documents.columns:
-        return by_text | (F.col("native_time") >= instant(start))
-    return by_text
+        recent |= F.col("native_time") >= instant(start)
+    return documents.where(recent)
 
 
 def _convert(documents: DataFrame, columns: dict[str, Column]) -> DataFrame:

@@ -62,6 +62,18 @@ def decode_messages(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def numbered_readings(messages: DataFrame, batch_id: int) -> DataFrame:
+    """A micro-batch's readings under the strict policy, each with its own ``reading_id``.
+
+    That is the message's id if it has a position in its topic. Repeated lines of a text file share
+    their id, so there it is hashed together with the row's place in the batch.
+    """
+    place = "received_at", F.lit(batch_id), F.monotonically_increasing_id()
+    reading_id = F.nvl2("topic_offset", "message_id", F.xxhash64("message_id", *place))
+    readings = decode_messages(messages, keep=["message_id", "topic_offset", "received_at"])
+    return readings.select(reading_id.alias("reading_id"), *READING_FIELDS)
+
+
 def has_live_keys(body: JsonObject) -> Column:
     """Whether the lenient policy takes a message: it needs both keys, whatever they hold."""
     return body.has("timestamp") & body.has("location")

@@ -1,5 +1,6 @@
 """The weather provider's answers as readings."""
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
@@ -7,15 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barograph.functions.payloads import JsonObject, parse_object
-from barograph.functions.times import DAY, interval
 from barograph.operators.projection import computed_once
 from barograph.schemas import METRICS, READING_FIELDS
 
 HTTP_OK = 200
 
-# For how long a stream recognises a response that lands again.
-REPEAT_MEMORY = DAY
-
 # The part of the provider's body that matters, and where each field of a reading is in it.
 BODY_FIELDS = (
     "location struct<name string>, "
@@ -58,13 +55,13 @@ def judge_responses(responses: DataFrame) -> DataFrame:
         F.col("fetched_at").alias("timestamp"),
         *(F.when(is_ok, field).alias(name) for name, field in fields.items()),
     )
-    return _once_each(flattened)
+    return flattened.dropDuplicates(["response_id"])
 
 
-def responses_to_readings(responses: DataFrame) -> DataFrame:
+def responses_to_readings(responses: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The reading of each usable response, once however often the response landed."""
     answered = responses.where(F.col("status_code") == HTTP_OK)
-    return judge_responses(answered).where(F.col("verdict") == "ok").select(*READING_FIELDS)
+    return judge_responses(answered).where(F.col("verdict") == "ok").select(*keep, *READING_FIELDS)
 
 
 def resolved_names(responses: DataFrame) -> DataFrame:
@@ -75,18 +72,6 @@ def resolved_names(responses: DataFrame) -> DataFrame:
     return named.where(F.col("resolved").isNotNull()).drop("body", "_parsed")
 
 
-def _once_each(responses: DataFrame) -> DataFrame:
-    if not responses.isStreaming:
-        return responses.dropDuplicates(["response_id"])
-    # Ids are forgotten by processing time, under which no response is ever too late.
-    return (
-        responses.withColumn("_seen_at", F.current_timestamp())
-        .withWatermark("_seen_at", interval(REPEAT_MEMORY))
-        .dropDuplicatesWithinWatermark(["response_id"])
-        .drop("_seen_at")
-    )
-
-
 def _parse_bodies(responses: DataFrame, fields: str) -> tuple[DataFrame, JsonObject]:
     parsed = computed_once(responses, {"_parsed": parse_object(F.col("body"), fields)})
     return parsed, JsonObject(F.col("body"), F.col("_parsed"))

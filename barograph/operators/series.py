@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barograph.functions.numbers import nan_to_null
@@ -42,14 +42,17 @@ def to_long_form(readings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return readings.select(*keep, "timestamp", "location", sensor_id, F.inline(F.array(*records)))
 
 
-def recent_feed(
-    readings: DataFrame, cities: Cities = None, size: int = FEED_SIZE, tiebreak: str = "message_id"
-) -> DataFrame:
-    """The ``size`` newest readings with their ``feed_rank``, then narrowed to ``cities``.
+def newest_readings(readings: DataFrame, size: int = FEED_SIZE) -> DataFrame:
+    """The ``size`` newest by time and then ``message_id``. Each task keeps only its own newest."""
+    return readings.orderBy(*_newest_first()).limit(size)
+
 
-    Each task keeps only its own ``size`` newest, and only the overall newest are numbered.
-    """
-    newest_first = [F.desc("timestamp"), F.desc(tiebreak)]
-    newest = readings.orderBy(*newest_first).limit(size)
-    ranked = newest.withColumn("feed_rank", F.row_number().over(Window.orderBy(*newest_first)))
+def recent_feed(readings: DataFrame, cities: Cities = None, size: int = FEED_SIZE) -> DataFrame:
+    """The ``size`` newest readings with their ``feed_rank``, then narrowed to ``cities``."""
+    rank = F.row_number().over(Window.orderBy(*_newest_first()))
+    ranked = newest_readings(readings, size).withColumn("feed_rank", rank)
     return for_locations(ranked, cities).orderBy("feed_rank")
+
+
+def _newest_first() -> list[Column]:
+    return [F.desc("timestamp"), F.desc("message_id")]

@@ -12,9 +12,13 @@ from barograph.operators.latest import last_condition_per_city, latest_per_city
 from barograph.operators.series import DEFAULT_METRIC, chronological, one_metric, to_long_form
 from barograph.plans.timeline import NOW
 from barograph.schemas import DOCUMENT
+from barograph.sources.documents import DocumentFolder
+from barograph.sources.filesystem import do_once
 from barograph.sources.tables import Tables
+from barograph.sources.topics import Subscription
 from barograph.sources.versioned import VersionedTable
 from barograph.sources.workspace import job_folder
+from barograph.streaming.ingest import IngestStores, run_ingest
 
 
 def history_view(
@@ -25,6 +29,21 @@ def history_view(
     return load_history(spark, tables.document_store(), time_range, tables.watchlist(), now)
 
 
+def mixed_store_history(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    time_range: str = "7d",
+    now: datetime = NOW,
+) -> DataFrame:
+    """Stream the topic into a store of older documents, and answer a range from both kinds."""
+    tables, folder = Tables(spark, data_dir), job_folder(spark, output_dir)
+    store = DocumentFolder(f"{folder}/readings.documents")
+    do_once(spark, f"{folder}/imported", lambda: store.import_documents(tables.documents()))
+    run_ingest(spark, tables.topic(), IngestStores(store), Subscription(f"{folder}/progress"))
+    return load_history(spark, store, time_range, tables.watchlist(), now)
+
+
 def history_trend_series(
     spark: SparkSession, data_dir: str, time_range: str = "7d", now: datetime = NOW
 ) -> DataFrame:

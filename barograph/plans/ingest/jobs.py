@@ -11,21 +11,25 @@ from barograph.operators.messages import decode_messages, encode_messages
 from barograph.operators.projection import stack
 from barograph.operators.responses import judge_responses
 from barograph.plans.timeline import DELIVERY_CUTOFFS, NOW
-from barograph.sources.stores import DATE_COLUMN
+from barograph.schemas import READING_FIELDS
+from barograph.sources.archive import Archive
+from barograph.sources.stores import DATE_COLUMN, ParquetStore
 from barograph.sources.tables import Tables
 from barograph.sources.topics import JsonLinesTopic, Subscription
 from barograph.sources.workspace import job_folder
 from barograph.streaming.ingest import (
     IngestStores,
     alert_store,
-    archive_store,
     publish_responses,
     run_ingest,
     run_publisher,
     statistics_store,
 )
+from barograph.streaming.live import run_live_view
 from barograph.streaming.replay import replay
 
+_RUN_TOTALS = "run int, archived bigint, windows bigint, alerts bigint"
+
 
 def flatten_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn every provider response into a reading, or say why it gives none."""
@@ -77,9 +81,9 @@ def stream_archive_readings(
 ) -> DataFrame:
     """Stream every decodable reading of the topic into the archive."""
     folder = job_folder(spark, output_dir)
-    stores = IngestStores(archive=archive_store(f"{folder}/archive"))
+    stores = IngestStores(archive=Archive(f"{folder}/archive"))
     run_ingest(spark, Tables(spark, data_dir).topic(), stores, _from_the_start(folder))
-    return stores.archive.read(spark).drop(DATE_COLUMN)
+    return stores.archive.read(spark).select(*READING_FIELDS)
 
 
 def stream_window_stats(
@@ -111,7 +115,7 @@ def stream_late_window_stats(
     """Replay the topic by delivery: a late reading counts only in windows that are still open."""
     folder = job_folder(spark, output_dir)
     stores = IngestStores(statistics=statistics_store(f"{folder}/statistics"))
-    for topic in replay(Tables(spark, data_dir).message_log(), cutoffs, f"{folder}/topic"):
+    for _, topic in replay(Tables(spark, data_dir).messages(), cutoffs, f"{folder}/topic"):
         run_ingest(spark, topic, stores, _from_the_start(folder))
     return stores.statistics.read(spark).select(
         "window_start", "window_end", "location", "reading_count", "avg_temp"
@@ -127,16 +131,15 @@ def resume_ingest_after_stop(
     """Start the ingest afresh for each delivery, and report the stores' sizes after each run."""
     folder = job_folder(spark, output_dir)
     stores = IngestStores.under(folder)
-    deliveries = replay(Tables(spark, data_dir).message_log(), cutoffs, f"{folder}/topic")
+    deliveries = replay(Tables(spark, data_dir).messages(), cutoffs, f"{folder}/topic")
     totals = [
         F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("archived", "windows", "alerts")
     ]
-    sizes = []
-    for run, topic in enumerate(deliveries, start=1):
+    sizes = ParquetStore(f"{folder}/totals", _RUN_TOTALS)
+    for run, topic in deliveries:
         run_ingest(spark, topic, stores, _from_the_start(folder))
-        # A scan keeps to the files that were committed when it was opened.
-        sizes.append(_stored_rows(spark, stores).agg(F.lit(run).alias("run"), *totals))
-    return stack(sizes)
+        sizes.append_batch(_stored_rows(spark, stores).agg(F.lit(run).alias("run"), *totals), run)
+    return sizes.read(spark)
 
 
 def responses_to_history(
@@ -148,10 +151,33 @@ def responses_to_history(
 ) -> DataFrame:
     """Publish the responses, stream them into an archive, and query it for the watched cities."""
     tables, folder = Tables(spark, data_dir), job_folder(spark, output_dir)
-    topic, archive = JsonLinesTopic(f"{folder}/topic"), archive_store(f"{folder}/archive")
-    publish_responses(spark, tables.response_store(), topic)
+    topic, archive = JsonLinesTopic(f"{folder}/topic"), Archive(f"{folder}/archive")
+    run_publisher(spark, tables.response_store(), topic, f"{folder}/progress")
     run_ingest(spark, topic, IngestStores(archive=archive), _from_the_start(folder))
-    return load_history(spark, archive, time_range, tables.watchlist(), now)
+    return load_history(spark, archive, time_range, tables.watchlist(), now).drop("reading_id")
+
+
+def responses_to_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    time_range: str = "24h",
+    now: datetime = NOW,
+) -> DataFrame:
+    """Run producer, ingest, live view and history on one topic, and sum up each watched city."""
+    tables, folder = Tables(spark, data_dir), job_folder(spark, output_dir)
+    topic, stores = JsonLinesTopic(f"{folder}/topic"), IngestStores.under(folder)
+    cities = tables.watchlist()
+    run_publisher(spark, tables.response_store(), topic, f"{folder}/progress")
+    run_ingest(spark, topic, stores, _from_the_start(folder))
+    view = run_live_view(spark, topic, f"{folder}/live", cities, refresh=None, start="earliest")
+    history = load_history(spark, stores.archive, time_range, cities, now)
+
+    listed = history.groupBy("location").agg(F.count("reading_id").alias("history_rows"))
+    counts = (F.sum(name).alias(name) for name in ("archived", "history_rows", "alerts", "windows"))
+    totals = stack([_stored_rows(spark, stores), listed]).fillna(0).groupBy("location").agg(*counts)
+    latest = view.latest().select("location", F.col("timestamp").alias("latest_at"))
+    return latest.join(totals, "location")
 
 
 def _from_the_start(folder: str) -> Subscription:

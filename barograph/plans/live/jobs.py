@@ -1,8 +1,10 @@
 """What the live dashboard shows of the watched cities, under its lenient cleaning policy."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barograph.operators.messages import decode_leniently
 from barograph.operators.series import recent_feed
@@ -12,7 +14,8 @@ from barograph.sources.stores import ParquetStore
 from barograph.sources.tables import Tables
 from barograph.sources.topics import Subscription
 from barograph.sources.workspace import job_folder
-from barograph.streaming.live import REFRESH_LOG, LiveView, run_live_view, run_refresh_log
+from barograph.streaming.live import LiveView, run_live_view
+from barograph.streaming.refresh_log import RefreshLog, run_refresh_log
 from barograph.streaming.replay import replay
 
 
@@ -45,6 +48,21 @@ def live_recent_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.select("message_id", "feed_rank", *READING_FIELDS)
 
 
+def live_chart_series(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoffs: Sequence[datetime] = DELIVERY_CUTOFFS,
+) -> DataFrame:
+    """Refresh the live view after each delivery, and return the chart points of every refresh."""
+    tables, folder = Tables(spark, data_dir), job_folder(spark, output_dir)
+    cities, shown = tables.watchlist(), ParquetStore(f"{folder}/charts_shown")
+    for number, topic in replay(tables.messages(), cutoffs, f"{folder}/topic"):
+        view = run_live_view(spark, topic, folder, cities, refresh=None, start="earliest")
+        shown.append_batch(view.charts().select(F.lit(number).alias("refresh"), "*"), number)
+    return shown.read(spark)
+
+
 def live_refresh_log(
     spark: SparkSession,
     data_dir: str,
@@ -53,11 +71,11 @@ def live_refresh_log(
 ) -> DataFrame:
     """Join the replayed topic at its newest position and log what each refresh shows from then."""
     tables, folder = Tables(spark, data_dir), job_folder(spark, output_dir)
-    log = ParquetStore(f"{folder}/refreshes", REFRESH_LOG)
+    log = RefreshLog(spark, f"{folder}/refreshes", tables.watchlist())
     subscription = Subscription(f"{folder}/progress", start="latest")
-    for topic in replay(tables.message_log(), [joined_at], f"{folder}/topic"):
-        run_refresh_log(spark, topic, log, subscription, tables.watchlist())
-    return log.read(spark)
+    for _, topic in replay(tables.messages(), [joined_at], f"{folder}/topic"):
+        run_refresh_log(spark, topic, log, subscription)
+    return log.read()
 
 
 def _caught_up_view(spark: SparkSession, data_dir: str, output_dir: str | None) -> LiveView:

@@ -6,14 +6,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from barograph.plans.timeline import DELIVERY_CUTOFFS
-from barograph.sources.stores import DATE_COLUMN, ParquetStore
+from barograph.schemas import READING_FIELDS
+from barograph.sources.archive import Archive
+from barograph.sources.stores import ParquetStore
 from barograph.sources.tables import Tables
 from barograph.sources.topics import Subscription
 from barograph.sources.workspace import job_folder
 from barograph.streaming.comparison import COMPARISON, run_comparison
 from barograph.streaming.cooldown import NOTIFICATION, run_cooldown
 from barograph.streaming.hourly import HourlySummary, run_hourly_summary
-from barograph.streaming.ingest import archive_store
 from barograph.streaming.replay import replay
 from barograph.streaming.silence import ALARM, run_silence_alarms
 from barograph.streaming.unique import run_unique_archive
@@ -27,10 +28,10 @@ def stream_unique_readings(
 ) -> DataFrame:
     """Archive the topic delivery by delivery, storing a reading once however often it is sent."""
     folder = job_folder(spark, output_dir)
-    archive = archive_store(f"{folder}/archive")
-    for topic in replay(Tables(spark, data_dir).message_log(), cutoffs, f"{folder}/topic"):
+    archive = Archive(f"{folder}/archive")
+    for _, topic in replay(Tables(spark, data_dir).messages(), cutoffs, f"{folder}/topic"):
         run_unique_archive(spark, topic, archive, Subscription(f"{folder}/progress"))
-    return archive.read(spark).drop(DATE_COLUMN)
+    return archive.read(spark).select(*READING_FIELDS)
 
 
 def stream_alert_cooldown(
@@ -64,7 +65,7 @@ def stream_hourly_upsert(
     """Keep an hourly summary current delivery by delivery, revising hours for late readings."""
     folder = job_folder(spark, output_dir)
     summary = HourlySummary(spark, f"{folder}/hourly")
-    for topic in replay(Tables(spark, data_dir).message_log(), cutoffs, f"{folder}/topic"):
+    for _, topic in replay(Tables(spark, data_dir).messages(), cutoffs, f"{folder}/topic"):
         run_hourly_summary(spark, topic, summary, Subscription(f"{folder}/progress"))
     return summary.read()
 

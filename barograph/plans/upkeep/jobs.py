@@ -1,11 +1,12 @@
 """Backfills, merges, repairs and compaction. All work on stores of their own, not on the input."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barograph.maintenance.compaction import archive_table, compact
+from barograph.functions.times import DAY
+from barograph.maintenance.compaction import compact, compact_and_report
 from barograph.maintenance.latest import LatestReadings
 from barograph.maintenance.merge import KeyedArchive
 from barograph.maintenance.repair import is_late, repair_windows, statistics_table
@@ -14,11 +15,15 @@ from barograph.operators.messages import decode_messages
 from barograph.operators.window_stats import STANDARD_WINDOWING, Windowing, window_stats
 from barograph.plans.timeline import DELIVERY_CUTOFFS, NOW
 from barograph.schemas import ALERT
-from barograph.sources.spreading import spread_if_narrow
+from barograph.sources.archive import Archive
+from barograph.sources.filesystem import do_once
+from barograph.sources.stores import DATE_COLUMN
 from barograph.sources.tables import Tables
+from barograph.sources.topics import Subscription
 from barograph.sources.versioned import VersionedTable
-from barograph.sources.workspace import job_folder, materialize
-from barograph.streaming.replay import deliveries
+from barograph.sources.workspace import Scratch, job_folder
+from barograph.streaming.ingest import IngestStores, run_ingest
+from barograph.streaming.replay import deliveries, replay
 
 
 def backfill_window_stats(
@@ -30,8 +35,7 @@ def backfill_window_stats(
 ) -> DataFrame:
     """Rebuild the sliding-window statistics from the whole archive, replacing the stored ones."""
     statistics = statistics_table(spark, f"{job_folder(spark, output_dir)}/statistics")
-    readings = spread_if_narrow(Tables(spark, data_dir).readings(), "reading_id")
-    statistics.replace(window_stats(readings, windowing, now))
+    statistics.replace(window_stats(Tables(spark, data_dir).readings(), windowing, now))
     return statistics.read()
 
 
@@ -49,11 +53,12 @@ def repair_window_stats(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the statistics of on-time readings, then correct the windows that late ones touch."""
-    messages = Tables(spark, data_dir).messages()
-    readings = materialize(decode_messages(messages, keep=["received_at"]).drop("condition"))
+    decoded = decode_messages(Tables(spark, data_dir).messages(), keep=["received_at"])
     statistics = statistics_table(spark, f"{job_folder(spark, output_dir)}/statistics")
-    statistics.replace(window_stats(readings.where(~is_late())))
-    return repair_windows(statistics, readings).drop("computed_at")
+    with Scratch(spark) as scratch:
+        readings = scratch.materialize(decoded.drop("condition"))
+        statistics.replace(window_stats(readings.where(~is_late())))
+        return repair_windows(statistics, readings).drop("computed_at")
 
 
 def merge_messages_into_archive(
@@ -86,9 +91,28 @@ def compact_archive(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, now: datetime = NOW
 ) -> DataFrame:
     """Copy the archive, rid the copy of expired and repeated readings, and report per date."""
-    archive = archive_table(spark, f"{job_folder(spark, output_dir)}/archive")
-    if not archive.exists():
-        archive.replace(Tables(spark, data_dir).readings())
-    report = compact(archive, now)
-    archive.release_outdated()
-    return report
+    tables, folder = Tables(spark, data_dir), job_folder(spark, output_dir)
+    archive = Archive(f"{folder}/archive")
+    do_once(spark, f"{folder}/copied", lambda: archive.append(tables.readings(), label="copy"))
+    return compact_and_report(spark, archive, now)
+
+
+def maintain_streamed_archive(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    retention: timedelta = 2 * DAY,
+    cutoffs: Sequence[datetime] = DELIVERY_CUTOFFS,
+    now: datetime = NOW,
+) -> DataFrame:
+    """Stream the topic into an archive, and expire and compact that archive after each delivery.
+
+    The archive is the output folder's ``readings`` table, so other jobs can run on that folder.
+    """
+    folder, clocks = job_folder(spark, output_dir), [*sorted(cutoffs), now]
+    archive = Archive(f"{folder}/readings.parquet")
+    for number, topic in replay(Tables(spark, data_dir).messages(), cutoffs, f"{folder}/topic"):
+        run_ingest(spark, topic, IngestStores(archive), Subscription(f"{folder}/progress"))
+        compact(spark, archive, clocks[number - 1], retention)
+        archive.release_outdated(spark)
+    return archive.read(spark).drop(DATE_COLUMN)

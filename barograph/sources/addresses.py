@@ -2,8 +2,16 @@
 
 from urllib.parse import parse_qsl, urlsplit
 
+from pyspark.sql import SparkSession
+
+from barograph import schemas
+from barograph.sources.archive import Archive
+from barograph.sources.documents import DocumentFolder, MongoDocuments
 from barograph.sources.stores import MongoStore, ParquetStore, Store
 from barograph.sources.topics import JsonLinesTopic, KafkaTopic, LandedTopic, Topic
+from barograph.sources.versioned import VersionedTable
+
+HistoryStore = Archive | MongoDocuments | ParquetStore | VersionedTable
 
 
 def topic_at(address: str) -> Topic:
@@ -35,3 +43,26 @@ def store_at(address: str, schema: str | None = None, dated_by: str | None = Non
     if not (database and collection):
         raise ValueError("a MongoDB address looks like mongodb://host/database.collection")
     return MongoStore(parts._replace(path="/").geturl(), database, collection, schema)
+
+
+def archive_at(address: str) -> Archive | MongoDocuments:
+    """Where readings are archived: a MongoDB collection, a folder of schemaless documents if the
+    path ends in ``.documents``, or else a typed archive."""
+    store = store_at(address)
+    if isinstance(store, MongoStore):
+        return MongoDocuments(store.uri, store.database, store.collection)
+    path = address.rstrip("/")
+    return DocumentFolder(path) if path.endswith(".documents") else Archive(path)
+
+
+def history_at(spark: SparkSession, address: str) -> HistoryStore:
+    """Whichever store of readings is at an address, with the schema declared for its kind: an
+    archive, a migrated history table, an export of documents, or plain typed Parquet."""
+    archive = archive_at(address)
+    if isinstance(archive, MongoDocuments) or archive.exists(spark):
+        return archive
+    migrated = VersionedTable(spark, address, schemas.TYPED_DOCUMENT, dated_by="timestamp")
+    if migrated.exists():
+        return migrated
+    is_export = "native_time" in ParquetStore(address).read(spark).columns
+    return ParquetStore(address, schemas.DOCUMENT if is_export else None)

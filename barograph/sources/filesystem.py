@@ -1,13 +1,19 @@
 """The few file-system calls that DataFrame readers and writers do not offer.
 
-They go through Hadoop, so they work on every scheme that Spark itself can read.
+They go through Hadoop, so they work on every scheme that Spark itself can read. Folders are noted
+as they are made here, and only those can be removed again: nothing that an earlier run or anyone
+else has written is ever deleted.
 """
 
 import re
-from urllib.parse import unquote
+import uuid
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_made_in_this_run: set[str] = set()
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
@@ -23,12 +29,6 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(target))
 
 
-def size(spark: SparkSession, file_uri: str) -> int:
-    """The bytes in a file, named as ``DataFrame.inputFiles`` names it."""
-    filesystem, target = _resolve(spark, unquote(file_uri))
-    return filesystem.getFileStatus(target).getLen()
-
-
 def streamable(spark: SparkSession, path: str) -> str:
     """``path`` as a file stream needs it: a folder as it is, and a single file as a glob."""
     filesystem, target = _resolve(spark, path)
@@ -41,27 +41,65 @@ def streamable(spark: SparkSession, path: str) -> str:
     return f"{parent}{slash}{{{escaped}}}"
 
 
-class OwnFolders:
-    """Creates folders and is the only way to remove them, so nothing else can be removed."""
+def mark(spark: SparkSession, path: str) -> None:
+    """Leave an empty file as a sign that something is finished."""
+    filesystem, target = _resolve(spark, path)
+    filesystem.createNewFile(target)
+
 
-    def __init__(self, spark: SparkSession) -> None:
-        self._spark = spark
-        self._created: set[str] = set()
+def do_once(spark: SparkSession, marker: str, action: Callable[[], None]) -> None:
+    """Run an action, unless ``marker`` says that it has finished before."""
+    if not exists(spark, marker):
+        action()
+        mark(spark, marker)
 
-    def create(self, path: str) -> None:
-        """Create a folder that must not exist yet."""
-        filesystem, target = _resolve(self._spark, path)
-        if filesystem.exists(target):
-            raise FileExistsError(path)
-        filesystem.mkdirs(target)
-        self._created.add(path)
 
-    def remove_all_but(self, keep: set[str]) -> None:
-        """Remove the folders that this object created, except those in ``keep``."""
-        for path in self._created - keep:
-            filesystem, target = _resolve(self._spark, path)
-            filesystem.delete(target, True)
-        self._created &= keep
+def create_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder that must not exist yet."""
+    filesystem, target = _resolve(spark, path)
+    if filesystem.exists(target):
+        raise FileExistsError(path)
+    filesystem.mkdirs(target)
+    _made_in_this_run.add(path)
+
+
+@contextmanager
+def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A folder that readers of ``parent`` do not see, and that is gone after the block."""
+    path = f"{parent}/_staging-{uuid.uuid4().hex}"
+    create_folder(spark, path)
+    try:
+        yield path
+    finally:
+        remove_own(spark, [path])
+
+
+def put_in_place(spark: SparkSession, staging: str, name: str, path: str) -> None:
+    """Move a finished folder out of a staging folder to a path that must not exist yet."""
+    filesystem, target = _resolve(spark, path)
+    if staging not in _made_in_this_run:
+        raise ValueError(f"{staging} is not a staging folder of this run")
+    if filesystem.exists(target):
+        raise FileExistsError(path)
+    if not filesystem.rename(_resolve(spark, f"{staging}/{name}")[1], target):
+        raise OSError(f"could not move a staged folder to {path}")
+    _made_in_this_run.add(path)
+
+
+def write_once(spark: SparkSession, parent: str, name: str, write: Callable[[str], None]) -> None:
+    """Let ``write`` fill a new folder, which appears only when it is done, unless it exists."""
+    if not exists(spark, f"{parent}/{name}"):
+        with staging_folder(spark, parent) as staging:
+            write(f"{staging}/{name}")
+            put_in_place(spark, staging, name, f"{parent}/{name}")
+
+
+def remove_own(spark: SparkSession, folders: Iterable[str], with_content: bool = True) -> None:
+    """Remove those of the folders that this run made. The others are left alone."""
+    for path in _made_in_this_run.intersection(folders):
+        filesystem, target = _resolve(spark, path)
+        filesystem.delete(target, with_content)
+        _made_in_this_run.discard(path)
 
 
 def _resolve(spark: SparkSession, path: str):

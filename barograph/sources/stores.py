@@ -2,14 +2,15 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
+from pyspark.sql.types import StructType
 
 from barograph.functions.times import utc_date
 from barograph.sources import filesystem
-from barograph.sources.spreading import spread_if_narrow
 
 DATE_COLUMN = "event_date"
 
@@ -23,32 +24,57 @@ def dates_in(rows: DataFrame, time: str) -> set[str]:
     return {row[0] for row in dates.select(F.col(DATE_COLUMN).cast("string")).collect()}
 
 
+def is_on_or_after(day: str, first: date) -> bool:
+    """Compare a date folder's date. Years of over four digits start with a plus sign."""
+    return day >= first.isoformat() if day[:1].isdigit() else day.startswith("+")
+
+
+def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:
+    """No rows, in a form that the optimiser knows to be empty."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in fields)
+    return spark.range(0).select(*nulls).limit(0)
+
+
+def batch_label(spark: SparkSession, batch_id: int) -> str:
+    """A name for the running micro-batch that a repeat shares, but no batch of another stream."""
+    stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or ""
+    return f"{stream[:8]}_{batch_id}"
+
+
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes every new file. By default Spark skips those dated a week back."""
+    return spark.readStream.option("maxFileAge", "1000000d")
+
+
 @dataclass(frozen=True)
 class ParquetStore:
     """Parquet files on any file system that Spark can reach, such as HDFS or S3.
 
     With ``dated_by``, rows go to one folder per UTC date of that column and are read back with
     an ``event_date`` column, so range queries open only their days. Without ``schema``, reading
-    takes it from the files. ``spread_by`` names the id of rows that are costly to parse; see
-    :mod:`barograph.sources.spreading`.
+    takes it from the files.
     """
 
     path: str
     schema: str | None = None
     dated_by: str | None = None
-    spread_by: str | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Scan the store. If a stream writes it, only committed batches are seen."""
         schema = self.schema
         if schema and self.dated_by:
             schema += f", {DATE_COLUMN} date"
-        rows = spark.read.load(self.path, format="parquet", schema=schema).drop(_BATCH, _ATTEMPT)
-        return spread_if_narrow(rows, self.spread_by) if self.spread_by else rows
+        return spark.read.load(self.path, format="parquet", schema=schema).drop(_BATCH, _ATTEMPT)
+
+    def read_since(self, spark: SparkSession, start: datetime) -> DataFrame:
+        """At least the rows from ``start`` on. Spark pushes the caller's own filter down."""
+        return self.read(spark)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """Follow an undated store as files land in it. It needs the declared schema."""
-        return spark.readStream.schema(self.schema).parquet(filesystem.streamable(spark, self.path))
+        reader = file_stream(spark).schema(self.schema)
+        return reader.parquet(filesystem.streamable(spark, self.path))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows."""

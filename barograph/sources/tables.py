@@ -1,6 +1,6 @@
 """The input tables of a data folder, each a Parquet file or folder named ``<table>.parquet``.
 
-Schemas are declared, so opening a table starts no job.
+Schemas are declared rather than inferred.
 """
 
 from dataclasses import dataclass
@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from barograph import schemas
-from barograph.sources.stores import ParquetStore
+from barograph.sources.archive import Archive
+from barograph.sources.stores import DATE_COLUMN, ParquetStore
 from barograph.sources.topics import LandedTopic
 
 
@@ -20,7 +21,15 @@ class Tables:
     data_dir: str
 
     def readings(self) -> DataFrame:
-        """The typed archive, with a unique ``reading_id``."""
+        """The readings with their unique ``reading_id``: plain Parquet, or the ingest's archive.
+
+        A declared column that the files lack would be read as null, so the id is looked for first.
+        """
+        archive = Archive(self._path("readings"))
+        if archive.exists(self.spark):
+            return archive.read(self.spark).drop(DATE_COLUMN)
+        if "reading_id" not in ParquetStore(archive.path).read(self.spark).columns:
+            raise ValueError(f"the readings in {archive.path} have no reading_id")
         return self._read("readings", schemas.ARCHIVED_READING)
 
     def topic(self) -> LandedTopic:
@@ -28,17 +37,12 @@ class Tables:
         return LandedTopic(self._path("weather_messages"))
 
     def messages(self) -> DataFrame:
-        """All messages of the landed topic, ready to be parsed."""
+        """All messages of the landed topic."""
         return self.topic().read(self.spark)
 
-    def message_log(self) -> DataFrame:
-        """The same messages as they lie, for work that leaves their payloads closed."""
-        return self._read("weather_messages", schemas.MESSAGE)
-
     def response_store(self) -> ParquetStore:
         """Where the weather provider's answers land."""
-        path = self._path("weather_responses")
-        return ParquetStore(path, schemas.RESPONSE, spread_by="response_id")
+        return ParquetStore(self._path("weather_responses"), schemas.RESPONSE)
 
     def responses(self) -> DataFrame:
         """The landed answers. One may have landed several times."""
@@ -46,7 +50,7 @@ class Tables:
 
     def document_store(self) -> ParquetStore:
         """The export of the older, untyped store of readings."""
-        return ParquetStore(self._path("history_docs"), schemas.DOCUMENT, spread_by="object_id")
+        return ParquetStore(self._path("history_docs"), schemas.DOCUMENT)
 
     def documents(self) -> DataFrame:
         """The exported documents."""

@@ -10,11 +10,12 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from barograph import schemas
 from barograph.sources import filesystem
-from barograph.sources.spreading import spread_if_narrow
+from barograph.sources.stores import batch_label, file_stream
 
 KAFKA_FORMAT = "kafka"
 START_POSITIONS = ("earliest", "latest")
@@ -54,6 +55,11 @@ class Topic(ABC):
     def stream(self, spark: SparkSession, subscription: Subscription) -> DataFrame:
         """The messages as they come. Ones that expire before they are read stop nothing."""
 
+    def skipping_stream(self, spark: SparkSession) -> DataFrame | None:
+        """For a topic that cannot itself start at its newest message, a stream that moves a
+        query's progress there and yields no rows."""
+        return None
+
 
 @dataclass(frozen=True)
 class KafkaTopic(Topic):
@@ -93,10 +99,9 @@ class KafkaTopic(Topic):
         writer = messages.select("value").write.format(KAFKA_FORMAT).mode("append")
         writer.options(**self.writer_options()).save()
 
-    def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
-        """A writer that sends each ``value`` of a stream at least once."""
-        writer = messages.select("value").writeStream.format(KAFKA_FORMAT)
-        return writer.options(**self.writer_options())
+    def publish_batch(self, messages: DataFrame, batch_id: int) -> None:
+        """Send a micro-batch. A repeat of the batch sends it again."""
+        self.publish(messages)
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -117,42 +122,29 @@ class _FolderTopic(Topic):
 
     @abstractmethod
     def _scan(self, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-        """The messages under ``path``, with the ``file`` that each came from."""
+        """The messages under ``path``."""
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._scan(spark.read, self.path).drop("file")
+        return self._scan(spark.read, self.path)
 
     def stream(self, spark: SparkSession, subscription: Subscription) -> DataFrame:
-        reader = spark.readStream.option("ignoreMissingFiles", "true")
+        reader = file_stream(spark).option("ignoreMissingFiles", "true")
         if subscription.max_per_batch:
             reader = reader.option("maxFilesPerTrigger", subscription.max_per_batch)
-        messages = self._scan(reader, filesystem.streamable(spark, self.path))
-        if subscription.start == "latest":
-            backlog = self._backlog(spark, f"{subscription.progress_dir}/backlog")
-            messages = messages.join(backlog, "file", "left_anti")
-        return messages.drop("file")
+        return self._scan(reader, filesystem.streamable(spark, self.path))
 
-    def _backlog(self, spark: SparkSession, record: str) -> DataFrame:
-        """The files that were there when the job first joined: a folder's newest offset."""
-        if not filesystem.exists(spark, f"{record}/_SUCCESS"):
-            files = self._scan(spark.read, self.path).select("file").distinct()
-            files.write.mode("append").parquet(record)
-        return spark.read.schema("file string").parquet(record)
+    def skipping_stream(self, spark: SparkSession) -> DataFrame:
+        # Filters on file metadata are applied to the listing, so no file is opened.
+        messages = self._scan(file_stream(spark), filesystem.streamable(spark, self.path))
+        return messages.where(F.col("_metadata.file_size") < 0)
 
 
 class LandedTopic(_FolderTopic):
     """A copy of a topic in Parquet, with each message's position and broker time."""
 
     def _scan(self, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-        messages = reader.schema(schemas.MESSAGE).parquet(path)
-        return messages.withColumn("file", F.col("_metadata.file_path"))
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        return spread_if_narrow(super().read(spark), "message_id")
-
-    def stream(self, spark: SparkSession, subscription: Subscription) -> DataFrame:
-        messages = super().stream(spark, subscription)
-        return spread_if_narrow(messages, "message_id", scan=super().read(spark))
+        layout = StructType.fromDDL(schemas.MESSAGE)
+        return reader.schema(layout).parquet(path).select(*layout.names)
 
     def land(self, messages: DataFrame) -> None:
         """Add messages that already have a position and a broker time."""
@@ -160,30 +152,30 @@ class LandedTopic(_FolderTopic):
 
 
 class JsonLinesTopic(_FolderTopic):
-    """Text files with one message per line.
+    """Text files with one message per line, in a folder and those below it.
 
     Lines have no position: the file's time stands in for the broker's, and a hash of the line
     for the id, which only has to break ties between different messages.
     """
 
     def _scan(self, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-        return reader.text(path).select(
+        return reader.text(path, recursiveFileLookup=True).select(
             F.xxhash64("value").alias("message_id"),
             F.lit(None).cast("long").alias("topic_partition"),
             F.lit(None).cast("long").alias("topic_offset"),
             F.col("_metadata.file_modification_time").alias("received_at"),
             F.col("value").cast("binary").alias("value"),
-            F.col("_metadata.file_path").alias("file"),
         )
 
     def publish(self, messages: DataFrame) -> None:
         """Write each ``value`` as a line, and return when all files are committed."""
         messages.select(F.col("value").cast("string")).write.mode("append").text(self.path)
 
-    def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
-        """A writer that adds each ``value`` of a stream exactly once. It must be the only one."""
-        lines = messages.select(F.col("value").cast("string"))
-        return lines.writeStream.format("text").option("path", self.path)
+    def publish_batch(self, messages: DataFrame, batch_id: int) -> None:
+        """Add a micro-batch as one folder, which a repeat of the batch leaves as it is."""
+        spark, lines = messages.sparkSession, messages.select(F.col("value").cast("string"))
+        name = f"batch-{batch_label(spark, batch_id)}"
+        filesystem.write_once(spark, self.path, name, lines.write.text)
 
 
 WritableTopic = KafkaTopic | JsonLinesTopic

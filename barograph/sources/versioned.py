@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barograph.sources import filesystem
-from barograph.sources.stores import DATE_COLUMN, ParquetStore, dates_in
+from barograph.sources.stores import (
+    DATE_COLUMN,
+    ParquetStore,
+    dates_in,
+    empty_table,
+    is_on_or_after,
+)
 
 _VERSION_NAME = re.compile(r"v(\d{10})-(all|dates)(?:-batch(\d+))?")
 
@@ -30,8 +36,8 @@ class VersionedTable:
     """A table with one writer at a time, whose revisions appear whole or not at all.
 
     With ``dated_by`` it is split by the UTC date of that column, and a revision may replace just
-    some dates. The object clears away outdated versions that it wrote itself; those left by
-    earlier runs are only listed, by :meth:`outdated_versions`.
+    some dates. Outdated versions that this run wrote are cleared away; those left by earlier runs
+    are only listed, by :meth:`outdated_versions`.
     """
 
     def __init__(
@@ -41,7 +47,6 @@ class VersionedTable:
         self._path = path.rstrip("/")
         self._schema = StructType.fromDDL(schema)
         self._dated_by = dated_by
-        self._own_folders = filesystem.OwnFolders(spark)
 
     def read(self) -> DataFrame:
         """The current rows. A table never written is empty."""
@@ -54,8 +59,7 @@ class VersionedTable:
 
     def read_since(self, first: date) -> DataFrame:
         """The current rows, without opening the folders of dates before ``first``."""
-        # Only four-digit years sort as text; later ones start with a plus sign.
-        return self._read_parts(lambda day: day >= first.isoformat() or not day[:1].isdigit())
+        return self._read_parts(lambda day: not day or is_on_or_after(day, first))
 
     def exists(self) -> bool:
         """Whether any revision has been finished."""
@@ -84,8 +88,8 @@ class VersionedTable:
         return [version.path for version in self._versions() if version.path not in needed]
 
     def release_outdated(self) -> None:
-        """Remove this object's outdated versions now, without waiting for their readers."""
-        self._own_folders.remove_all_but(self._needed_versions())
+        """Remove this run's outdated versions now, without waiting for their readers."""
+        filesystem.remove_own(self._spark, self.outdated_versions())
 
     def _read_parts(self, wanted: Callable[[str], bool]) -> DataFrame:
         folders = [
@@ -94,21 +98,20 @@ class VersionedTable:
             if wanted(part.removeprefix(f"{DATE_COLUMN}="))
         ]
         if not folders:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema)
-            return self._spark.range(0).select(*nulls).limit(0)
+            return empty_table(self._spark, self._schema)
         return self._spark.read.schema(self._schema).parquet(*folders)
 
     def _commit(self, rows: DataFrame, extent: str, batch_id: int | None) -> None:
-        being_read = self._needed_versions()
+        unread = self.outdated_versions()
         number = max((version.number for version in self._versions()), default=0) + 1
         batch = "" if batch_id is None else f"-batch{batch_id}"
         path = f"{self._path}/v{number:010d}-{extent}{batch}"
-        self._own_folders.create(path)
+        filesystem.create_folder(self._spark, path)
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._schema))
         ParquetStore(path, dated_by=self._dated_by).append(typed)
         if not filesystem.exists(self._spark, f"{path}/_SUCCESS"):
             raise RuntimeError("versioned tables need the output committer's _SUCCESS marker")
-        self._own_folders.remove_all_but(being_read | {path})
+        filesystem.remove_own(self._spark, unread)
 
     def _versions(self) -> list[_Version]:
         """All versions, newest first."""

@@ -9,7 +9,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barograph.sources.filesystem import OwnFolders
+from barograph.sources import filesystem
 
 _SETTING = "spark.checkpoint.dir"
 
@@ -39,7 +39,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     stays, because the result reads from it. Tables that are needed only on the way to a result
     belong in a ``Scratch``.
     """
-    return _written(rows, job_folder(rows.sparkSession))
+    spark = rows.sparkSession
+    return _written(spark, rows, job_folder(spark))
 
 
 class Scratch:
@@ -47,7 +48,6 @@ class Scratch:
 
     def __init__(self, spark: SparkSession) -> None:
         self._spark = spark
-        self._folders = OwnFolders(spark)
         self._tables: dict[str, DataFrame] = {}
 
     def __enter__(self) -> "Scratch":
@@ -59,17 +59,16 @@ class Scratch:
     def materialize(self, rows: DataFrame) -> DataFrame:
         """Like ``materialize``, for as long as the table is held."""
         folder = job_folder(self._spark)
-        self._folders.create(folder)
-        self._tables[folder] = _written(rows, f"{folder}/rows")
+        filesystem.create_folder(self._spark, folder)
+        self._tables[folder] = _written(self._spark, rows, f"{folder}/rows")
         return self._tables[folder]
 
     def release(self, *tables: DataFrame) -> None:
         """Remove tables that ``materialize`` returned. Any other DataFrame is left alone."""
-        released = set(map(id, tables))
-        self._tables = {
-            folder: table for folder, table in self._tables.items() if id(table) not in released
-        }
-        self._folders.remove_all_but(set(self._tables))
+        for folder, held in list(self._tables.items()):
+            if any(held is table for table in tables):
+                filesystem.remove_own(self._spark, [folder])
+                del self._tables[folder]
 
 
 @contextmanager
@@ -81,9 +80,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def _written(rows: DataFrame, path: str) -> DataFrame:
+def _written(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @cache

@@ -2,62 +2,32 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barograph.functions.numbers import is_known
-from barograph.functions.times import HOUR, interval
+from barograph.functions.times import HOUR, floor_time, shifted
 from barograph.operators.measurements import measures
 from barograph.operators.messages import decode_messages
-from barograph.operators.projection import located
+from barograph.operators.projection import located, stack
 from barograph.operators.window_stats import STANDARD_WINDOWING
 from barograph.sources.stores import ParquetStore, Store
 from barograph.sources.topics import Subscription, Topic
-from barograph.streaming.runner import run_queries
+from barograph.sources.versioned import VersionedTable
+from barograph.sources.workspace import cached
+from barograph.streaming.runner import Writers, follow
 
 COMPARISON = (
     "location string, hour_start timestamp, feed_count bigint, sensor_count bigint, "
     "feed_temp double, sensor_temp double, difference double"
 )
 
-
-def compare_hourly(
-    readings: DataFrame, measurements: DataFrame, lateness: timedelta = STANDARD_WINDOWING.lateness
-) -> DataFrame:
-    """Both sides' mean temperature for each city and hour that has both.
-
-    One aggregate over the union keeps a row of state per open hour, where a stream join would
-    keep every input row. An hour is final when the slower stream is ``lateness`` past its end.
-    Spark saves only the joint watermark, so after a restart it moves on once both have reported.
-    """
-
-    def side(rows: DataFrame, value: str, name: str) -> DataFrame:
-        usable = located(rows).where(F.col("timestamp").isNotNull() & is_known(value))
-        chosen = usable.select("timestamp", "location", F.col(value).alias(name))
-        return chosen.withWatermark("timestamp", interval(lateness))
-
-    feed = side(readings, "temperature_c", "feed")
-    sensors = side(measurements.where(measures("temperature_c")), "value", "sensor")
-    return (
-        feed.unionByName(sensors, allowMissingColumns=True)
-        .groupBy("location", F.window("timestamp", interval(HOUR)))
-        .agg(
-            F.count("feed").alias("feed_count"),
-            F.count("sensor").alias("sensor_count"),
-            F.avg("feed").alias("feed_temp"),
-            F.avg("sensor").alias("sensor_temp"),
-        )
-        .where((F.col("feed_count") > 0) & (F.col("sensor_count") > 0))
-        .select(
-            "location",
-            F.col("window.start").alias("hour_start"),
-            "feed_count",
-            "sensor_count",
-            "feed_temp",
-            "sensor_temp",
-            (F.col("sensor_temp") - F.col("feed_temp")).alias("difference"),
-        )
-    )
+_KEYS = ("location", "hour_start")
+_SIDES = ("feed", "sensor")
+_TOTALS = {"count": F.sum, "sum": F.sum, "newest": F.max}
+_OPEN_HOUR = "location string, hour_start timestamp, " + ", ".join(
+    f"{side}_count bigint, {side}_sum double, {side}_newest timestamp" for side in _SIDES
+)
 
 
 def run_comparison(
@@ -66,8 +36,61 @@ def run_comparison(
     measurements: ParquetStore,
     comparisons: Store,
     subscription: Subscription,
+    lateness: timedelta = STANDARD_WINDOWING.lateness,
 ) -> None:
-    """Follow both streams and append each finished hour once."""
-    readings = decode_messages(topic.stream(spark, subscription))
-    hours = compare_hourly(readings, measurements.stream(spark))
-    run_queries({"comparison": comparisons.stream_writer(hours)}, subscription)
+    """Follow both streams, and append both mean temperatures of each finished city and hour once.
+
+    An hour is finished when the slower stream is ``lateness`` past its end; rows for it that come
+    later are ignored. The open hours are kept in a table, and say how far each stream has come.
+    Spark would save only the joint watermark, and after a restart wait for both streams again.
+    """
+    open_hours = VersionedTable(spark, f"{subscription.progress_dir}/open_hours", _OPEN_HOUR)
+
+    def is_finished(known: DataFrame) -> Column:
+        feed, sensor = (F.max(f"{side}_newest") for side in _SIDES)
+        slower = known.agg(F.when(feed <= sensor, feed).when(sensor < feed, sensor)).scalar()
+        return F.coalesce(shifted("hour_start", HOUR + lateness) <= slower, F.lit(False))
+
+    def compare(arrivals: DataFrame, batch_id: int) -> None:
+        if open_hours.has_batch(batch_id):
+            return
+        earlier = open_hours.read()
+        with cached(_merged(stack([arrivals.where(~is_finished(earlier)), earlier]))) as known:
+            comparisons.append_batch(_compared(known.where(is_finished(known))), batch_id)
+            open_hours.replace(known.where(~is_finished(known)), batch_id)
+
+    def writers(messages: DataFrame) -> Writers:
+        feed = _as_totals(decode_messages(messages), "temperature_c", "feed")
+        temperatures = measurements.stream(spark).where(measures("temperature_c"))
+        both = stack([feed, _as_totals(temperatures, "value", "sensor")])
+        return {"comparison": both.writeStream.foreachBatch(compare)}
+
+    follow(spark, topic, subscription, writers)
+
+
+def _as_totals(rows: DataFrame, value: str, side: str) -> DataFrame:
+    usable = located(rows).where(F.col("timestamp").isNotNull() & is_known(value))
+    return usable.select(
+        "location",
+        floor_time("timestamp", HOUR).alias("hour_start"),
+        F.lit(1).alias(f"{side}_count"),
+        F.col(value).alias(f"{side}_sum"),
+        F.col("timestamp").alias(f"{side}_newest"),
+    )
+
+
+def _merged(totals: DataFrame) -> DataFrame:
+    columns = {f"{side}_{name}": merge for side in _SIDES for name, merge in _TOTALS.items()}
+    return totals.groupBy(*_KEYS).agg(*(merge(name).alias(name) for name, merge in columns.items()))
+
+
+def _compared(hours: DataFrame) -> DataFrame:
+    feed, sensor = (F.col(f"{side}_sum") / F.col(f"{side}_count") for side in _SIDES)
+    return hours.dropna(subset=["feed_count", "sensor_count"]).select(
+        *_KEYS,
+        "feed_count",
+        "sensor_count",
+        feed.alias("feed_temp"),
+        sensor.alias("sensor_temp"),
+        (sensor - feed).alias("difference"),
+    )

@@ -3,16 +3,25 @@
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from barograph import schemas
+from barograph.maintenance.compaction import RETENTION, compact
 from barograph.operators.alerts import raise_alerts
-from barograph.operators.messages import decode_messages, encode_messages, rejected_messages
+from barograph.operators.messages import (
+    decode_messages,
+    encode_messages,
+    numbered_readings,
+    rejected_messages,
+)
 from barograph.operators.responses import responses_to_readings
 from barograph.operators.window_stats import STANDARD_WINDOWING, Windowing, window_stats
+from barograph.sources.archive import Archive
+from barograph.sources.documents import MongoDocuments
 from barograph.sources.stores import ParquetStore, Store
 from barograph.sources.topics import Subscription, Topic, WritableTopic
-from barograph.streaming.runner import run_queries
+from barograph.sources.workspace import cached
+from barograph.streaming.runner import Writers, follow, run_queries
 
 
 @dataclass(frozen=True)
@@ -22,7 +31,7 @@ class IngestStores:
     ``quarantine`` takes the messages that cannot be decoded, which are otherwise dropped.
     """
 
-    archive: Store | None = None
+    archive: Archive | MongoDocuments | None = None
     statistics: Store | None = None
     alerts: Store | None = None
     quarantine: Store | None = None
@@ -31,15 +40,24 @@ class IngestStores:
     def under(cls, folder: str) -> "IngestStores":
         """Archive, statistics and alerts as dated Parquet stores in one folder."""
         return cls(
-            archive_store(f"{folder}/archive"),
+            Archive(f"{folder}/archive"),
             statistics_store(f"{folder}/statistics"),
             alert_store(f"{folder}/alerts"),
         )
 
 
-def archive_store(path: str) -> ParquetStore:
-    """A Parquet store for readings."""
-    return ParquetStore(path, schemas.READING, dated_by="timestamp")
+@dataclass(frozen=True)
+class Upkeep:
+    """After how many batches a running ingest compacts its archive, and what it then keeps."""
+
+    every_batches: int
+    retention: timedelta = RETENTION
+
+    def after_batch(self, spark: SparkSession, archive: Archive, batch_id: int) -> None:
+        """Parts are released one turn after they were replaced, which gives readers time."""
+        if (batch_id + 1) % self.every_batches == 0:
+            archive.release_outdated(spark)
+            compact(spark, archive, retention=self.retention)
 
 
 def statistics_store(path: str) -> ParquetStore:
@@ -64,10 +82,21 @@ def run_publisher(
     progress_dir: str,
     every: timedelta | None = None,
 ) -> None:
-    """Like :func:`publish_responses`, but follow the source and publish only what is new in it."""
-    messages = encode_messages(responses_to_readings(source.stream(spark)))
-    schedule = Subscription(progress_dir, every=every)
-    run_queries({"publisher": destination.stream_writer(messages)}, schedule)
+    """Like :func:`publish_responses`, but follow the source and publish only what is new in it.
+
+    The published ids are kept by the date of their fetch. A response that lands again, however
+    much later, has the same time, so a batch looks only at its own dates and times.
+    """
+    published = Archive(f"{progress_dir}/published", "response_id bigint, timestamp timestamp")
+
+    def publish(responses: DataFrame, batch_id: int) -> None:
+        with cached(responses_to_readings(responses, keep=["response_id"])) as readings:
+            unseen = readings.join(published.read_around(readings), "response_id", "left_anti")
+            destination.publish_batch(encode_messages(unseen), batch_id)
+            published.append_batch(unseen, batch_id)
+
+    writer = source.stream(spark).writeStream.foreachBatch(publish)
+    run_queries({"publisher": writer}, Subscription(progress_dir, every=every))
 
 
 def run_ingest(
@@ -76,23 +105,34 @@ def run_ingest(
     stores: IngestStores,
     subscription: Subscription,
     windowing: Windowing = STANDARD_WINDOWING,
+    upkeep: Upkeep | None = None,
 ) -> None:
-    """Decode the topic and append every reading, each closed window and each alert.
+    """Decode the topic and append every reading with an id, each closed window and each alert.
 
     Each store has its own query and progress, so one can be rebuilt without touching the others.
     Only the statistics have a watermark: no reading is too late for the archive or an alert.
     """
-    messages = topic.stream(spark, subscription)
-    readings = decode_messages(messages)
-    writers = {}
-    if stores.archive:
-        writers["archive"] = stores.archive.stream_writer(readings)
-    if stores.statistics:
-        writers["statistics"] = stores.statistics.stream_writer(window_stats(readings, windowing))
-    if stores.alerts:
-        writers["alerts"] = stores.alerts.stream_writer(raise_alerts(readings))
-    if stores.quarantine:
-        writers["quarantine"] = stores.quarantine.stream_writer(rejected_messages(messages))
-    if not writers:
+    if stores == IngestStores():
         raise ValueError("the ingest needs at least one store")
-    run_queries(writers, subscription)
+    if upkeep and type(stores.archive) is not Archive:
+        raise ValueError("only a typed archive can be compacted")
+
+    def archive(messages: DataFrame, batch_id: int) -> None:
+        stores.archive.append_batch(numbered_readings(messages, batch_id), batch_id)
+        if upkeep:
+            upkeep.after_batch(spark, stores.archive, batch_id)
+
+    def writers_of(messages: DataFrame) -> Writers:
+        readings, writers = decode_messages(messages), {}
+        if stores.archive:
+            writers["archive"] = messages.writeStream.foreachBatch(archive)
+        if stores.statistics:
+            windows = window_stats(readings, windowing)
+            writers["statistics"] = stores.statistics.stream_writer(windows)
+        if stores.alerts:
+            writers["alerts"] = stores.alerts.stream_writer(raise_alerts(readings))
+        if stores.quarantine:
+            writers["quarantine"] = stores.quarantine.stream_writer(rejected_messages(messages))
+        return writers
+
+    follow(spark, topic, subscription, writers_of)

@@ -5,21 +5,20 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barograph.functions.advisories import standard_advisories
-from barograph.functions.times import SECOND, floor_time, shifted
+from barograph.functions.times import SECOND
 from barograph.operators.alerts import raise_advisories
 from barograph.operators.joins import Cities, for_locations
-from barograph.operators.latest import ballot, condition_banner, greatest_per_key
+from barograph.operators.latest import ballot, condition_banner
 from barograph.operators.messages import decode_leniently
-from barograph.operators.projection import located
-from barograph.schemas import METRICS, READING
-from barograph.sources.stores import Store
+from barograph.operators.projection import located, metric_values
+from barograph.operators.series import newest_readings, recent_feed
+from barograph.schemas import METRICS, READING, READING_FIELDS
 from barograph.sources.topics import Subscription, Topic
 from barograph.sources.versioned import VersionedTable
+from barograph.sources.workspace import cached
 from barograph.streaming.runner import run_batches
 
 REFRESH_INTERVAL = 10 * SECOND
-REFRESH_LOG = f"refresh_at timestamp, {READING}, advisories string"
 
 _CITY_STATE = (
     f"message_id bigint, {READING}, "
@@ -27,16 +26,24 @@ _CITY_STATE = (
 )
 _ADVISORY = "location string, advisory string, timestamp timestamp, value double, message string"
 _BANNER = "condition string, votes bigint, voters bigint, icon string"
+_FEED = f"message_id bigint, feed_rank int, received_at timestamp, {READING}"
+_CHART_POINT = (
+    "message_id bigint, feed_rank int, timestamp timestamp, location string, "
+    "metric string, value double"
+)
 
 
 class LiveView:
-    """Each watched city's latest reading, the advisories in force, and the condition banner."""
+    """Each watched city's latest reading, the advisories in force, the condition banner, and the
+    raw feed with its charts."""
 
     def __init__(self, spark: SparkSession, folder: str, cities: Cities = None) -> None:
         self._cities = cities
         self._state = VersionedTable(spark, f"{folder}/latest", _CITY_STATE)
         self._advisories = VersionedTable(spark, f"{folder}/advisories", _ADVISORY)
         self._banner = VersionedTable(spark, f"{folder}/banner", _BANNER)
+        self._feed = VersionedTable(spark, f"{folder}/feed", _FEED)
+        self._charts = VersionedTable(spark, f"{folder}/charts", _CHART_POINT)
 
     def latest(self) -> DataFrame:
         """The latest readings, ordered by city."""
@@ -51,16 +58,37 @@ class LiveView:
         """The prevailing condition as one row, which shows no votes before the first refresh."""
         return self._banner.read() if self._banner.exists() else condition_banner(self._votes())
 
+    def feed(self) -> DataFrame:
+        """Those of the newest messages that come from watched cities, newest first."""
+        shown = for_locations(self._feed.read(), self._cities).orderBy("feed_rank")
+        return shown.select("message_id", "feed_rank", *READING_FIELDS)
+
+    def charts(self) -> DataFrame:
+        """The feed as chart points, one for each message and metric."""
+        return self._charts.read()
+
     def refresh(self, messages: DataFrame) -> None:
-        """Take in new messages and bring all three tables up to date.
+        """Take in new messages and bring all tables up to date.
 
-        Cities keep their greatest reading and vote, so neither the order of messages nor
-        repeating them changes anything.
+        Each table keeps the greatest of what it held and what is new, so neither the order of
+        deliveries nor repeating one changes anything.
         """
+        decoded = decode_leniently(messages, keep=["received_at"]).drop("time_filled")
+        with cached(decoded) as readings:
+            self._refresh_cities(readings.drop("received_at"))
+            self._refresh_feed(readings)
+
+    def _refresh_feed(self, readings: DataFrame) -> None:
+        """Messages of unwatched cities are stored too, since they take up places in the feed."""
+        held = self._feed.read().select(*readings.columns)
+        self._feed.replace(recent_feed(newest_readings(readings).exceptAll(held).union(held)))
+        point = ["message_id", "feed_rank", "timestamp", "location"]
+        self._charts.replace(metric_values(for_locations(self._feed.read(), self._cities), point))
+
+    def _refresh_cities(self, readings: DataFrame) -> None:
         reading = F.struct("timestamp", "message_id", *METRICS, "condition")
         newest = (
-            located(decode_leniently(messages))
-            .drop("time_filled")
+            located(readings)
             .withColumn("vote", ballot("message_id"))
             .unionByName(self._state.read())
             .groupBy("location")
@@ -89,42 +117,3 @@ def run_live_view(
     subscription = Subscription(f"{folder}/progress", start, refresh, max_per_refresh)
     run_batches(spark, topic, subscription, "live_view", lambda batch, _: view.refresh(batch))
     return view
-
-
-def refresh_entries(
-    messages: DataFrame, cities: Cities = None, refresh: timedelta = REFRESH_INTERVAL
-) -> DataFrame:
-    """What each refresh shows: per city, the newest reading to arrive since the one before.
-
-    Refreshes are timed by the broker's clock, so a backlog still gives one entry per refresh.
-    ``advisories`` names those that hold, separated by commas.
-    """
-    readings = located(decode_leniently(messages, keep=["received_at"]))
-    due = readings.withColumn("refresh_at", shifted(floor_time("received_at", refresh), refresh))
-    newest = greatest_per_key(
-        due.drop("received_at", "time_filled"),
-        ["refresh_at", "location"],
-        ["timestamp", "message_id"],
-    )
-    in_force = [F.when(advisory.holds, advisory.name) for advisory in standard_advisories()]
-    shown = for_locations(newest.drop("message_id"), cities)
-    return shown.withColumn("advisories", F.concat_ws(",", *in_force))
-
-
-def run_refresh_log(
-    spark: SparkSession,
-    topic: Topic,
-    log: Store,
-    subscription: Subscription,
-    cities: Cities = None,
-    refresh: timedelta = REFRESH_INTERVAL,
-) -> None:
-    """Append to ``log`` what each refresh shows, as a record of what users were told and when.
-
-    A refresh whose messages come in two batches is logged with each.
-    """
-
-    def record(messages: DataFrame, batch_id: int) -> None:
-        log.append_batch(refresh_entries(messages, cities, refresh), batch_id)
-
-    run_batches(spark, topic, subscription, "refresh_log", record)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barograph.functions.times import instant
+from barograph.sources import filesystem
 from barograph.sources.topics import LandedTopic
 
 
@@ -22,9 +23,18 @@ def deliveries(messages: DataFrame, cutoffs: Sequence[datetime]) -> Iterator[Dat
         yield delivery
 
 
-def replay(messages: DataFrame, cutoffs: Sequence[datetime], folder: str) -> Iterator[LandedTopic]:
-    """Land the deliveries in ``folder`` one at a time, yielding the growing topic after each."""
-    topic = LandedTopic(folder)
-    for delivery in deliveries(messages, cutoffs):
-        topic.land(delivery)
-        yield topic
+def replay(
+    messages: DataFrame, cutoffs: Sequence[datetime], folder: str
+) -> Iterator[tuple[int, LandedTopic]]:
+    """Land the deliveries in ``folder`` one at a time, yielding each one's number and the topic.
+
+    A delivery lands only once, and is finished when the caller asks for the next. Replaying into
+    the same folder again goes on with the first unfinished one.
+    """
+    spark, topic = messages.sparkSession, LandedTopic(folder)
+    for number, delivery in enumerate(deliveries(messages, cutoffs), start=1):
+        finished = f"{folder}/_finished-{number}"
+        if not filesystem.exists(spark, finished):
+            filesystem.write_once(spark, folder, f"delivery={number}", delivery.write.parquet)
+            yield number, topic
+            filesystem.mark(spark, finished)

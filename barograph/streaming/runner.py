@@ -4,17 +4,21 @@ import signal
 import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from barograph.functions.times import interval
+from barograph.sources import filesystem
 from barograph.sources.topics import Subscription, Topic
 
+Writers = Mapping[str, DataStreamWriter]
+
 _POLL_SECONDS = 0.2
 
 
-def run_queries(writers: Mapping[str, DataStreamWriter], subscription: Subscription) -> None:
+def run_queries(writers: Writers, subscription: Subscription) -> None:
     """Run one query per writer, each with its own folder under the progress folder.
 
     If one fails, all are stopped and its error is raised. Queries that are meant to run for good
@@ -39,6 +43,27 @@ def run_queries(writers: Mapping[str, DataStreamWriter], subscription: Subscript
                 break
 
 
+def follow(
+    spark: SparkSession,
+    topic: Topic,
+    subscription: Subscription,
+    writers_of: Callable[[DataFrame], Writers],
+) -> None:
+    """Run the queries that ``writers_of`` makes of a topic's messages.
+
+    A folder has no newest offset to start from. A query that is to start there first runs one
+    batch that notes the files as seen and reads none of them.
+    """
+    if subscription.start == "latest" and (nothing := topic.skipping_stream(spark)) is not None:
+        joining = {
+            name: writer
+            for name, writer in writers_of(nothing).items()
+            if not filesystem.children(spark, f"{subscription.progress_dir}/{name}/commits")
+        }
+        run_queries(joining, replace(subscription, every=None))
+    run_queries(writers_of(topic.stream(spark, subscription)), subscription)
+
+
 def run_batches(
     spark: SparkSession,
     topic: Topic,
@@ -51,8 +76,7 @@ def run_batches(
     After a failure Spark repeats the last batch under the same number, so ``step`` must be safe
     to repeat.
     """
-    messages = topic.stream(spark, subscription)
-    run_queries({name: messages.writeStream.foreachBatch(step)}, subscription)
+    follow(spark, topic, subscription, lambda stream: {name: stream.writeStream.foreachBatch(step)})
 
 
 @contextmanager

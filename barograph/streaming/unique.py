@@ -1,38 +1,30 @@
 """Archiving a stream that delivers some readings more than once."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from barograph.maintenance.compaction import without_copies
 from barograph.operators.joins import lookup
-from barograph.operators.messages import decode_messages
+from barograph.operators.messages import numbered_readings
 from barograph.schemas import READING_FIELDS
-from barograph.sources import filesystem
-from barograph.sources.stores import DATE_COLUMN, ParquetStore, dates_in
+from barograph.sources.archive import Archive
 from barograph.sources.topics import Subscription, Topic
 from barograph.sources.workspace import cached
 from barograph.streaming.runner import run_batches
 
 
 def run_unique_archive(
-    spark: SparkSession, topic: Topic, archive: ParquetStore, subscription: Subscription
+    spark: SparkSession, topic: Topic, archive: Archive, subscription: Subscription
 ) -> None:
     """Archive each distinct reading of the topic once, however late it or its repeats come.
 
-    The dated archive itself says what has been seen. Deduplicating in Spark's state store would
-    need either a watermark, which loses late readings, or state that grows for ever.
+    The archive itself says what has been seen, and a batch opens only its own dates and times.
+    Deduplicating in Spark's state store would need either a watermark, which loses late readings,
+    or state that grows for ever.
     """
 
     def store(messages: DataFrame, batch_id: int) -> None:
-        with cached(decode_messages(messages).distinct()) as readings:
-            archive.append_batch(_not_stored_yet(readings, archive), batch_id)
+        with cached(without_copies(numbered_readings(messages, batch_id))) as readings:
+            unseen = lookup(readings, archive.read_around(readings), READING_FIELDS, "left_anti")
+            archive.append_batch(unseen, batch_id)
 
     run_batches(spark, topic, subscription, "unique_archive", store)
-
-
-def _not_stored_yet(readings: DataFrame, archive: ParquetStore) -> DataFrame:
-    """The readings that the archive lacks, found by opening only their dates."""
-    spark = readings.sparkSession
-    if not filesystem.exists(spark, archive.path):
-        return readings
-    on_their_dates = F.col(DATE_COLUMN).cast("string").isin(dates_in(readings, "timestamp"))
-    return lookup(readings, archive.read(spark).where(on_their_dates), READING_FIELDS, "left_anti")

@@ -6,6 +6,8 @@ from contextlib import contextmanager
 from datetime import datetime, timedelta
 
 import pyarrow as pa
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -81,3 +83,19 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@contextmanager
+def crash_after(owner: object, method: str, calls: int = 1) -> Iterator[None]:
+    """Let a job die right after a write, before it has recorded its work as done."""
+    write, made = getattr(owner, method), []
+
+    def write_and_crash(*arguments, **options):
+        made.append(write(*arguments, **options))
+        if len(made) == calls:
+            raise OSError("machine lost")
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(owner, method, write_and_crash)
+        with pytest.raises((StreamingQueryException, OSError), match="machine lost"):
+            yield

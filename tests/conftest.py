@@ -4,6 +4,7 @@ import pytest
 
 from barograph.operators.slices import SLICE_ROWS_SETTING
 from barograph.session import build_session
+from barograph.sources import filesystem
 from barograph.sources.topics import LandedTopic, Subscription
 from tests.awkward import write_awkward_tables
 from tests.builders import settings
@@ -32,14 +33,20 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def sample_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", returncode=4)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def small_tables():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_tables():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -69,3 +76,9 @@ def topic(tmp_path):
 @pytest.fixture
 def subscription(tmp_path):
     return Subscription(f"{tmp_path}/progress")
+
+
+@pytest.fixture
+def start_new_run(monkeypatch):
+    """A function after which the library knows as little of its folders as a new process does."""
+    return lambda: monkeypatch.setattr(filesystem, "_made_in_this_run", set())

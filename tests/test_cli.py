@@ -5,6 +5,7 @@ import pytest
 from barograph.cli import main
 from barograph.plans.catalogue import jobs
 from barograph.plans.expected import expected_sql
+from barograph.sources.archive import Archive
 from barograph.sources.stores import ParquetStore
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 
@@ -22,6 +23,8 @@ def test_publish_ingest_and_query(spark, small_tables, tmp_path):
     watchlist = f"{small_tables}/watchlist.parquet"
     run("history", store=archive, range="24h", watchlist=watchlist, now="2024-01-31", save=result)
     listed = spark.read.parquet(str(result))
+    assert listed.select("reading_id").distinct().count() == listed.count()
+    listed = listed.drop("reading_id")
     assert assert_matches_sql(listed, expected_sql()["responses_to_history"], small_tables) > 0
 
 
@@ -32,7 +35,22 @@ def test_a_rebuilt_history_store_is_queried_at_its_current_version(spark, small_
     for name, store in stores.items():
         run("history", store=store, range="7d", now="2024-01-31", save=tmp_path / name)
     old, new = (spark.read.parquet(f"{tmp_path}/{name}") for name in stores)
-    assert_same_rows(new, rows_of(old.select(*new.columns)))
+    assert new.schema == old.schema
+    assert {"object_id", "extra"} <= set(new.columns)
+    assert_same_rows(new, rows_of(old))
+
+
+def test_a_later_run_compacts_an_archive(spark, small_tables, tmp_path, start_new_run, capsys):
+    topic, archive = f"{small_tables}/weather_messages.parquet", tmp_path / "archive"
+    progress = tmp_path / "progress"
+    run("ingest", topic=topic, archive=archive, progress=progress, start="earliest", once=True)
+    ingested = sorted(map(str, archive.glob("*/part=*")))
+    start_new_run()
+    run("compact", archive=archive, now="2024-03-01", retention=1)
+    assert Archive(str(archive)).read(spark).isEmpty()
+    capsys.readouterr()
+    run("outdated", archive=archive)
+    assert capsys.readouterr().out.split() == ingested
 
 
 @pytest.mark.parametrize(

@@ -4,6 +4,7 @@ The stand-ins take the real connectors' option names and give their record layou
 this library's side of the exchange, not the connectors.
 """
 
+import json
 import pickle
 import sys
 import uuid
@@ -27,10 +28,12 @@ from barograph.operators.messages import decode_messages
 from barograph.plans.expected import expected_sql
 from barograph.plans.timeline import NOW
 from barograph.sources import topics
+from barograph.sources.documents import MongoDocuments
 from barograph.sources.stores import MongoStore
 from barograph.sources.tables import Tables
 from barograph.streaming.ingest import IngestStores, publish_responses, run_ingest, run_publisher
-from tests.comparison import assert_matches_sql
+from tests.builders import CALM, at, reading, table
+from tests.comparison import assert_matches_sql, rows_of
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -41,7 +44,7 @@ class RowFolder:
 
     def write(self, rows):
         self.folder.mkdir(parents=True, exist_ok=True)
-        (self.folder / uuid.uuid4().hex).write_bytes(pickle.dumps(list(map(tuple, rows))))
+        (self.folder / uuid.uuid4().hex).write_bytes(pickle.dumps(list(rows)))
         return WriterCommitMessage()
 
     def rows(self):
@@ -105,6 +108,52 @@ class KafkaStandIn(DataSource):
         return RecordStream(*self.address("subscribe"))
 
 
+def evaluate(expression, scope):
+    """The few aggregation operators that the library sends."""
+    if isinstance(expression, list):
+        return [evaluate(item, scope) for item in expression]
+    if not isinstance(expression, dict):
+        return scope.get(expression[1:]) if str(expression).startswith("$") else expression
+    ((operator, given),) = expression.items()
+    if operator == "$filter":
+        pairs = evaluate(given["input"], scope)
+        return [pair for pair in pairs if evaluate(given["cond"], {"$this.k": pair[0]})]
+    value = evaluate(given["input"] if operator == "$convert" else given, scope)
+    return {
+        "$convert": lambda: None if value is None else str(value),
+        "$type": lambda: {datetime: "date", str: "string"}.get(type(value)),
+        "$cond": lambda: value[1] if value[0] else value[2],
+        "$eq": lambda: value[0] == value[1],
+        "$in": lambda: value[0] in value[1],
+        "$not": lambda: not value[0],
+        "$objectToArray": lambda: list(value.items()),
+        "$arrayToObject": lambda: json.dumps(dict(value)),
+    }[operator]()
+
+
+def is_since(time, bound):
+    """As in MongoDB, a bound matches only values of its own type."""
+    if isinstance(bound, str):
+        return isinstance(time, str) and time >= bound
+    milliseconds = int(bound["$date"]["$numberLong"])
+    return isinstance(time, datetime) and time.timestamp() * 1000 >= milliseconds
+
+
+class DocumentReader(DataSourceReader):
+    def __init__(self, folder, stages, names):
+        self.folder, self.names = folder, names
+        self.stages = {name: stage[name] for stage in stages for name in stage}
+
+    def read(self, partition):
+        either = self.stages.get("$match", {}).get("$or", [])
+        fields = self.stages.get("$project", {name: f"${name}" for name in self.names})
+        for document in (row.asDict() for row in self.folder.rows()):
+            matches = [is_since(document["timestamp"], arm["timestamp"]["$gte"]) for arm in either]
+            if any(matches) or not either:
+                scope = {**document, "$ROOT": document}
+                yield tuple(evaluate(fields[name], scope) for name in self.names)
+
+
 class MongoStandIn(DataSource):
     @classmethod
     def name(cls):
@@ -114,7 +163,8 @@ class MongoStandIn(DataSource):
         return [self.options[name] for name in ("connection.uri", "database", "collection")]
 
     def reader(self, schema):
-        return Reader(*self.address())
+        stages = json.loads(self.options.get("aggregation.pipeline", "[]"))
+        return DocumentReader(RowFolder(*self.address()), stages, schema.names)
 
     def writer(self, schema, overwrite):
         return Writer(*self.address())
@@ -136,10 +186,12 @@ def test_responses_reach_the_history_view_over_kafka_and_mongodb(
 ):
     tables = Tables(spark, small_tables)
     topic = topics.KafkaTopic(f"{tmp_path}/broker", "weather")
-    archive = MongoStore(f"{tmp_path}/server", "weather", "readings", schemas.READING)
+    archive = MongoDocuments(f"{tmp_path}/server", "weather", "readings")
     publish_responses(spark, tables.response_store(), topic)
     run_ingest(spark, topic, IngestStores(archive=archive), subscription)
     history = load_history(spark, archive, "24h", tables.watchlist(), NOW)
+    assert history.select("object_id").distinct().count() == history.where("extra IS NULL").count()
+    history = history.drop("object_id", "extra")
     assert assert_matches_sql(history, expected_sql()["responses_to_history"], small_tables) > 0
 
 
@@ -152,3 +204,18 @@ def test_a_topic_filled_by_a_stream_is_copied_in_one_batch(spark, small_tables,
     copy.append(decode_messages(topic.read(spark)))
     expected = expected_sql()["publish_weather_messages"]
     assert assert_matches_sql(copy.read(spark), expected, small_tables) > 0
+
+
+@pytest.mark.usefixtures("stand_ins")
+def test_a_mongodb_range_matches_times_stored_as_dates_and_as_text(spark, tmp_path):
+    store = MongoDocuments(f"{tmp_path}/server", "weather", "readings")
+    dates = [reading(0, _id="date"), reading(-9_000, _id="old date")]
+    store.append(table(spark, f"_id string, {schemas.READING}", dates))
+    spelled = {"text": "2024-01-29T20:00:00-05:00", "old text": "2024-01-29T20:00:00Z"}
+    texts = [reading(_id=name, timestamp=time, uv=3) for name, time in spelled.items()]
+    layout = schemas.READING.replace("timestamp timestamp", "timestamp string")
+    store.append(table(spark, f"_id string, uv int, {layout}", texts))
+    assert rows_of(load_history(spark, store, "24h", now=NOW)) == [
+        ("text", at(-660), *CALM.values(), '{"uv": 3}'),
+        ("date", at(0), *CALM.values(), None),
+    ]

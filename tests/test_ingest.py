@@ -5,14 +5,15 @@ import signal
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from barograph.sources.archive import Archive
 from barograph.sources.stores import ParquetStore
 from barograph.sources.topics import JsonLinesTopic, LandedTopic, Subscription
-from barograph.streaming.ingest import IngestStores, archive_store, run_ingest, statistics_store
+from barograph.streaming.ingest import IngestStores, run_ingest, statistics_store
 from barograph.streaming.runner import run_queries
 from tests.builders import at, messages, payload
 from tests.comparison import assert_same_rows, rows_of
@@ -55,7 +56,7 @@ def test_a_window_closes_when_the_wait_is_exactly_over(spark, tmp_path, topic, s
 
 
 def test_a_batch_whose_commit_was_lost_is_not_stored_twice(spark, tmp_path, topic, subscription):
-    stores = IngestStores(archive=archive_store(f"{tmp_path}/archive"))
+    stores = IngestStores(archive=Archive(f"{tmp_path}/archive"))
     topic.land(messages(spark, payload(0), payload(1)))
     run_ingest(spark, topic, stores, subscription)
     for commit in tmp_path.glob("progress/archive/commits/*"):
@@ -66,13 +67,43 @@ def test_a_batch_whose_commit_was_lost_is_not_stored_twice(spark, tmp_path, topi
 
 def test_starting_at_the_latest_skips_the_backlog_only_once(spark, tmp_path):
     inbox = JsonLinesTopic(f"{tmp_path}/in box,1")
-    stores = IngestStores(archive=archive_store(f"{tmp_path}/archive"))
+    stores = IngestStores(archive=Archive(f"{tmp_path}/archive"))
     for minute in range(3):
         inbox.publish(messages(spark, payload(minute)))
         run_ingest(spark, inbox, stores, Subscription(f"{tmp_path}/progress", start="latest"))
     assert_same_rows(stores.archive.read(spark).select("timestamp"), [(at(1),), (at(2),)])
 
 
+def test_joining_at_the_latest_opens_no_file_of_the_backlog(spark, tmp_path, topic, subscription):
+    (tmp_path / "topic").mkdir()
+    (tmp_path / "topic" / "backlog.parquet").write_text("made up, and fatal to any reader")
+    stores, joining = IngestStores.under(str(tmp_path)), replace(subscription, start="latest")
+    run_ingest(spark, topic, stores, joining)
+    topic.land(messages(spark, payload(0), payload(60)))
+    run_ingest(spark, topic, stores, joining)
+    assert (stores.archive.read(spark).count(), stores.statistics.read(spark).count()) == (2, 5)
+
+
+def test_a_file_that_lands_with_an_old_date_is_archived(spark, tmp_path, subscription):
+    inbox, stores = tmp_path / "inbox", IngestStores(Archive(f"{tmp_path}/archive"))
+    inbox.mkdir()
+    for age_in_days in (0, 30):
+        file = inbox / f"{age_in_days}.json"
+        file.write_bytes(b"\n".join([payload()] * 2))
+        os.utime(file, (0, time.time() - age_in_days * 86_400))
+        run_ingest(spark, JsonLinesTopic(str(inbox)), stores, subscription)
+    assert stores.archive.read(spark).select("reading_id").distinct().count() == 4
+
+
+@pytest.mark.parametrize("old", [datetime(1969, 12, 31, 12), datetime(1901, 1, 1, 12)])
+def test_a_reading_before_1970_gets_its_windows(spark, tmp_path, topic, subscription, old):
+    stores = IngestStores(statistics=statistics_store(f"{tmp_path}/statistics"))
+    topic.land(messages(spark, payload(timestamp=old), payload()))
+    run_ingest(spark, topic, stores, subscription)
+    starts = [(old - timedelta(minutes=back),) for back in range(5)]
+    assert_same_rows(stores.statistics.read(spark).select("window_start"), starts)
+
+
 def test_undecodable_messages_can_be_kept(spark, tmp_path, topic, subscription):
     stores = IngestStores(quarantine=ParquetStore(f"{tmp_path}/quarantine"))
     topic.land(messages(spark, payload(), b"\xff made-up junk"))

@@ -14,6 +14,7 @@ JOBS = jobs()
 EXPECTED = expected_sql()
 ORDERED_BY = {
     "history_view": "timestamp",
+    "mixed_store_history": "timestamp",
     "metric_series": "timestamp",
     "responses_to_history": "timestamp",
     "latest_readings": "location",

@@ -1,8 +1,9 @@
 """The live view from refresh to refresh."""
 
 from barograph.streaming.live import LiveView, run_live_view
+from barograph.streaming.refresh_log import RefreshLog
 from tests.builders import at, messages, payload
-from tests.comparison import rows_of
+from tests.comparison import assert_same_rows, rows_of
 
 
 def test_the_view_follows_the_newest_readings_across_restarts(spark, tmp_path, topic):
@@ -56,3 +57,39 @@ def test_a_view_of_all_cities_leaves_out_nameless_readings(spark, tmp_path):
     view = LiveView(spark, str(tmp_path))
     view.refresh(messages(spark, payload(location=None), payload(location="")))
     assert rows_of(view.latest().select("location")) == [("",)]
+
+
+def test_the_feed_and_its_charts_keep_the_newest_messages_across_restarts(spark, tmp_path):
+    first = messages(spark, payload(0), payload(2, humidity=5), payload(2, humidity=5))
+    second = messages(spark, *[payload(1, location="Brill")] * 198, first_id=10)
+    for delivery in (first, second, second, first):
+        view = LiveView(spark, str(tmp_path), ["Ashby"])
+        view.refresh(delivery)
+    assert rows_of(view.feed().select("feed_rank", "message_id")) == [(1, 3), (2, 2)]
+    assert view.charts().count() == 8
+    humidity = view.charts().where("metric = 'humidity'").select("message_id", "value")
+    assert_same_rows(humidity, [(2, 5), (3, 5)])
+
+
+def test_the_log_has_one_row_per_refresh_and_city_and_never_steps_back(spark, tmp_path):
+    arrivals = [
+        (1, payload(5)),
+        (9, payload(6, wind_kph=50)),
+        (12, payload(-60, pressure_mb=900)),
+        (8, payload(0, location="Brill")),
+        (35, payload(7)),
+    ]
+    for batch_id, (second, value) in enumerate(arrivals):
+        log = RefreshLog(spark, str(tmp_path))
+        batch = messages(spark, value, first_id=batch_id, received_at=at(second / 60))
+        log.add(batch, batch_id)
+        log.add(batch, batch_id)
+    assert_same_rows(
+        log.read().select("refresh_at", "location", "timestamp", "advisories"),
+        [
+            (at(10 / 60), "Ashby", at(6), "wind"),
+            (at(20 / 60), "Ashby", at(6), "wind"),
+            (at(20 / 60), "Brill", at(0), ""),
+            (at(40 / 60), "Ashby", at(7), ""),
+        ],
+    )

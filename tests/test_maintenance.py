@@ -22,7 +22,7 @@ from tests.comparison import assert_same_rows, rows_of
 def test_a_second_compaction_finds_nothing_to_remove(spark, awkward_tables, tmp_path):
     first = rows_of(compact_archive(spark, awkward_tables, str(tmp_path)))
     kept = {day: after for day, _, _, _, after in first if after}
-    files = [path.parent.name for path in tmp_path.rglob("*.parquet")]
+    files = [path.parents[1].name for path in tmp_path.rglob("*.parquet")]
     assert len(kept) < len(first)
     assert sorted(files) == [f"event_date={day}" for day in sorted(kept)]
 

@@ -1,40 +1,25 @@
 """Stateful streams remember across restarts, and a repeated batch changes nothing."""
 
-from contextlib import contextmanager
+import random
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from barograph import schemas
+from barograph.sources import filesystem
+from barograph.sources.archive import Archive
 from barograph.sources.stores import ParquetStore
 from barograph.sources.versioned import VersionedTable
 from barograph.streaming.comparison import COMPARISON, run_comparison
 from barograph.streaming.cooldown import NOTIFICATION, run_cooldown
 from barograph.streaming.hourly import HourlySummary, run_hourly_summary
-from barograph.streaming.ingest import archive_store
 from barograph.streaming.silence import ALARM, run_silence_alarms
 from barograph.streaming.unique import run_unique_archive
-from tests.builders import at, messages, payload, table
+from tests.builders import at, crash_after, messages, payload, table
 from tests.comparison import assert_same_rows
 
 CRASH_POINTS = [(ParquetStore, "append_batch"), (VersionedTable, "replace")]
 
 
-@contextmanager
-def crash_after(owner, method):
-    """Let the job die right after a write, before Spark has recorded the batch as done."""
-    write = getattr(owner, method)
-
-    def write_and_crash(*arguments, **options):
-        write(*arguments, **options)
-        raise OSError("machine lost")
-
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(owner, method, write_and_crash)
-        with pytest.raises(StreamingQueryException, match="machine lost"):
-            yield
-
-
 @pytest.mark.parametrize("crash_point", CRASH_POINTS, ids=["output", "state"])
 def test_cooldowns_outlive_restarts_and_crashes(spark, tmp_path, topic, subscription, crash_point):
     store = ParquetStore(f"{tmp_path}/notifications", NOTIFICATION)
@@ -71,6 +56,23 @@ def test_stretches_outlive_restarts_and_crashes(spark, tmp_path, topic, subscrip
     assert_same_rows(store.read(spark), [("Ashby", at(0), at(120), at(240), 2)])
 
 
+@pytest.mark.usefixtures("tiny_slices")
+def test_a_busy_citys_notifications_equal_those_of_a_walk(spark, tmp_path, topic, subscription):
+    minutes = sorted(random.Random(0).choices(range(0, 700, 2), k=300))
+    expected, muted = [], 0
+    for minute in minutes:
+        if expected and at(minute - 30) < expected[-1][0]:
+            muted += 1
+        else:
+            expected.append((at(minute), muted))
+            muted = 0
+
+    store = ParquetStore(f"{tmp_path}/notifications", NOTIFICATION)
+    topic.land(messages(spark, *(payload(minute, humidity=99) for minute in minutes)))
+    run_cooldown(spark, topic, store, subscription)
+    assert_same_rows(store.read(spark).select("timestamp", "muted_before"), expected)
+
+
 def test_late_readings_revise_their_hour_once(spark, tmp_path, topic, subscription):
     def deliver(*values):
         summary = HourlySummary(spark, f"{tmp_path}/hourly")
@@ -87,7 +89,7 @@ def test_late_readings_revise_their_hour_once(spark, tmp_path, topic, subscripti
 
 
 def test_repeats_are_known_by_their_values_after_a_restart(spark, tmp_path, topic, subscription):
-    archive = archive_store(f"{tmp_path}/archive")
+    archive = Archive(f"{tmp_path}/archive")
 
     def deliver(*values):
         topic.land(messages(spark, *values))
@@ -96,7 +98,7 @@ def test_repeats_are_known_by_their_values_after_a_restart(spark, tmp_path, topi
     deliver(payload(0, location=None), payload(0, location=None), payload(9000))
     noon_elsewhere = "2024-01-30 20:00:00+08:00"
     respelled = payload(timestamp=noon_elsewhere, without="location", humidity=70, uv=1)
-    with crash_after(ParquetStore, "append"):
+    with crash_after(filesystem, "mark"):
         deliver(respelled, payload(0, location=None, humidity=71), payload(-9000))
     deliver()
     assert_same_rows(
@@ -117,6 +119,7 @@ def test_a_compared_hour_waits_for_the_slower_stream(spark, tmp_path, topic, sub
 
     topic.land(messages(spark, payload(0), payload(500)))
     assert measure(10, 32.0).isEmpty()
-    assert measure(70, 0.0).isEmpty(), "the feed has not reported since the restart"
-    topic.land(messages(spark, payload(501)))
+    assert measure(69.99, 0.0).isEmpty()
     assert_same_rows(measure(70, 0.0), [("Ashby", at(0), 1, 1, 30, 32, 2)])
+    topic.land(messages(spark, payload(1)))
+    assert measure(11, 0.0).count() == 1, "a finished hour takes no more rows"

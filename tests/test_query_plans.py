@@ -8,8 +8,10 @@ from barograph.operators.history import load_history
 from barograph.operators.messages import decode_messages
 from barograph.plans.catalogue import jobs
 from barograph.plans.timeline import NOW
+from barograph.sources.archive import Archive
 from barograph.sources.tables import Tables
-from barograph.streaming.ingest import archive_store
+from barograph.sources.workspace import materialize
+from barograph.streaming.cooldown import COOLDOWN, alert_instants, with_successors
 from tests.builders import settings
 
 JOBS = jobs()
@@ -27,7 +29,7 @@ def plan(spark, capsys):
 
 
 def test_a_range_query_prunes_dates_and_pushes_its_filters(spark, awkward_tables, tmp_path, plan):
-    store = archive_store(str(tmp_path))
+    store = Archive(str(tmp_path))
     store.append(Tables(spark, awkward_tables).readings())
     text = plan(load_history(spark, store, "24h", ["Ashby", "Brill"], NOW))
     assert re.search(r"PartitionFilters: \[[^\]]*event_date#\d+ >= 2024-01-30", text)
@@ -35,9 +37,31 @@ def test_a_range_query_prunes_dates_and_pushes_its_filters(spark, awkward_tables
     assert "In(location, [Ashby,Brill])" in text
 
 
-def test_a_range_reaches_the_scan_of_untyped_documents(spark, awkward_tables, plan):
-    text = plan(JOBS["history_trend_series"](spark, awkward_tables))
-    assert "Or(GreaterThanOrEqual(timestamp,2024-01-23),GreaterThanOrEqual(native_time," in text
+@pytest.mark.parametrize(
+    ("name", "day"),
+    [("history_trend_series", "2024-01-23"), ("history_range_coverage", "2023-12-31")],
+)
+def test_a_range_reaches_the_scan_of_untyped_documents(spark, awkward_tables, plan, name, day):
+    text = plan(JOBS[name](spark, awkward_tables))
+    assert f"Or(GreaterThanOrEqual(timestamp,{day}),GreaterThanOrEqual(native_time," in text
+
+
+def test_users_rules_are_applied_without_a_shuffle_of_readings(spark, awkward_tables, plan):
+    with settings(spark, NO_BROADCAST):
+        text = plan(JOBS["custom_rule_alerts"](spark, awkward_tables))
+    assert "partitioning" not in text
+
+
+@pytest.mark.usefixtures("tiny_slices")
+def test_alert_instants_are_not_shuffled_by_city_and_type_alone(spark, awkward_tables, plan):
+    instants = materialize(alert_instants(Tables(spark, awkward_tables).readings()))
+    text = plan(with_successors(instants, COOLDOWN))
+    first_shuffles = [
+        re.findall(r"Exchange hashpartitioning\(.*", text[: scan.start()])[-1]
+        for scan in re.finditer("FileScan", text)
+    ]
+    assert first_shuffles
+    assert all("_slice" in shuffle for shuffle in first_shuffles)
 
 
 def test_filters_do_not_multiply_the_json_parse(spark, awkward_tables, plan):

@@ -3,12 +3,17 @@
 import json
 import math
 
+import pytest
+from pyspark.sql import DataFrameWriter
+
 from barograph import schemas
+from barograph.operators.messages import decode_messages
 from barograph.operators.responses import judge_responses, responses_to_readings
+from barograph.sources.archive import Archive
 from barograph.sources.stores import ParquetStore
-from barograph.sources.topics import JsonLinesTopic, Subscription
-from barograph.streaming.ingest import IngestStores, archive_store, run_ingest, run_publisher
-from tests.builders import CALM, NOON, payload, table
+from barograph.sources.topics import JsonLinesTopic
+from barograph.streaming.ingest import run_publisher
+from tests.builders import CALM, NOON, at, crash_after, table
 from tests.comparison import assert_same_rows, rows_of
 
 
@@ -59,15 +64,22 @@ def test_a_response_that_landed_twice_gives_one_reading_but_equal_responses_all_
     assert rows_of(responses_to_readings(equal.union(equal))) == [(NOON, *CALM.values())] * 2
 
 
-def test_the_publisher_sends_only_new_responses_after_a_restart(spark, tmp_path):
+@pytest.mark.parametrize(
+    "crash_point",
+    [(DataFrameWriter, "text"), (JsonLinesTopic, "publish_batch"), (Archive, "append")],
+    ids=["written", "published", "noted"],
+)
+def test_the_publisher_sends_each_response_once_across_crashes(spark, tmp_path, crash_point):
     source = ParquetStore(f"{tmp_path}/responses", schemas.RESPONSE)
     topic = JsonLinesTopic(f"{tmp_path}/topic")
-    for names in (["Ashby"], ["Ashby", "Brill"]):
-        source.append(responses(spark, *((200, body(name)) for name in names)))
+    old, new = (1, at(-10**6), "asked", 200, body("Ashby")), (2, NOON, "asked", 200, body("Brill"))
+
+    def land(*rows):
+        source.append(table(spark, schemas.RESPONSE, rows))
         run_publisher(spark, source, topic, f"{tmp_path}/progress")
-    # A file that a failed attempt left behind is not part of the topic.
-    (tmp_path / "topic" / "part-uncommitted.txt").write_bytes(payload(location="Corve"))
 
-    stores = IngestStores(archive=archive_store(f"{tmp_path}/archive"))
-    run_ingest(spark, topic, stores, Subscription(f"{tmp_path}/progress"))
-    assert_same_rows(stores.archive.read(spark).select("location"), [("Ashby",), ("Brill",)])
+    land(old)
+    with crash_after(*crash_point):
+        land(new)
+    land(old, new)
+    assert_same_rows(decode_messages(topic.read(spark))[["location"]], [("Ashby",), ("Brill",)])

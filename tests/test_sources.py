@@ -4,17 +4,16 @@ from datetime import timedelta
 from types import SimpleNamespace
 
 import pytest
-from pyspark import SparkContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from barograph import schemas
+from barograph.sources import filesystem
 from barograph.sources.addresses import store_at, topic_at
-from barograph.sources.spreading import spread_if_narrow
 from barograph.sources.stores import ParquetStore
 from barograph.sources.topics import JsonLinesTopic, LandedTopic, Subscription, from_kafka_records
 from barograph.sources.versioned import VersionedTable
-from barograph.sources.workspace import job_folder
+from barograph.sources.workspace import Scratch, job_folder, materialize
 from tests.builders import NOON, messages, table
 from tests.comparison import assert_same_rows, rows_of
 
@@ -99,8 +98,9 @@ def test_a_versioned_table_combines_the_newest_revision_of_each_date(spark, tmp_
     assert_same_rows(stored.read_dates_of(notes(spark, (TODAY, "other"))), [(TODAY, "first")])
 
 
-def test_an_emptied_table_does_not_bring_back_an_earlier_runs_rows(spark, tmp_path):
+def test_an_emptied_table_does_not_bring_back_an_earlier_runs_rows(spark, tmp_path, start_new_run):
     VersionedTable(spark, str(tmp_path), NOTE, "day").replace(notes(spark, (TODAY, "gone")))
+    start_new_run()
     stored = VersionedTable(spark, str(tmp_path), NOTE, "day")
     stored.replace(notes(spark))
     for batch_id in range(3):
@@ -119,8 +119,11 @@ def test_a_failed_revision_is_invisible(spark, tmp_path):
     assert not stored.has_batch(1)
 
 
-def test_a_table_removes_only_versions_that_it_wrote_and_spares_the_one_being_read(spark, tmp_path):
+def test_a_run_removes_only_versions_that_it_wrote_and_spares_the_one_being_read(
+    spark, tmp_path, start_new_run
+):
     VersionedTable(spark, str(tmp_path), NOTE).replace(notes(spark, (TODAY, "earlier run")))
+    start_new_run()
     stored = VersionedTable(spark, str(tmp_path), NOTE)
     for note in ("one", "two", "three"):
         being_read = stored.read()
@@ -133,19 +136,17 @@ def test_a_table_removes_only_versions_that_it_wrote_and_spares_the_one_being_re
     assert rows_of(spark.read.parquet(left)) == [(TODAY, "earlier run")]
 
 
-def test_only_inputs_that_would_leave_cores_idle_are_dealt_out(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(SparkContext, "defaultParallelism", 8)
-
-    def is_dealt_out(rows, files):
-        path = f"{tmp_path}/{rows} rows in {files}"
-        spark.range(rows, numPartitions=files).select(F.xxhash64("id").alias("id")).write.save(path)
-        scan = spark.read.parquet(path)
-        return spread_if_narrow(scan, "id") is not scan
-
-    assert is_dealt_out(100_000, files=1)
-    assert not is_dealt_out(100, files=1)
-    assert not is_dealt_out(100_000, files=5)
-    assert not is_dealt_out(2_500_000, files=1)
+def test_scratch_tables_are_removed_and_nothing_else(spark, tmp_path):
+    result = materialize(notes(spark, (TODAY, "stays")))
+    with Scratch(spark) as scratch:
+        early, late = scratch.materialize(result), scratch.materialize(result)
+        scratch.release(early, result)
+        assert not filesystem.exists(spark, early.inputFiles()[0])
+        assert late.count() == 1
+    assert not filesystem.exists(spark, late.inputFiles()[0])
+    assert rows_of(result) == [(TODAY, "stays")]
+    filesystem.remove_own(spark, [str(tmp_path)])
+    assert tmp_path.exists()
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
