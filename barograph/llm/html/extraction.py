@@ -16,12 +16,12 @@ from barograph.llm.html.layouts import labelled_page
 from barograph.llm.trees import Boosting, Forest, fit_forest
 
 _HTML_BYTES = MEGABYTE
-_NODE_TREES = Boosting(trees=80, depth=5, learning_rate=0.25, row_share=0.4, feature_share=0.4)
+_NODE_TREES = Boosting(trees=100, depth=6, learning_rate=0.25, row_share=0.5, feature_share=0.25)
 _EXAMPLES = "lot long, is_main boolean, features array<float>"
 
 
 def fit_extractor(
-    pages: DataFrame, sample_pages: int = 100, composed_pages: int = 1_000, max_nodes: int = 80_000
+    pages: DataFrame, sample_pages: int = 100, composed_pages: int = 2_000, max_nodes: int = 80_000
 ) -> Forest:
     """Learn which nodes hold main text, from composed pages and a sample of ``pages``.
 

@@ -74,19 +74,28 @@ class NodeTable:
 
 def node_features(table: NodeTable) -> np.ndarray:
     """One row per node."""
-    density = _density(table)
+    density, unit = _density(table), _outermost_wrapper(table)
+    siblings = {name: values[unit] for name, values in _siblings(table, density).items()}
+    own, container = density | siblings, table.parent[unit]
     features = {
         **table.is_a,
         **{f"below_{group}": table.on_path(marks) for group, marks in table.is_a.items()},
-        **density,
-        **{f"parent_{name}": values[table.parent] for name, values in density.items()},
+        **own,
+        **{f"container_{name}": values[container] for name, values in own.items()},
         **_attribute_tokens(table),
-        **_siblings(table, density),
         **_position(table),
     }
     return np.column_stack([values.astype(np.float32) for values in features.values()])
 
 
+def _outermost_wrapper(table: NodeTable) -> np.ndarray:
+    """Each node's highest ancestor that holds no other text, whose siblings count as its own."""
+    wrapper = np.where(table.blocks[table.parent] == table.blocks, table.parent, table.index)
+    for _ in range(int(table.depth.max()).bit_length()):
+        wrapper = wrapper[wrapper]
+    return wrapper
+
+
 def _density(table: NodeTable) -> Features:
     """Prose is text outside links."""
     tags = table.in_subtree(table.field("inline_tags") + ~table.is_a["text"])
@@ -179,8 +188,8 @@ def _headline(table: NodeTable) -> np.ndarray:
     is_heading = table.is_a["headline"] | table.is_a["heading"]
     in_content = table.on_path(table.roles & CONTENT > 0) > 0
     in_frame = table.on_path(table.roles & (FURNITURE | HEADER) > 0) > 0
-    rank = 3 + 3 * table.is_a["headline"] + 2 * in_content - 2 * in_frame
-    return table.best_in_page(is_heading * (rank + table.page_share(table.prose[table.parent])))
+    rank = is_heading * (2 + 3 * table.is_a["headline"] + 2 * in_content - 2 * in_frame)
+    return table.best_in_page(rank + (rank > 0) * table.page_share(table.prose[table.parent]))
 
 
 def _container(table: NodeTable, inner: np.ndarray) -> np.ndarray:

@@ -6,6 +6,7 @@ names, or not at all. The features see no words, so the text is filler.
 """
 
 import random
+from collections.abc import Callable
 
 from barograph.llm.html.dom import LABEL_ATTRIBUTE
 from barograph.llm.html.hints import ROLE_WORDS
@@ -18,6 +19,8 @@ _SEMANTIC_TAGS = {
     "form": "form",
     "footer": "footer",
 }
+# How paragraphs are marked up, and how often.
+_PARAGRAPH_STYLES = {"<p>{}</p>": 7, "<div>{}</div>": 2, "<div><p>{}</p></div>": 1, "{}<br><br>": 1}
 
 
 def labelled_page(seed: int) -> str:
@@ -36,7 +39,8 @@ class _Composer:
     def page(self) -> str:
         above = self._some(0.6, self._header, self._menu, self._notice, self._advert)
         below = self._some(0.4, self._related, self._comments, self._form, self._advert)
-        columns = [self._wrapped(self._some(0.2, self._menu) + self._article() + below)]
+        article = self._loose_article() if self._chance(0.1) else self._article()
+        columns = [self._wrapped(self._some(0.2, self._menu) + article + below)]
         for _ in range(self._random.choice([0, 1, 1, 2])):
             columns.insert(self._random.choice([0, len(columns)]), self._sidebar())
         if self._chance(0.15):
@@ -45,7 +49,7 @@ class _Composer:
         return self._wrapped(above + self._wrapped("".join(columns)) + closing)
 
     def _article(self) -> str:
-        template = self._random.choices(["<p>{}</p>", "<div>{}</div>", "{}<br><br>"], [7, 2, 1])[0]
+        template = self._random.choices(list(_PARAGRAPH_STYLES), _PARAGRAPH_STYLES.values())[0]
         variety = self._random.choice([0, 0.15, 0.4])
         blocks = []
         for _ in range(self._count(1.7, 40)):
@@ -53,10 +57,7 @@ class _Composer:
                 blocks.append(self._insert())
             blocks.append(template.format(self._paragraph()))
             blocks.append(self._some(0.02, self._advert, self._related, self._form))
-        if self._chance(0.15):
-            sections = (blocks[start : start + 6] for start in range(0, len(blocks), 6))
-            blocks = [f"<section>{self._heading()}{''.join(part)}</section>" for part in sections]
-        body = "".join(blocks)
+        body = self._in_sections(blocks) if self._chance(0.25) else "".join(blocks)
         if self._chance(0.3):
             body = f"<div{self._name('content')}>{body}</div>"
 
@@ -67,6 +68,22 @@ class _Composer:
         ending = self._some(0.08, self._related, self._comments)
         return self._part("content", title + body + ending, main=True)
 
+    def _loose_article(self) -> str:
+        """A title and paragraphs that no element holds together."""
+        blocks = [("h1", self._words(self._count(2, 16)))]
+        blocks += [("p", self._paragraph()) for _ in range(self._count(1.7, 40))]
+        return "".join(f'<{tag} {LABEL_ATTRIBUTE}="1">{text}</{tag}>' for tag, text in blocks)
+
+    def _in_sections(self, blocks: list[str]) -> str:
+        tag, size = self._random.choice(["section", "div"]), self._random.randint(4, 16)
+        headed, broken = self._random.choice([(1, 0), (0, 0), (0, 0.7)])
+        sections = ["".join(blocks[start : start + size]) for start in range(0, len(blocks), size)]
+        return "".join(
+            f"<{tag}>{self._some(headed, self._heading)}{section}</{tag}>"
+            + self._some(broken, self._advert)
+            for section in sections
+        )
+
     def _insert(self) -> str:
         """What an article has between its paragraphs."""
         rows = range(self._random.randint(2, 5))
@@ -115,7 +132,7 @@ class _Composer:
         return self._part("footer", self._some(0.4, self._menu, self._blurb) + text)
 
     def _comments(self) -> str:
-        author = self._random.choice(["", "<b>{}</b>", "<div>{}</div>", '<a href="#">{}</a>'])
+        author = self._random.choice(["", *["<b>{}</b>", "<div>{}</div>", "<a href>{}</a>"] * 3])
         reply = self._random.choice(["", self._link()])
         opening = self._random.choice([f"<div{self._name('comments')}>"] * 4 + ["<li>", ""])
         closing = {"": "", "<li>": "</li>"}.get(opening, "</div>")
@@ -151,7 +168,8 @@ class _Composer:
         return f'<a href="#">{self._words(self._count(wordiness, 14))}</a>'
 
     def _heading(self) -> str:
-        return f"<h3>{self._words(self._count(1.2, 10))}</h3>"
+        level = self._random.randint(2, 4)
+        return f"<h{level}>{self._words(self._count(1.2, 10))}</h{level}>"
 
     def _blurb(self) -> str:
         return f"<p>{self._prose(2.8)}</p>"
@@ -166,7 +184,7 @@ class _Composer:
     def _words(self, count: int) -> str:
         return " ".join(["x" * self._random.randint(3, 8)] * count)
 
-    def _some(self, chance: float, *parts) -> str:
+    def _some(self, chance: float, *parts: Callable[[], str]) -> str:
         """Each of the parts with the given chance, in any order."""
         shuffled = self._random.sample(parts, len(parts))
         return "".join(part() for part in shuffled if self._chance(chance))
