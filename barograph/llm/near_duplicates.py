@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -25,6 +25,7 @@ from barograph.operators.joins import lookup
 from barograph.sources.workspace import Scratch, materialize
 
 _TEXT_BYTES = 4 * MEGABYTE
+_PARITY_WORDS = 4
 
 
 @dataclass(frozen=True)
@@ -82,8 +83,9 @@ def _grouped(documents: DataFrame, similarity: Similarity) -> DataFrame:
         links = _confirmed(pairs, sets, similarity.percent)
         groups = scratch.materialize(connected_components(candidates.select("node"), links))
         unsettled = scratch.materialize(_unsettled(pairs, groups))
-        prefixes = scratch.materialize(_prefixes(sets, unsettled, similarity.percent))
-        further = scratch.materialize(_pairs_across_groups(prefixes))
+        passages = _open_passages(sets, unsettled)
+        prefixes = scratch.materialize(_prefixes(passages, similarity.percent))
+        further = scratch.materialize(_pairs_across_groups(prefixes, similarity.percent))
         groups = _merged(groups, _confirmed(further, sets, similarity.percent))
 
         label = "fingerprint", F.coalesce("component", "node").alias("group")
@@ -191,55 +193,91 @@ def _unsettled(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     return groups.join(followers, "node", "left_semi")
 
 
-def _prefixes(sets: DataFrame, unsettled: DataFrame, percent: int) -> DataFrame:
-    """The shingles that could be the rarest one that a node shares with a partner in another
-    group (Xiao, Wang, Lin and Yu, 2008). ``reach`` is the largest size of such a partner.
+def _open_passages(sets: DataFrame, unsettled: DataFrame) -> DataFrame:
+    """What each node shares with nodes of other groups, which alone can link it to them.
 
-    Shingles that only one group has are left out. A node that merely shares a passage with many
-    others has too few of the rest, and so has no prefix at all.
+    Shingles that exactly the same nodes hold, like those of a repeated line, count as one
+    ``passage`` of their number's ``weight``. Each shingle flips one bit of its ``parity``.
     """
     postings = sets.join(broadcast_if_small(unsettled), "node").select(
         "node",
         "component",
         F.size("shingles").cast("long").alias("size"),
-        F.explode("shingles").alias("shingle"),
+        F.explode("shingles").alias("passage"),
     )
-    several_groups = F.min("component") != F.max("component")
-    spread = postings.groupBy("shingle").agg(F.when(several_groups, F.count("*")).alias("holders"))
-    rarest_first = (
-        lookup(postings, spread.dropna(), ["shingle"])
-        .groupBy("node", "component", "size")
-        .agg(F.sort_array(F.collect_list(F.struct("holders", "shingle")))["shingle"].alias("open"))
-        .where(100 * F.size("open").cast("long") >= percent * F.col("size"))
-        .select("*", F.posexplode("open").alias("place", "shingle"))
+    shingles = postings.groupBy("passage").agg(
+        F.count("*").alias("holders"),
+        F.bit_xor(F.xxhash64("node")).alias("held_by"),
+        (F.min("component") != F.max("component")).alias("is_open"),
     )
-    most_in_common = (F.size("open") - F.col("place")).cast("long")
-    reach = F.floor((100 + percent) * most_in_common / percent) - F.col("size")
-    possible = rarest_first.where(100 * most_in_common >= percent * F.col("size"))
-    return possible.select("shingle", "node", "component", "size", reach.alias("reach"))
+    word = F.pmod(F.shiftright("passage", 6), F.lit(_PARITY_WORDS))
+    bit = F.expr("shiftleft(1L, int(passage & 63))")
+    parity = (F.bit_xor(F.when(word == index, bit).otherwise(0)) for index in range(_PARITY_WORDS))
+    passages = shingles.where("is_open").groupBy("holders", "held_by").agg(
+        F.min("passage").alias("passage"),
+        F.count("*").alias("weight"),
+        F.array(*parity).alias("parity"),
+    )
+    return postings.join(passages.drop("held_by"), "passage")
 
 
-def _pairs_across_groups(prefixes: DataFrame) -> DataFrame:
-    """Nodes of different groups that are within each other's reach at some shingle.
+def _prefixes(passages: DataFrame, percent: int) -> DataFrame:
+    """The passages that could be the rarest one that a node shares with a partner (Xiao, Wang,
+    Lin and Yu, 2008). ``reach`` is the largest size of such a partner.
 
-    The larger node is first held against one summary per group, so a large group's members never
-    meet each other, nor a node that cannot reach any of them.
+    A node that merely shares some boilerplate with many others has no prefix at all. Nodes have
+    the same ``template`` if they have the same open passages.
+    """
+    node = Window.partitionBy("node")
+    commonest_first = node.orderBy(F.desc("holders"), "passage")
+    most_in_common = F.col("most_in_common")
+    reach = F.floor((100 + percent) * most_in_common / percent) - F.col("size")
+    parity = (F.bit_xor(F.col("parity")[index]).over(node) for index in range(_PARITY_WORDS))
+    totals = {
+        "most_in_common": F.sum("weight").over(commonest_first),
+        "template": F.bit_xor(F.xxhash64("passage")).over(node),
+        "open": F.sum("weight").over(node),
+        "parity": F.array(*parity),
+    }
+    possible = passages.withColumns(totals).where(100 * most_in_common >= percent * F.col("size"))
+    return possible.withColumn("reach", reach).drop("holders", "weight", "most_in_common")
+
+
+def _pairs_across_groups(prefixes: DataFrame, percent: int) -> DataFrame:
+    """Pairs from different groups that are enough to find all groups that belong together.
+
+    What links to a node also links to the smallest node of the same template, so only those are
+    targets. A node is first held against one summary of each group's targets. So a large group's
+    members never meet each other, nor a node that cannot reach any of them.
     """
-    smaller = prefixes.where(F.col("reach") >= F.col("size")).toDF(
-        "shingle", "target", "group", "target_size", "target_reach"
+    smallest = prefixes.groupBy("template").agg(F.min_by("node", "size").alias("node"))
+    targets = prefixes.join(smallest, "node", "left_semi").select(
+        "passage",
+        F.col("node").alias("target"),
+        F.col("component").alias("group"),
+        *(F.col(name).alias(f"target_{name}") for name in ("size", "reach", "open", "parity")),
     )
-    summaries = smaller.groupBy("shingle", "group").agg(
+    summaries = targets.groupBy("passage", "group").agg(
         F.min("target_size").alias("target_size"), F.max("target_reach").alias("target_reach")
     )
-    in_reach = (F.col("target_size") <= F.least("size", "reach")) & (
-        F.col("size") <= F.col("target_reach")
-    )
-    promising = prefixes.join(summaries, "shingle").where(
+    in_reach = (F.col("target_size") <= F.col("reach")) & (F.col("size") <= F.col("target_reach"))
+    promising = prefixes.join(summaries, "passage").where(
         (F.col("component") != F.col("group")) & in_reach
     )
-    met = promising.drop("target_size", "target_reach").join(smaller, ["shingle", "group"])
+    met = promising.drop("target_size", "target_reach").join(targets, ["passage", "group"])
     ends = F.least("node", "target").alias("source"), F.greatest("node", "target").alias("target")
-    return met.where(in_reach).select(*ends).distinct()
+    return met.where(in_reach & _parities_allow(percent)).select(*ends).distinct()
+
+
+def _parities_allow(percent: int) -> Column:
+    """Each bit in which two parities differ proves a shingle that only one of the nodes has
+    (Sandes, Teodoro and Melo, 2020), which rules out most pairs before their sets are fetched."""
+    differing = sum(
+        F.bit_count(F.col("parity")[index].bitwiseXOR(F.col("target_parity")[index]))
+        for index in range(_PARITY_WORDS)
+    )
+    twice_common = F.col("open") + F.col("target_open") - differing
+    return (100 + percent) * twice_common >= 2 * percent * (F.col("size") + F.col("target_size"))
 
 
 def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
