@@ -2,10 +2,14 @@
 
 import heapq
 import math
+import random
 from bisect import insort
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
+_REGROUPED = 3
+_PATIENCE = 16
+
 
 class Window(NamedTuple):
     load: int
@@ -13,7 +17,7 @@ class Window(NamedTuple):
 
 
 def balance(items: Iterable[int], lengths: Sequence[int], count: int) -> list[Window]:
-    """Share one or more items out over at most ``count`` near-equal windows, lightest first.
+    """Share items out over at most ``count`` near-equal windows, lightest first.
 
     Each item starts as a partition of its own, with all other windows empty. The two partitions
     with the widest spread are then merged so that their imbalances cancel, until one is left.
@@ -25,32 +29,46 @@ def balance(items: Iterable[int], lengths: Sequence[int], count: int) -> list[Wi
         merged = _merge(one, other, count)
         lightest = merged[0].load if len(merged) == count else 0
         heapq.heappush(heap, (lightest - merged[-1].load, number, merged))
-    return heap[0][2]
+    return heap[0][2] if heap else []
 
 
 def fill_windows(lengths: Sequence[int], capacity: int, slack: int) -> list[Window]:
     """Put every item into a window of at most ``capacity``.
 
-    Balancing starts with the fewest windows that could hold the items. While one overflows, those
-    that are full to within ``slack`` are closed, and the rest is balanced again over as many as
-    it needs, or over one window more if none could be closed.
+    The items are first balanced over the fewest windows that could hold them. While some overflow,
+    those that are full to within ``slack`` are closed, and the others are balanced again a few at
+    a time. Whenever that stops reducing the overflow, the number of windows rises.
     """
     if not all(0 < length <= capacity for length in lengths):
         raise ValueError(f"lengths must be from 1 to {capacity}")
     closed = [Window(capacity, [item]) for item, size in enumerate(lengths) if size == capacity]
     items = [item for item, size in enumerate(lengths) if size < capacity]
-    extra = 0
-    while items:
-        fewest = math.ceil(sum(lengths[item] for item in items) / capacity)
-        windows = balance(items, lengths, fewest + extra)
-        if windows[-1].load <= capacity:
-            return closed + windows
-        full = [window for window in windows if capacity - slack <= window.load <= capacity]
-        placed = {item for window in full for item in window.items}
-        items = [item for item in items if item not in placed]
-        closed += full
-        extra = 0 if full else extra + 1
-    return closed
+    windows = balance(items, lengths, math.ceil(sum(lengths) / capacity) - len(closed))
+
+    shuffle, to_beat, idle_rounds = random.Random(0).shuffle, math.inf, 0
+    while overflows := [window.load - capacity for window in windows if window.load > capacity]:
+        closed += [window for window in windows if 0 <= capacity - window.load <= slack]
+        windows = [window for window in windows if not 0 <= capacity - window.load <= slack]
+        shuffle(windows)
+        idle_rounds += 1
+        if idle_rounds == _PATIENCE:
+            windows = _with_more(windows, math.ceil(len(overflows) / _PATIENCE), lengths)
+        if idle_rounds == _PATIENCE or sum(overflows) < to_beat:
+            to_beat, idle_rounds = 0.9 * sum(overflows), 0
+        few = (windows[start : start + _REGROUPED] for start in range(0, len(windows), _REGROUPED))
+        windows = [window for some in few for window in _rebalanced(some, lengths, len(some))]
+    return closed + windows
+
+
+def _with_more(windows: list[Window], added: int, lengths: Sequence[int]) -> list[Window]:
+    """Split as many of the heaviest windows in two."""
+    heaviest = heapq.nlargest(added, windows)
+    others = [window for window in windows if window not in heaviest]
+    return others + _rebalanced(heaviest, lengths, 2 * added)
+
+
+def _rebalanced(windows: list[Window], lengths: Sequence[int], count: int) -> list[Window]:
+    return balance((item for window in windows for item in window.items), lengths, count)
 
 
 def _merge(one: list[Window], other: list[Window], count: int) -> list[Window]:

@@ -65,7 +65,7 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY, group_size: int =
     def place(group: pa.Table) -> pa.Table:
         group = group.sort_by("rank")
         lengths = group["length"].to_numpy()
-        windows = fill_windows(lengths.tolist(), capacity, slack=capacity // 64)
+        windows = fill_windows(lengths.tolist(), capacity, slack=capacity // 100)
         order = np.concatenate([window.items for window in windows])
         numbers = owners_of([len(window.items) for window in windows])
         window_starts = offsets_of([window.load for window in windows])
