@@ -2,7 +2,7 @@
 
 import json
 from functools import cached_property
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +21,9 @@ _WORDS_PER_CALL = 128
 class ByteLevelTokenizer:
     """Gives the ids of ``tokenizers`` with ``add_special_tokens=False``, several times faster.
 
-    Such a tokenizer always starts a new token at a space that a visible character follows. Texts
-    are cut there, and each distinct word of a batch is encoded only once.
+    Such a tokenizer always starts a new token at a space that a visible character follows, where
+    a run of letters ends, and at a line break after a visible character. Texts are cut at those of
+    these places that two bytes give away, and each distinct word of a batch is encoded only once.
     """
 
     def __init__(self, path: str | None = None) -> None:
@@ -33,6 +34,9 @@ class ByteLevelTokenizer:
         self._added = {token["id"]: token["content"].encode() for token in settings["added_tokens"]}
         self._opens_word = np.arange(256) > _SPACE
         self._opens_word[[*_WIDE_SPACE_LEADS, *(text[0] for text in self._added.values())]] = False
+        self._ends_word = _word_ending_pairs()
+        for pair in chain.from_iterable(map(pairwise, self._added.values())):
+            self._ends_word[pair] = False
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts end to end, and how many each text has."""
@@ -57,10 +61,11 @@ class ByteLevelTokenizer:
         return Tokenizer.from_str(self._definition)
 
     def _word_starts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """For each byte boundary, whether a space and a visible character of one text follow."""
+        """For each byte boundary, whether a token is sure to start there."""
         starts = np.zeros(len(data) + 1, bool)
         starts[:-2] = (data[:-1] == _SPACE) & self._opens_word[data[1:]]
         starts[offsets - 1] = False
+        starts[1:-1] |= self._ends_word[data[:-1], data[1:]]
         return starts
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
@@ -74,6 +79,15 @@ class ByteLevelTokenizer:
         return lists_of(ids, np.diff(np.searchsorted(offsets_of(self.token_bytes[ids]), offsets)))
 
 
+def _word_ending_pairs() -> np.ndarray:
+    """For each two bytes, whether they are ASCII characters that no token spans."""
+    is_letter = np.array([chr(code).isalpha() for code in range(128)])
+    pairs = np.zeros((256, 256), bool)
+    pairs[:128, :128] = np.outer(is_letter, ~is_letter)
+    pairs[_SPACE + 1 : 128, ord("\n")] = True
+    return pairs
+
+
 def _is_plain_byte_level(settings: dict) -> bool:
     splitter = settings["pre_tokenizer"] or {}
     return (
@@ -82,7 +96,7 @@ def _is_plain_byte_level(settings: dict) -> bool:
         and not splitter["add_prefix_space"]
         and not any(settings[step] for step in ("normalizer", "truncation", "padding"))
         and not any(
-            " " in token["content"] or token["lstrip"] or token["rstrip"]
+            " " in token["content"] or token["lstrip"] or token["rstrip"] or token["single_word"]
             for token in settings["added_tokens"]
         )
     )
