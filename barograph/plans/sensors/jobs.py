@@ -8,7 +8,7 @@ from barograph.operators import measurements
 from barograph.schemas import MEASUREMENT
 from barograph.sources.tables import Tables
 from barograph.sources.versioned import VersionedTable
-from barograph.sources.workspace import job_folder
+from barograph.sources.workspace import cached, job_folder
 
 
 def validate_measurements(
@@ -19,9 +19,9 @@ def validate_measurements(
     clean = VersionedTable(spark, f"{folder}/clean", MEASUREMENT)
     quarantine = VersionedTable(spark, f"{folder}/quarantine", f"{MEASUREMENT}, verdict string")
 
-    judged = measurements.judge_measurements(tables.measurements(), tables.sensors())
-    clean.replace(judged.where(F.col("verdict") == "ok").drop("verdict"))
-    quarantine.replace(judged.where(F.col("verdict") != "ok"))
+    with cached(measurements.judge_measurements(tables.measurements(), tables.sensors())) as judged:
+        clean.replace(judged.where(F.col("verdict") == "ok").drop("verdict"))
+        quarantine.replace(judged.where(F.col("verdict") != "ok"))
 
     passed = clean.read().withColumn("verdict", F.lit("ok"))
     return measurements.verdict_counts(passed.unionByName(quarantine.read()))

@@ -60,13 +60,7 @@ class Archive:
 
     def read(self, spark: SparkSession, snapshot: Snapshot | None = None) -> DataFrame:
         """The rows of a snapshot, by default of the whole archive, with their ``event_date``."""
-        snapshot = self.snapshot(spark) if snapshot is None else snapshot
-        schema = f"{self.schema}, {DATE_COLUMN} date"
-        if not snapshot:
-            return empty_table(spark, schema)
-        folders = [part.path for parts in snapshot.values() for part in parts]
-        reader = spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*folders).drop("part")
+        return self._stored_rows(spark, self.snapshot(spark) if snapshot is None else snapshot)
 
     def read_since(self, spark: SparkSession, start: datetime) -> DataFrame:
         """The rows, without opening the folders of dates before that of ``start``."""
@@ -116,6 +110,11 @@ class Archive:
                     filesystem.create_folder(spark, part.path)
                 filesystem.mark(spark, f"{part.path}/_SUCCESS")
 
+    def merge_parts(self, spark: SparkSession) -> None:
+        """Rewrite each date that has several parts as one, with the same rows."""
+        scattered = {day: parts for day, parts in self.snapshot(spark).items() if len(parts) > 1}
+        self.replace(scattered, self._stored_rows(spark, scattered))
+
     def outdated_parts(self, spark: SparkSession) -> list[str]:
         """The folders that rewritten parts stand for, and that new readers no longer open."""
         return [
@@ -135,6 +134,14 @@ class Archive:
                 if not filesystem.children(spark, newest.folder):
                     filesystem.remove_own(spark, [newest.folder], with_content=False)
 
+    def _stored_rows(self, spark: SparkSession, snapshot: Snapshot) -> DataFrame:
+        schema = f"{self.schema}, {DATE_COLUMN} date"
+        if not snapshot:
+            return empty_table(spark, schema)
+        folders = [part.path for parts in snapshot.values() for part in parts]
+        reader = spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*folders).drop("part")
+
     def _time(self) -> Column:
         return F.col("timestamp")
 

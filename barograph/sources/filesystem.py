@@ -26,7 +26,11 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     filesystem, target = _resolve(spark, folder)
     if not filesystem.exists(target):
         return []
-    return sorted(status.getPath().getName() for status in filesystem.listStatus(target))
+    # One joined text crosses from the JVM far faster than thousands of objects.
+    statuses = filesystem.listStatus(target)
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    listing = _java_class(spark, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths)
+    return sorted(path.rpartition("/")[2] for path in listing.mkString("\0").split("\0") if path)
 
 
 def streamable(spark: SparkSession, path: str) -> str:
@@ -103,5 +107,9 @@ def remove_own(spark: SparkSession, folders: Iterable[str], with_content: bool =
 
 
 def _resolve(spark: SparkSession, path: str):
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
+
+
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)

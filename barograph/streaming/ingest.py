@@ -23,6 +23,8 @@ from barograph.sources.topics import Subscription, Topic, WritableTopic
 from barograph.sources.workspace import cached
 from barograph.streaming.runner import Writers, follow, run_queries
 
+_BATCHES_PER_MERGE = 100
+
 
 @dataclass(frozen=True)
 class IngestStores:
@@ -94,6 +96,9 @@ def run_publisher(
             unseen = readings.join(published.read_around(readings), "response_id", "left_anti")
             destination.publish_batch(encode_messages(unseen), batch_id)
             published.append_batch(unseen, batch_id)
+        if (batch_id + 1) % _BATCHES_PER_MERGE == 0:
+            published.merge_parts(spark)
+            published.release_outdated(spark)
 
     writer = source.stream(spark).writeStream.foreachBatch(publish)
     run_queries({"publisher": writer}, Subscription(progress_dir, every=every))

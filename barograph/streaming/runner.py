@@ -58,7 +58,7 @@ def follow(
         joining = {
             name: writer
             for name, writer in writers_of(nothing).items()
-            if not filesystem.children(spark, f"{subscription.progress_dir}/{name}/commits")
+            if _is_joining(spark, f"{subscription.progress_dir}/{name}")
         }
         run_queries(joining, replace(subscription, every=None))
     run_queries(writers_of(topic.stream(spark, subscription)), subscription)
@@ -79,6 +79,15 @@ def run_batches(
     follow(spark, topic, subscription, lambda stream: {name: stream.writeStream.foreachBatch(step)})
 
 
+def _is_joining(spark: SparkSession, progress: str) -> bool:
+    """Whether a query has yet to finish skipping. One that began at the earliest never skips."""
+    marker = f"{progress}/joined_at_latest"
+    if not filesystem.children(spark, f"{progress}/offsets"):
+        filesystem.mark(spark, marker)
+    has_committed = filesystem.children(spark, f"{progress}/commits")
+    return filesystem.exists(spark, marker) and not has_committed
+
+
 @contextmanager
 def _deferred_interrupts() -> Iterator[threading.Event]:
     """Note stop signals during a block, and raise ``KeyboardInterrupt`` only after it.

@@ -10,12 +10,13 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from barograph.sources import filesystem
 from barograph.sources.archive import Archive
 from barograph.sources.stores import ParquetStore
 from barograph.sources.topics import JsonLinesTopic, LandedTopic, Subscription
 from barograph.streaming.ingest import IngestStores, run_ingest, statistics_store
 from barograph.streaming.runner import run_queries
-from tests.builders import at, messages, payload
+from tests.builders import at, crash_after, messages, payload
 from tests.comparison import assert_same_rows, rows_of
 
 OFTEN = timedelta(milliseconds=100)
@@ -84,6 +85,17 @@ def test_joining_at_the_latest_opens_no_file_of_the_backlog(spark, tmp_path, top
     assert (stores.archive.read(spark).count(), stores.statistics.read(spark).count()) == (2, 5)
 
 
+def test_a_restart_at_the_latest_finishes_an_interrupted_first_batch(
+    spark, tmp_path, topic, subscription
+):
+    stores = IngestStores(Archive(f"{tmp_path}/archive"))
+    topic.land(messages(spark, payload()))
+    with crash_after(filesystem, "put_in_place"):
+        run_ingest(spark, topic, stores, subscription)
+    run_ingest(spark, topic, stores, replace(subscription, start="latest"))
+    assert stores.archive.read(spark).count() == 1
+
+
 def test_a_file_that_lands_with_an_old_date_is_archived(spark, tmp_path, subscription):
     inbox, stores = tmp_path / "inbox", IngestStores(Archive(f"{tmp_path}/archive"))
     inbox.mkdir()

@@ -12,6 +12,7 @@ from barograph.operators.responses import judge_responses, responses_to_readings
 from barograph.sources.archive import Archive
 from barograph.sources.stores import ParquetStore
 from barograph.sources.topics import JsonLinesTopic
+from barograph.streaming import ingest
 from barograph.streaming.ingest import run_publisher
 from tests.builders import CALM, NOON, at, crash_after, table
 from tests.comparison import assert_same_rows, rows_of
@@ -69,17 +70,20 @@ def test_a_response_that_landed_twice_gives_one_reading_but_equal_responses_all_
     [(DataFrameWriter, "text"), (JsonLinesTopic, "publish_batch"), (Archive, "append")],
     ids=["written", "published", "noted"],
 )
-def test_the_publisher_sends_each_response_once_across_crashes(spark, tmp_path, crash_point):
+def test_each_response_is_published_once_across_crashes(spark, tmp_path, monkeypatch, crash_point):
+    monkeypatch.setattr(ingest, "_BATCHES_PER_MERGE", 2)
     source = ParquetStore(f"{tmp_path}/responses", schemas.RESPONSE)
     topic = JsonLinesTopic(f"{tmp_path}/topic")
-    old, new = (1, at(-10**6), "asked", 200, body("Ashby")), (2, NOON, "asked", 200, body("Brill"))
+    fetches = {"Ashby": at(-1_000_000), "Brill": at(0), "Corve": at(1)}
+    rows = [(number, fetches[name], name, 200, body(name)) for number, name in enumerate(fetches)]
 
-    def land(*rows):
-        source.append(table(spark, schemas.RESPONSE, rows))
+    def land(landed):
+        source.append(table(spark, schemas.RESPONSE, landed))
         run_publisher(spark, source, topic, f"{tmp_path}/progress")
 
-    land(old)
+    land(rows[:2])
     with crash_after(*crash_point):
-        land(new)
-    land(old, new)
-    assert_same_rows(decode_messages(topic.read(spark))[["location"]], [("Ashby",), ("Brill",)])
+        land(rows[2:])
+    land(rows)
+    sent = decode_messages(topic.read(spark)).select("location", "timestamp")
+    assert_same_rows(sent, list(fetches.items()))
