@@ -51,13 +51,13 @@ def top_k(
 
     Every vector is a candidate, with score 0 if it shares no term, except those with the query's
     own id if ``exclude_self``. Ties go to the smaller vec_id. Rows with a null anywhere or with
-    arrays of unequal length take no part. Repeated corpus rows are separate candidates, and
-    queries that share an id share one ranking. Scores are exact and stop at the limits of a long.
-    An empty table gives no rows, and other columns are ignored.
+    arrays of unequal length take no part. Repeated corpus rows are separate candidates, a repeated
+    query counts once, and different queries with one id share a ranking. Scores are exact and stop
+    at the limits of a long. An empty table gives no rows, and other columns are ignored.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    queries, corpus = _numbered(queries), _numbered(corpus)
+    queries, corpus = _numbered(_usable(queries).distinct()), _numbered(_usable(corpus))
     blocks = max(1, math.ceil(queries.count() / block_rows))
     cores = corpus.sparkSession.sparkContext.defaultParallelism
     shards = max(math.ceil(cores / blocks), math.ceil(corpus.count() / shard_rows))
@@ -110,18 +110,16 @@ class _Postings:
         return slice(None), column
 
 
-def _numbered(vectors: DataFrame) -> DataFrame:
-    """The usable rows with a stored number each, which spreads even identical rows evenly."""
+def _usable(vectors: DataFrame) -> DataFrame:
     complete = F.forall(F.concat("terms", "weights"), lambda value: value.isNotNull())
     usable = F.col("vec_id").isNotNull() & complete & (F.size("terms") == F.size("weights"))
-    return materialize(
-        vectors.where(usable).select(
-            F.col("vec_id").cast("long"),
-            F.col("terms").cast("array<long>"),
-            F.col("weights").cast("array<long>"),
-            F.monotonically_increasing_id().alias("number"),
-        )
-    )
+    arrays = (F.col(name).cast("array<long>") for name in ("terms", "weights"))
+    return vectors.where(usable).select(F.col("vec_id").cast("long"), *arrays)
+
+
+def _numbered(vectors: DataFrame) -> DataFrame:
+    """A stored number for each row spreads even identical rows evenly."""
+    return materialize(vectors.withColumn("number", F.monotonically_increasing_id()))
 
 
 def _one_of(count: int) -> Column:

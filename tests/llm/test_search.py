@@ -54,7 +54,7 @@ def test_few_candidates_are_all_returned_and_broken_rows_are_not(spark, exclude_
     good = [(1, [], []), (2, [5], [-3]), (3, [5], [4])]
     broken = [(None, [5], [9]), (4, None, None), (5, [5], [None]), (6, [5, 6], [1])]
     rows = with_clashing(table(spark, SPARSE, good + broken), "score rank block shard number")
-    found = top_k(rows, rows, 20, exclude_self)
+    found = top_k(rows.union(rows), rows, 20, exclude_self)
     assert_same_rows(found, list(by_hand(good, good, 20, exclude_self)))
 
 
