@@ -14,7 +14,7 @@ from barograph.llm.near_duplicates import drop_near_duplicates
 from barograph.llm.packing import cut_pieces, place_pieces
 from barograph.llm.quality import fit_quality_rules, score_quality
 from barograph.llm.tokenizer import ByteLevelTokenizer
-from barograph.sources.workspace import Scratch, materialize
+from barograph.sources.workspace import Scratch
 
 LANGUAGE_CONFIDENCE = 0.8
 
@@ -72,7 +72,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. No documents give no pieces.
 
     Each stage's result is written to the shared folder and read again, so a lost executor costs
-    only tasks of the stage that is running.
+    only tasks of the stage that is running. Packing writes its pieces there by itself.
     """
     *filters, (_, pack) = STAGES
     docs = Corpus(spark, sf_dir).documents()
@@ -80,7 +80,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             earlier, docs = docs, scratch.materialize(stage(spark, docs, sf_dir))
             scratch.release(earlier)
-        return materialize(pack(spark, docs, sf_dir))
+        return pack(spark, docs, sf_dir)
 
 
 def _boxed(docs: DataFrame) -> DataFrame:
