@@ -17,6 +17,7 @@ from barograph.llm.tokenizer import ByteLevelTokenizer
 from barograph.sources.workspace import Scratch
 
 LANGUAGE_CONFIDENCE = 0.8
+ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -24,6 +25,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Null texts and texts without a letter go, as does everything if no row names a language.
     """
+    _limit_arrow_batches(spark)
     models = fit_language_models(CLASSIFIER_FOLD.training(docs))
     identified = identify_language(_boxed(docs), models)
     return identified.where(F.col("score") >= LANGUAGE_CONFIDENCE).select("document.*")
@@ -43,6 +45,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates, and one of any repeated rows."""
+    _limit_arrow_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -56,6 +59,7 @@ def pack_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null or empty text is one end token.
     """
+    _limit_arrow_batches(spark)
     return place_pieces(cut_pieces(docs, ByteLevelTokenizer()))
 
 
@@ -83,6 +87,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return pack(spark, docs, sf_dir)
 
 
+def _limit_arrow_batches(spark: SparkSession) -> None:
+    """Python workers live through all stages and keep the memory that their largest batch took.
+
+    A size that the session has chosen itself is left alone.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
+
 def _boxed(docs: DataFrame) -> DataFrame:
     """The text beside the whole row, so that a classifier's columns replace none of its own."""
     return docs.select("text", F.struct("*").alias("document"))
