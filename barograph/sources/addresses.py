@@ -11,7 +11,7 @@ from barograph.sources.stores import MongoStore, ParquetStore, Store
 from barograph.sources.topics import JsonLinesTopic, KafkaTopic, LandedTopic, Topic
 from barograph.sources.versioned import VersionedTable
 
-HistoryStore = Archive | MongoDocuments | ParquetStore | VersionedTable
+HistoryStore = Archive | Store | VersionedTable
 
 
 def topic_at(address: str) -> Topic:

@@ -132,6 +132,10 @@ class MongoStore:
         """Scan the collection."""
         return spark.read.load(format="mongodb", schema=self.schema, **self.connector_options())
 
+    def read_since(self, spark: SparkSession, start: datetime) -> DataFrame:
+        """At least the documents from ``start`` on."""
+        return self.read(spark)
+
     def append(self, rows: DataFrame) -> None:
         """Add rows as documents."""
         rows.write.save(format="mongodb", mode="append", **self.connector_options())

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from barograph import schemas
 from barograph.sources import filesystem
-from barograph.sources.addresses import store_at, topic_at
+from barograph.sources.addresses import archive_at, store_at, topic_at
+from barograph.sources.archive import Archive
+from barograph.sources.documents import DocumentFolder
 from barograph.sources.stores import ParquetStore
 from barograph.sources.topics import JsonLinesTopic, LandedTopic, Subscription, from_kafka_records
 from barograph.sources.versioned import VersionedTable
@@ -71,6 +73,12 @@ def test_other_addresses():
         Subscription("progress", start="newest")
 
 
+def test_archive_addresses():
+    assert archive_at("hdfs:///archive/") == Archive("hdfs:///archive")
+    assert archive_at("old.documents") == DocumentFolder("old.documents")
+    assert archive_at("mongodb://db.test/weather.readings").schema == schemas.DOCUMENT
+
+
 def test_job_folders_are_new_and_under_the_shared_folder(spark):
     first, second = job_folder(spark), job_folder(spark)
     assert first != second
