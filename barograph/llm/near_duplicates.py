@@ -232,12 +232,11 @@ def _prefixes(passages: DataFrame, percent: int) -> DataFrame:
     commonest_first = node.orderBy(F.desc("holders"), "passage")
     most_in_common = F.col("most_in_common")
     reach = F.floor((100 + percent) * most_in_common / percent) - F.col("size")
-    parity = (F.bit_xor(F.col("parity")[index]).over(node) for index in range(_PARITY_WORDS))
     totals = {
         "most_in_common": F.sum("weight").over(commonest_first),
         "template": F.bit_xor(F.xxhash64("passage")).over(node),
         "open": F.sum("weight").over(node),
-        "parity": F.array(*parity),
+        "parity": F.array(*(F.bit_xor(word).over(node) for word in _words("parity"))),
     }
     possible = passages.withColumns(totals).where(100 * most_in_common >= percent * F.col("size"))
     return possible.withColumn("reach", reach).drop("holders", "weight", "most_in_common")
@@ -255,29 +254,48 @@ def _pairs_across_groups(prefixes: DataFrame, percent: int) -> DataFrame:
         "passage",
         F.col("node").alias("target"),
         F.col("component").alias("group"),
-        *(F.col(name).alias(f"target_{name}") for name in ("size", "reach", "open", "parity")),
+        _bounds(*map(F.col, ("size", "reach", "open", "parity", "parity"))),
     )
-    summaries = targets.groupBy("passage", "group").agg(
-        F.min("target_size").alias("target_size"), F.max("target_reach").alias("target_reach")
+    summary = _bounds(
+        F.min("bounds.size"),
+        F.max("bounds.reach"),
+        F.max("bounds.open"),
+        F.array(*map(F.bit_and, _words("bounds.set_in_all"))),
+        F.array(*map(F.bit_or, _words("bounds.set_in_any"))),
     )
-    in_reach = (F.col("target_size") <= F.col("reach")) & (F.col("size") <= F.col("target_reach"))
-    promising = prefixes.join(summaries, "passage").where(
-        (F.col("component") != F.col("group")) & in_reach
+    promising = prefixes.join(targets.groupBy("passage", "group").agg(summary), "passage").where(
+        (F.col("component") != F.col("group")) & _within_bounds(percent)
     )
-    met = promising.drop("target_size", "target_reach").join(targets, ["passage", "group"])
+    met = promising.drop("bounds").join(targets, ["passage", "group"])
     ends = F.least("node", "target").alias("source"), F.greatest("node", "target").alias("target")
-    return met.where(in_reach & _parities_allow(percent)).select(*ends).distinct()
+    return met.where(_within_bounds(percent)).select(*ends).distinct()
 
 
-def _parities_allow(percent: int) -> Column:
-    """Each bit in which two parities differ proves a shingle that only one of the nodes has
-    (Sandes, Teodoro and Melo, 2020), which rules out most pairs before their sets are fetched."""
+def _bounds(*values: Column) -> Column:
+    """What is most favourable to a link among one or more nodes, and their parities' bits."""
+    names = "size", "reach", "open", "set_in_all", "set_in_any"
+    return F.struct(*(value.alias(name) for name, value in zip(names, values))).alias("bounds")
+
+
+def _within_bounds(percent: int) -> Column:
+    """Whether a node could be linked to any of the nodes that ``bounds`` describes.
+
+    Each bit in which its parity differs from all of theirs proves a shingle that only one side has
+    (Sandes, Teodoro and Melo, 2020), which rules out most pairs before their sets are fetched.
+    """
+    theirs, size = F.col("bounds"), F.col("size")
+    parities = zip(_words("parity"), _words("bounds.set_in_all"), _words("bounds.set_in_any"))
     differing = sum(
-        F.bit_count(F.col("parity")[index].bitwiseXOR(F.col("target_parity")[index]))
-        for index in range(_PARITY_WORDS)
+        F.bit_count(ours.bitwiseXOR(ours.bitwiseAND(in_any).bitwiseOR(in_all)))
+        for ours, in_all, in_any in parities
     )
-    twice_common = F.col("open") + F.col("target_open") - differing
-    return (100 + percent) * twice_common >= 2 * percent * (F.col("size") + F.col("target_size"))
+    twice_common = F.col("open") + theirs["open"] - differing
+    in_reach = (theirs["size"] <= F.col("reach")) & (size <= theirs["reach"])
+    return in_reach & ((100 + percent) * twice_common >= 2 * percent * (size + theirs["size"]))
+
+
+def _words(parity: str) -> list[Column]:
+    return [F.col(parity)[index] for index in range(_PARITY_WORDS)]
 
 
 def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
