@@ -13,19 +13,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from barograph.llm.batches import MEGABYTE, lists_of, portions
 from barograph.llm.frames import broadcast_if_small, text_or_empty, unused_name
 from barograph.llm.minhash import TensoredBanding, shingle_sets, table_keys
+from barograph.llm.prefix_filter import possible_links
 from barograph.operators.components import connected_components
 from barograph.operators.joins import lookup
 from barograph.sources.workspace import Scratch, materialize
 
 _TEXT_BYTES = 4 * MEGABYTE
-_PARITY_WORDS = 4
 
 
 @dataclass(frozen=True)
@@ -83,9 +83,7 @@ def _grouped(documents: DataFrame, similarity: Similarity) -> DataFrame:
         links = _confirmed(pairs, sets, similarity.percent)
         groups = scratch.materialize(connected_components(candidates.select("node"), links))
         unsettled = scratch.materialize(_unsettled(pairs, groups))
-        passages = _open_passages(sets, unsettled)
-        prefixes = scratch.materialize(_prefixes(passages, similarity.percent))
-        further = scratch.materialize(_pairs_across_groups(prefixes, similarity.percent))
+        further = possible_links(sets, unsettled, similarity.percent, scratch)
         groups = _merged(groups, _confirmed(further, sets, similarity.percent))
 
         label = "fingerprint", F.coalesce("component", "node").alias("group")
@@ -193,111 +191,6 @@ def _unsettled(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     return groups.join(followers, "node", "left_semi")
 
 
-def _open_passages(sets: DataFrame, unsettled: DataFrame) -> DataFrame:
-    """What each node shares with nodes of other groups, which alone can link it to them.
-
-    Shingles that exactly the same nodes hold, like those of a repeated line, count as one
-    ``passage`` of their number's ``weight``. Each shingle flips one bit of its ``parity``.
-    """
-    postings = sets.join(broadcast_if_small(unsettled), "node").select(
-        "node",
-        "component",
-        F.size("shingles").cast("long").alias("size"),
-        F.explode("shingles").alias("passage"),
-    )
-    shingles = postings.groupBy("passage").agg(
-        F.count("*").alias("holders"),
-        F.bit_xor(F.xxhash64("node")).alias("held_by"),
-        (F.min("component") != F.max("component")).alias("is_open"),
-    )
-    word = F.pmod(F.shiftright("passage", 6), F.lit(_PARITY_WORDS))
-    bit = F.expr("shiftleft(1L, int(passage & 63))")
-    parity = (F.bit_xor(F.when(word == index, bit).otherwise(0)) for index in range(_PARITY_WORDS))
-    passages = shingles.where("is_open").groupBy("holders", "held_by").agg(
-        F.min("passage").alias("passage"),
-        F.count("*").alias("weight"),
-        F.array(*parity).alias("parity"),
-    )
-    return postings.join(passages.drop("held_by"), "passage")
-
-
-def _prefixes(passages: DataFrame, percent: int) -> DataFrame:
-    """The passages that could be the rarest one that a node shares with a partner (Xiao, Wang,
-    Lin and Yu, 2008). ``reach`` is the largest size of such a partner.
-
-    A node that merely shares some boilerplate with many others has no prefix at all. Nodes have
-    the same ``template`` if they have the same open passages.
-    """
-    node = Window.partitionBy("node")
-    commonest_first = node.orderBy(F.desc("holders"), "passage")
-    most_in_common = F.col("most_in_common")
-    reach = F.floor((100 + percent) * most_in_common / percent) - F.col("size")
-    totals = {
-        "most_in_common": F.sum("weight").over(commonest_first),
-        "template": F.bit_xor(F.xxhash64("passage")).over(node),
-        "open": F.sum("weight").over(node),
-        "parity": F.array(*(F.bit_xor(word).over(node) for word in _words("parity"))),
-    }
-    possible = passages.withColumns(totals).where(100 * most_in_common >= percent * F.col("size"))
-    return possible.withColumn("reach", reach).drop("holders", "weight", "most_in_common")
-
-
-def _pairs_across_groups(prefixes: DataFrame, percent: int) -> DataFrame:
-    """Pairs from different groups that are enough to find all groups that belong together.
-
-    What links to a node also links to the smallest node of the same template, so only those are
-    targets. A node is first held against one summary of each group's targets. So a large group's
-    members never meet each other, nor a node that cannot reach any of them.
-    """
-    smallest = prefixes.groupBy("template").agg(F.min_by("node", "size").alias("node"))
-    targets = prefixes.join(smallest, "node", "left_semi").select(
-        "passage",
-        F.col("node").alias("target"),
-        F.col("component").alias("group"),
-        _bounds(*map(F.col, ("size", "reach", "open", "parity", "parity"))),
-    )
-    summary = _bounds(
-        F.min("bounds.size"),
-        F.max("bounds.reach"),
-        F.max("bounds.open"),
-        F.array(*map(F.bit_and, _words("bounds.set_in_all"))),
-        F.array(*map(F.bit_or, _words("bounds.set_in_any"))),
-    )
-    promising = prefixes.join(targets.groupBy("passage", "group").agg(summary), "passage").where(
-        (F.col("component") != F.col("group")) & _within_bounds(percent)
-    )
-    met = promising.drop("bounds").join(targets, ["passage", "group"])
-    ends = F.least("node", "target").alias("source"), F.greatest("node", "target").alias("target")
-    return met.where(_within_bounds(percent)).select(*ends).distinct()
-
-
-def _bounds(*values: Column) -> Column:
-    """What is most favourable to a link among one or more nodes, and their parities' bits."""
-    names = "size", "reach", "open", "set_in_all", "set_in_any"
-    return F.struct(*(value.alias(name) for name, value in zip(names, values))).alias("bounds")
-
-
-def _within_bounds(percent: int) -> Column:
-    """Whether a node could be linked to any of the nodes that ``bounds`` describes.
-
-    Each bit in which its parity differs from all of theirs proves a shingle that only one side has
-    (Sandes, Teodoro and Melo, 2020), which rules out most pairs before their sets are fetched.
-    """
-    theirs, size = F.col("bounds"), F.col("size")
-    parities = zip(_words("parity"), _words("bounds.set_in_all"), _words("bounds.set_in_any"))
-    differing = sum(
-        F.bit_count(ours.bitwiseXOR(ours.bitwiseAND(in_any).bitwiseOR(in_all)))
-        for ours, in_all, in_any in parities
-    )
-    twice_common = F.col("open") + theirs["open"] - differing
-    in_reach = (theirs["size"] <= F.col("reach")) & (size <= theirs["reach"])
-    return in_reach & ((100 + percent) * twice_common >= 2 * percent * (size + theirs["size"]))
-
-
-def _words(parity: str) -> list[Column]:
-    return [F.col(parity)[index] for index in range(_PARITY_WORDS)]
-
-
 def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
     """The groups after further links between their nodes."""
     edges = _between_groups(links, groups).select("source_group", "target_group")

@@ -38,7 +38,7 @@ def edited(original, edits, seed):
 
 @pytest.fixture
 def compared(monkeypatch):
-    """How many pairs each round of confirmation looks at."""
+    """How many pairs are confirmed with leaders, and how many after the prefix filter."""
     sizes, confirm = [], near_duplicates._confirmed
 
     def counting(pairs, *arguments):
@@ -50,7 +50,7 @@ def compared(monkeypatch):
 
 
 def one_bucket(shared):
-    """The worst case: one leader for all, so that nearly every link is left to the second round."""
+    """The worst case: one leader for all, so nearly every link is left to the prefix filter."""
     led = shared.select(F.col("node").alias("source"), shared.agg(F.min("node")).scalar())
     return led.toDF("source", "target").where("source <> target")
 
