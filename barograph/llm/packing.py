@@ -5,6 +5,7 @@
 just the plan can drop the ids before it.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -54,9 +55,10 @@ def cut_pieces(
 def place_pieces(pieces: DataFrame, capacity: int = CAPACITY, group_size: int = 1024) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces that have ``doc_id``, ``start`` and ``length``.
 
-    The pieces are shuffled by a hash and counted off into groups of exactly ``group_size``, each
-    of which is packed by Karmarkar-Karp differencing. Groups are thus bounded whatever repeats,
-    and the result does not depend on how the input is partitioned.
+    The pieces are ranked by length and dealt in turn to groups of at most ``group_size``, each of
+    which is packed by Karmarkar-Karp differencing. Whatever repeats, every group is thus bounded
+    and has the corpus's own mix of long pieces and of short ones to fill their gaps. The result
+    does not depend on how the input is partitioned.
 
     Offsets are gapless from 0, while sequence ids are unique but not consecutive. No pieces give
     no rows. Other columns are carried along, and existing ones of the two names are replaced.
@@ -72,7 +74,7 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY, group_size: int =
         return pa.table(
             {
                 "piece": group["piece"].take(order),
-                "sequence_id": group["rank"][0].as_py() + numbers,
+                "sequence_id": group["group"][0].as_py() * group_size + numbers,
                 "offset": offsets_of(lengths[order])[:-1] - window_starts[numbers],
             }
         )
@@ -84,10 +86,11 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY, group_size: int =
     sizes = stored.select(
         F.col(key).alias("piece"), F.xxhash64("doc_id", "start").alias("lot"), "length"
     )
+    groups = max(1, math.ceil(stored.count() / group_size))
     placements = materialize(
-        prefix_sums(sizes, ["lot", "length", "piece"], F.col("length"))
+        prefix_sums(sizes, ["length", "lot", "piece"], F.col("length"))
         .select("row.piece", "row.length", "rank")
-        .withColumn("group", F.floor(F.col("rank") / group_size))
+        .withColumn("group", F.col("rank") % groups)
         .groupBy("group")
         .applyInArrow(place, "piece long, sequence_id long, offset long")
     )

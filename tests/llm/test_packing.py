@@ -1,6 +1,6 @@
 """Differencing on known cases, and documents recovered exactly from their sequences."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -68,7 +68,15 @@ def test_the_plan_does_not_depend_on_partitioning(spark, tokenizer):
 def test_repeated_rows_are_all_packed_in_groups_of_bounded_size(spark, tokenizer):
     pieces = cut_pieces(table(spark, DOCUMENT, [(None, None)] * 25), tokenizer)
     sizes = place_pieces(pieces, group_size=10).groupBy("sequence_id").count()
-    assert_same_rows(sizes.select("count"), [(10,), (10,), (5,)])
+    assert_same_rows(sizes.select("count"), [(9,), (8,), (8,)])
+
+
+@pytest.mark.parametrize("hot_id", [None, 7])
+def test_pieces_of_one_id_are_mixed_with_those_that_fill_their_gaps(spark, hot_id):
+    rows = [(hot_id, 0, 60)] * 100 + [(100 + number, 0, 20) for number in range(200)]
+    pieces = table(spark, "doc_id bigint, start bigint, length bigint", rows)
+    loads = place_pieces(pieces, 100, group_size=30).groupBy("sequence_id").sum("length")
+    assert Counter(load for _, load in loads.collect()) == {100: 100}
 
 
 def test_no_documents_give_no_sequences(spark, tokenizer):
