@@ -25,10 +25,10 @@ def fit_extractor(
 ) -> Forest:
     """Learn which nodes hold main text, from composed pages and a sample of ``pages``.
 
-    About ``sample_pages`` are drawn by a hash of ``page_id``. One is labelled by its ``data-main``
-    attributes ("1" or "0", inherited) if it has any, or else by its one dominant ``article``
-    element. Other pages, and null or empty ones, teach nothing. At most ``max_nodes`` labelled
-    nodes are collected.
+    About ``sample_pages`` are drawn by a hash of ``page_id`` and ``html``, also where ids are null
+    or shared, and a repeated row counts once. A page is labelled by its ``data-main`` attributes
+    ("1" or "0", inherited) if it has any, or else by its one dominant ``article`` element. Other
+    pages, and null or empty ones, teach nothing. At most ``max_nodes`` nodes are collected.
     """
 
     def composed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -39,9 +39,9 @@ def fit_extractor(
         for batch in batches:
             yield from _examples(batch["html"], batch["id"])
 
-    lot = F.xxhash64("page_id")
+    lot = F.xxhash64("page_id", "html")
     sample = pages.where(F.pmod(lot, F.lit(max(pages.count(), 1))) < sample_pages)
-    real = sample.select(lot.alias("id"), text_or_empty("html").alias("html"))
+    real = sample.select(lot.alias("id"), text_or_empty("html").alias("html")).distinct()
     examples = pages.sparkSession.range(composed_pages).mapInArrow(composed, _EXAMPLES)
     examples = examples.union(real.mapInArrow(sampled, _EXAMPLES))
     nodes = examples.orderBy(F.xxhash64("lot"), "features").limit(max_nodes).toArrow()

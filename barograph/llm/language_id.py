@@ -79,8 +79,9 @@ def fit_language_models(
     """Learn from ``documents`` (doc_id, text, lang) by expectation maximisation in Spark.
 
     A language with more than ``documents_per_language`` is thinned to about that many by a hash
-    of the id. Only counts per language and piece are collected, and more than ``MAX_LANGUAGES``
-    are an error. Rows with a null text or language are ignored, and repeated rows count again.
+    of id and text, also where ids are null or shared. Only counts per language and piece are
+    collected, and more than ``MAX_LANGUAGES`` are an error. Rows with a null text or language are
+    ignored. Repeated rows add to their language's prior, but their words are learned from once.
     """
     vocabulary = vocabulary or PieceVocabulary.from_sentencepiece()
     labelled = documents.select("doc_id", "text", "lang").dropna(subset=["text", "lang"])
@@ -138,9 +139,10 @@ def _word_counts(labelled: DataFrame, sizes: dict[str, int], wanted: int) -> Dat
                     )
 
     language = (F.array_position(F.lit(list(sizes)), F.col("lang")) - 1).cast("int")
-    drawn = F.pmod(F.xxhash64("doc_id"), F.get(F.lit(list(sizes.values())), language)) < wanted
+    lot = F.pmod(F.xxhash64("doc_id", "text"), F.get(F.lit(list(sizes.values())), language))
     return (
-        labelled.where(drawn)
+        labelled.where(lot < wanted)
+        .distinct()
         .select(language.alias("language"), "text")
         .mapInArrow(count, "language int, word string, count long")
         .groupBy("language", "word")

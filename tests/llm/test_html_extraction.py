@@ -5,6 +5,7 @@ from itertools import product
 
 import pytest
 
+from barograph.llm.html import extraction
 from barograph.llm.html.dom import parse
 from barograph.llm.html.extraction import decode, extract_main_text, fit_extractor
 from barograph.llm.html.layouts import labelled_page
@@ -77,6 +78,15 @@ def test_odd_pages_are_read_whole_and_all_stay(spark, model):
     assert extracted(spark, model, []) == []
 
 
+@pytest.mark.parametrize("page_id", [None, 7])
+def test_the_sample_keeps_its_size_when_ids_tell_no_rows_apart(spark, monkeypatch, page_id):
+    pages = [f"<article><p>{prose(30, seed)}</p></article>" for seed in range(500)]
+    monkeypatch.setattr(extraction, "fit_forest", lambda features, *_: len(features))
+    rows = table(spark, PAGE, [(page_id, page) for page in pages])
+    nodes = fit_extractor(rows, sample_pages=30, composed_pages=0)
+    assert 15 <= nodes / len(parse(pages[0])) <= 50
+
+
 @pytest.mark.parametrize(
     ("page", "expected"),
     [

@@ -80,6 +80,16 @@ def test_a_tie_goes_to_the_first_language(spark):
     assert rows_of(predicted.select("lang_pred", "score")) == [("yy", 0.5)] * 2
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_the_sample_keeps_its_size_when_ids_tell_no_rows_apart(spark, doc_id):
+    # Each text is a piece of its own, so the pieces that were learned show which were drawn.
+    texts = [chr(ord("一") + number) for number in range(500)]
+    vocabulary = PieceVocabulary(f" {text}".encode() for text in texts)
+    labelled = table(spark, LABELLED, [(doc_id, text, "aa") for text in texts])
+    models = fit_language_models(labelled, vocabulary, documents_per_language=30, iterations=1)
+    assert 15 <= np.count_nonzero(np.exp(models.weights) > 1e-3) <= 50
+
+
 def test_empty_tables(spark, models):
     assert identify_language(documents(spark, []), models).isEmpty()
     nothing = fit_language_models(table(spark, LABELLED, []), TINY)
