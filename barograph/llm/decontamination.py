@@ -13,7 +13,15 @@ seeds loses no overlap. Everything here is DataFrame functions; no row leaves th
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barograph.llm.frames import broadcast_if_small, let, text_or_empty, unused_name
+from barograph.llm.frames import (
+    broadcast_if_small,
+    is_document,
+    let,
+    text_hash,
+    text_or_empty,
+    unused_name,
+)
+from barograph.operators.joins import lookup
 from barograph.sources.workspace import Scratch, materialize
 
 MASKS = ("110111", "1001000111", "1011101")
@@ -28,31 +36,21 @@ _PASSAGE = 256
 # The filter has at most so many rows, whatever the benchmark. A fuller one only lets more through.
 _FILTER_WORDS = 1 << 22
 _BROADCAST_SEEDS = 200_000
+_DOCUMENT_KEY = ("doc_id", "text_hash")
 
 
 def find_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """One row per ``doc_id`` and ``item_id`` that overlap, with the document's ``first_token``
-    and ``last_token`` (from 0) that take part.
+    """One row per document and item that overlap: ``doc_id``, ``item_id``, and the document's
+    ``first_token`` and ``last_token`` (from 0) that take part.
 
     The corpus is scanned once and is not shuffled: a Bloom filter of the benchmark's seeds stops
     nearly all of its seeds, and only the rest goes on, each with the few tokens around it.
 
-    Texts are searched whole; null and empty ones overlap nothing. Rows that share an id, null
-    included, count as one document or item. Other columns are ignored.
+    Texts are searched whole; null and empty ones overlap nothing. Rows that repeat both id and
+    text are one document, while different texts are judged apart even if their ids are null or
+    shared. Benchmark rows that share an id count as one item. Other columns are ignored.
     """
-    with Scratch(documents.sparkSession) as scratch:
-        seeds = scratch.materialize(_benchmark_seeds(benchmark))
-        probes = _passing(_seeds(documents, "doc_id"), seeds).select(
-            "doc_id", "seed", (F.col("start") + F.col("at") - _LEAD).alias("origin"), _context()
-        )
-        hits = probes.join(broadcast_if_small(seeds, _BROADCAST_SEEDS), "seed")
-        verified = hits.select("doc_id", "item_id", "origin", F.inline(_agreeing_stretches()))
-        return materialize(
-            verified.groupBy("doc_id", "item_id").agg(
-                F.min(F.col("origin") + F.col("first")).alias("first_token"),
-                F.max(F.col("origin") + F.col("last")).alias("last_token"),
-            )
-        )
+    return _overlaps(documents, benchmark).drop("text_hash")
 
 
 def flag_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -60,8 +58,8 @@ def flag_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     overlaps as ``n_items``, and the least ``item_id``, ``first_token`` and greatest ``last_token``
     of those overlaps, which are null for a clean document. See ``find_overlaps``."""
     evidence = (
-        find_overlaps(documents, benchmark)
-        .groupBy(F.col("doc_id").alias("found"))
+        _overlaps(documents, benchmark)
+        .groupBy(*_DOCUMENT_KEY)
         .agg(
             F.count("*").alias("n_items"),
             F.min("item_id").alias("item_id"),
@@ -69,9 +67,8 @@ def flag_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
             F.max("last_token").alias("last_token"),
         )
     )
-    same_id = F.col("doc_id").eqNullSafe(F.col("found"))
-    joined = documents.select("doc_id").join(evidence, same_id, "left")
-    return joined.select(
+    keys = documents.select("doc_id", text_hash().alias("text_hash"))
+    return lookup(keys, evidence, _DOCUMENT_KEY, "left").select(
         "doc_id",
         F.col("n_items").isNotNull().alias("contaminated"),
         F.coalesce("n_items", F.lit(0)).alias("n_items"),
@@ -83,18 +80,35 @@ def flag_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents, with all their columns, that overlap no item. See ``find_overlaps``."""
-    found = unused_name(documents, "found")
-    ids = find_overlaps(documents, benchmark).select(F.col("doc_id").alias(found))
-    same_id = F.col("doc_id").eqNullSafe(F.col(found))
-    return documents.join(broadcast_if_small(ids), same_id, "left_anti")
+    name = unused_name(documents, "found")
+    keys = _overlaps(documents, benchmark).select(F.struct(*_DOCUMENT_KEY).alias(name))
+    same_row = is_document(F.col(name)["doc_id"], F.col(name)["text_hash"])
+    return documents.join(broadcast_if_small(keys), same_row, "left_anti")
+
+
+def _overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    texts = documents.select("doc_id", text_hash().alias("text_hash"), "text")
+    origin = (F.col("start") + F.col("at") - _LEAD).alias("origin")
+    with Scratch(documents.sparkSession) as scratch:
+        seeds = scratch.materialize(_benchmark_seeds(benchmark))
+        passing = _passing(_seeds(texts, *_DOCUMENT_KEY), seeds)
+        probes = passing.select(*_DOCUMENT_KEY, "seed", origin, _context())
+        hits = probes.join(broadcast_if_small(seeds, _BROADCAST_SEEDS), "seed")
+        verified = hits.select(*_DOCUMENT_KEY, "item_id", "origin", F.inline(_agreeing_stretches()))
+        return materialize(
+            verified.groupBy(*_DOCUMENT_KEY, "item_id").agg(
+                F.min(F.col("origin") + F.col("first")).alias("first_token"),
+                F.max(F.col("origin") + F.col("last")).alias("last_token"),
+            )
+        )
 
 
-def _seeds(texts: DataFrame, key: str) -> DataFrame:
+def _seeds(texts: DataFrame, *keys: str) -> DataFrame:
     """A row per token and mask. Each carries a short passage, never the whole of a long text."""
     words = F.regexp_extract_all(F.lower(text_or_empty()), F.lit(r"[\p{L}\p{N}]+"), 0)
     lead = F.array_repeat(F.lit(None).cast("int"), _LEAD)
     tokens = F.concat(lead, F.transform(words, lambda word: F.hash(word)))
-    passages = texts.select(key, F.inline(let(tokens, _passages)))
+    passages = texts.select(*keys, F.inline(let(tokens, _passages)))
 
     def seed(mask: str) -> Column:
         selected = (_LEAD + index for index, bit in enumerate(mask) if bit == "1")

@@ -14,6 +14,16 @@ def text_or_empty(column: Column | str = "text") -> Column:
     return F.coalesce(column, F.lit(""))
 
 
+def text_hash() -> Column:
+    """With its id, this tells a document from others also where ids are null or shared."""
+    return F.xxhash64(text_or_empty())
+
+
+def is_document(doc_id: Column, hashed_text: Column) -> Column:
+    """Whether a row has this id, null included, and this ``text_hash``."""
+    return F.col("doc_id").eqNullSafe(doc_id) & (text_hash() == hashed_text)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once however often the body uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -18,7 +18,13 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from barograph.llm.batches import MEGABYTE, lists_of, portions
-from barograph.llm.frames import broadcast_if_small, text_or_empty, unused_name
+from barograph.llm.frames import (
+    broadcast_if_small,
+    is_document,
+    text_hash,
+    text_or_empty,
+    unused_name,
+)
 from barograph.llm.minhash import TensoredBanding, shingle_sets, table_keys
 from barograph.llm.prefix_filter import possible_links
 from barograph.operators.components import connected_components
@@ -59,7 +65,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     listed = materialize(verdicts.where(~F.col("kept") | (F.col("count") > 1)))
     name = unused_name(documents, "listed")
     keys = listed.select(F.struct("doc_id", "text_hash", "kept").alias(name))
-    same_row = _is_document(F.col(name)["doc_id"], F.col(name)["text_hash"])
+    same_row = is_document(F.col(name)["doc_id"], F.col(name)["text_hash"])
 
     single = documents.join(broadcast_if_small(keys), same_row, "left_anti")
     repeated = keys.where(F.col(name)["kept"])
@@ -109,7 +115,7 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
                 )
 
     schema = "doc_id long, text_hash long, n_shingles long, fingerprint binary, halves array<long>"
-    sketched = texts.withColumn("text_hash", F.xxhash64("text")).mapInArrow(sketch, schema)
+    sketched = texts.withColumn("text_hash", text_hash()).mapInArrow(sketch, schema)
     return sketched.withColumn("row", F.monotonically_increasing_id())
 
 
@@ -160,15 +166,11 @@ def _full_sets(texts: DataFrame, candidates: DataFrame, width: int) -> DataFrame
                 yield pa.record_batch({"node": batch["node"][part], "shingles": shingles})
 
     wanted = broadcast_if_small(candidates).withColumnRenamed("doc_id", "wanted")
-    found = texts.join(wanted, _is_document(F.col("wanted"), F.col("text_hash")))
+    found = texts.join(wanted, is_document(F.col("wanted"), F.col("text_hash")))
     distinct = found.select("node", "text").distinct()
     return distinct.mapInArrow(shingle, "node long, shingles array<long>")
 
 
-def _is_document(doc_id: Column, text_hash: Column) -> Column:
-    return F.col("doc_id").eqNullSafe(doc_id) & (F.xxhash64(text_or_empty()) == text_hash)
-
-
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     both = sets.toDF("source", "ours").join(broadcast_if_small(pairs), "source")
     both = both.join(sets.toDF("target", "theirs"), "target")

@@ -89,6 +89,17 @@ def test_odd_rows_are_flagged_and_dropped(spark):
     assert_same_rows(remaining, [row + ("mine",) * 6 for row in rows[2:]])
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_a_clean_text_stays_although_a_contaminated_one_shares_its_id(spark, doc_id):
+    item = prose(20, 1)
+    clean = [(doc_id, prose(20, 2)), (doc_id, None)]
+    corpus = with_clashing(table(spark, DOCUMENT, [(doc_id, item), *clean]), "text_hash")
+    benchmark = table(spark, ITEM, [(1, item)])
+    flags = flag_contamination(corpus, benchmark).select("contaminated")
+    assert_same_rows(flags, [(True,), (False,), (False,)])
+    assert_same_rows(drop_contaminated(corpus, benchmark).select("doc_id", "text"), clean)
+
+
 def test_empty_tables(spark):
     text = prose(20, 1)
     assert drop_contaminated(documents(spark, [text]), table(spark, ITEM, [])).count() == 1
