@@ -16,6 +16,12 @@ class Window(NamedTuple):
     items: list[int]
 
 
+class Part(NamedTuple):
+    item: int
+    skipped: int
+    length: int
+
+
 def balance(items: Iterable[int], lengths: Sequence[int], count: int) -> list[Window]:
     """Share items out over at most ``count`` near-equal windows, lightest first.
 
@@ -43,7 +49,7 @@ def fill_windows(lengths: Sequence[int], capacity: int, slack: int) -> list[Wind
         raise ValueError(f"lengths must be from 1 to {capacity}")
     closed = [Window(capacity, [item]) for item, size in enumerate(lengths) if size == capacity]
     items = [item for item, size in enumerate(lengths) if size < capacity]
-    windows = balance(items, lengths, math.ceil(sum(lengths) / capacity) - len(closed))
+    windows = balance(items, lengths, _fewest_windows(lengths, capacity) - len(closed))
 
     shuffle, to_beat, idle_rounds = random.Random(0).shuffle, math.inf, 0
     while overflows := [window.load - capacity for window in windows if window.load > capacity]:
@@ -60,6 +66,37 @@ def fill_windows(lengths: Sequence[int], capacity: int, slack: int) -> list[Wind
     return closed + windows
 
 
+def close_gaps(
+    windows: list[Window], lengths: Sequence[int], capacity: int, max_padding: float
+) -> list[list[Part]]:
+    """Each window's parts, in so few windows that at most the share ``max_padding`` of their
+    room, or less than one window, is unused.
+
+    Whole items cannot do that if, say, all are just over half a window. Only then are the lightest
+    windows emptied into the widest gaps of the others, with at most one cut for each gap.
+    """
+    exactly = sum(lengths) / capacity
+    allowed = max(math.ceil(exactly), math.floor(exactly / (1 - max_padding)))
+    whole = [[Part(item, 0, lengths[item]) for item in window.items] for window in sorted(windows)]
+    loose, kept = [part for parts in whole[:-allowed] for part in parts], whole[-allowed:]
+    for parts in kept:
+        room = capacity - sum(part.length for part in parts)
+        while loose and room > 0:
+            item, skipped, length = loose.pop()
+            parts.append(Part(item, skipped, min(length, room)))
+            if length > room:
+                loose.append(Part(item, skipped + room, length - room))
+            room -= length
+    return kept
+
+
+def _fewest_windows(lengths: Sequence[int], capacity: int) -> int:
+    """A lower bound, from the total length and from how many of the longest fit together."""
+    longest_first = enumerate(sorted(lengths, reverse=True), 1)
+    by_number = (count / (capacity // length) for count, length in longest_first)
+    return math.ceil(max([sum(lengths) / capacity, *by_number]))
+
+
 def _with_more(windows: list[Window], added: int, lengths: Sequence[int]) -> list[Window]:
     """Split as many of the heaviest windows in two."""
     heaviest = heapq.nlargest(added, windows)

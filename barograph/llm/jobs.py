@@ -103,4 +103,6 @@ def packing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """List where each piece of each document lies in the sequences, with a checksum of its ids."""
     pieces = cut_pieces(Corpus(spark, data_dir).documents(), ByteLevelTokenizer())
     checksum = F.crc32("ids").alias("ids_crc32")
-    return place_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
+    return place_pieces(pieces).select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )

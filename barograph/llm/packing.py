@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barograph.llm.batches import MEGABYTE, offsets_of, owners_of, places_in, portions
-from barograph.llm.differencing import fill_windows
+from barograph.llm.differencing import close_gaps, fill_windows
 from barograph.llm.frames import broadcast_if_small, text_or_empty, unused_name
 from barograph.llm.prefix_sums import prefix_sums
 from barograph.llm.tokenizer import ByteLevelTokenizer
@@ -26,6 +26,7 @@ ID_TYPE = np.dtype("<u4")
 
 _TEXT_BYTES = 8 * MEGABYTE
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
+_PLACEMENTS = "piece long, skipped long, length long, sequence_id long, offset long"
 
 
 def cut_pieces(
@@ -52,7 +53,9 @@ def cut_pieces(
     return texts.mapInArrow(cut, _PIECES)
 
 
-def place_pieces(pieces: DataFrame, capacity: int = CAPACITY, group_size: int = 1024) -> DataFrame:
+def place_pieces(
+    pieces: DataFrame, capacity: int = CAPACITY, group_size: int = 1024, max_padding: float = 0.02
+) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces that have ``doc_id``, ``start`` and ``length``.
 
     The pieces are ranked by length and dealt in turn to groups of at most ``group_size``, each of
@@ -60,22 +63,30 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY, group_size: int =
     and has the corpus's own mix of long pieces and of short ones to fill their gaps. The result
     does not depend on how the input is partitioned.
 
+    Where whole pieces leave more than the share ``max_padding`` of a group's sequences empty, some
+    are cut to fill the gaps. Each part is a row with its own ``start``, ``length`` and any ``ids``.
+
     Offsets are gapless from 0, while sequence ids are unique but not consecutive. No pieces give
     no rows. Other columns are carried along, and existing ones of the two names are replaced.
     """
+    if not 0 <= max_padding < 1:
+        raise ValueError("max_padding must be at least 0 and below 1")
 
     def place(group: pa.Table) -> pa.Table:
         group = group.sort_by("rank")
-        lengths = group["length"].to_numpy()
-        windows = fill_windows(lengths.tolist(), capacity, slack=capacity // 100)
-        order = np.concatenate([window.items for window in windows])
-        numbers = owners_of([len(window.items) for window in windows])
-        window_starts = offsets_of([window.load for window in windows])
+        lengths = group["length"].to_pylist()
+        windows = fill_windows(lengths, capacity, slack=capacity // 100)
+        sequences = close_gaps(windows, lengths, capacity, max_padding)
+        items, skipped, taken = np.array([part for parts in sequences for part in parts]).T
+        counts = [len(parts) for parts in sequences]
+        numbers, before = owners_of(counts), offsets_of(taken)
         return pa.table(
             {
-                "piece": group["piece"].take(order),
+                "piece": group["piece"].take(items),
+                "skipped": skipped,
+                "length": taken,
                 "sequence_id": group["group"][0].as_py() * group_size + numbers,
-                "offset": offsets_of(lengths[order])[:-1] - window_starts[numbers],
+                "offset": before[:-1] - before[offsets_of(counts)[numbers]],
             }
         )
 
@@ -92,10 +103,9 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY, group_size: int =
         .select("row.piece", "row.length", "rank")
         .withColumn("group", F.col("rank") % groups)
         .groupBy("group")
-        .applyInArrow(place, "piece long, sequence_id long, offset long")
+        .applyInArrow(place, _PLACEMENTS)
     )
-    placed = stored.join(broadcast_if_small(placements).withColumnRenamed("piece", key), key)
-    return placed.drop(key)
+    return _placed(stored, key, placements)
 
 
 def assemble_sequences(placed: DataFrame, capacity: int = CAPACITY, pad_id: int = 0) -> DataFrame:
@@ -116,6 +126,19 @@ def assemble_sequences(placed: DataFrame, capacity: int = CAPACITY, pad_id: int
     )
 
 
+def _placed(pieces: DataFrame, key: str, placements: DataFrame) -> DataFrame:
+    """A row for each placement, with the part of its piece that it takes."""
+    name = unused_name(pieces, "placement")
+    part = F.col(name)
+    changed = {field: part[field] for field in ("length", "sequence_id", "offset")}
+    changed["start"] = F.col("start") + part["skipped"]
+    if "ids" in pieces.columns:
+        width = ID_TYPE.itemsize
+        changed["ids"] = F.substring("ids", part["skipped"] * width + 1, part["length"] * width)
+    parts = broadcast_if_small(placements.select(F.struct("*").alias(name)))
+    return pieces.join(parts, F.col(key) == part["piece"]).withColumns(changed).drop(key, name)
+
+
 def _pieces(
     doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray, capacity: int
 ) -> pa.RecordBatch:

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from barograph.llm.differencing import balance, fill_windows
+from barograph.llm.differencing import balance, close_gaps, fill_windows
 from barograph.llm.packing import assemble_sequences, cut_pieces, place_pieces
 from tests.builders import table
 from tests.comparison import assert_same_rows, rows_of
@@ -34,11 +34,39 @@ def test_every_item_lands_in_one_window_that_holds_it(lengths, slack):
     assert all(load == sum(lengths[item] for item in items) <= 50 for load, items in windows)
 
 
-def test_documents_come_back_from_their_sequences(spark, tokenizer, plain_tokenizer):
-    texts = [*ODD_TEXTS, prose(9_000, 0), *(prose(seed % 70, seed) for seed in range(400))]
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(1, 50), max_size=60), st.sampled_from([0, 0.02, 0.3]))
+def test_closing_gaps_bounds_the_padding_and_keeps_each_position_once(lengths, max_padding):
+    windows = close_gaps(fill_windows(lengths, 50, 0), lengths, 50, max_padding)
+    parts = [part for window in windows for part in window]
+    held = [(item, skipped + at) for item, skipped, length in parts for at in range(length)]
+    assert sorted(held) == [(item, at) for item, size in enumerate(lengths) for at in range(size)]
+    assert all(part.length > 0 for part in parts)
+    assert all(sum(part.length for part in window) <= 50 for window in windows)
+    assert 50 * len(windows) - sum(lengths) <= max(49, max_padding * 50 * len(windows))
+
+
+def test_items_stay_whole_while_the_padding_is_tolerated():
+    lengths = [9] * 30
+    windows = fill_windows(lengths, capacity=10, slack=0)
+    assert close_gaps(windows, lengths, 10, 0.15) == [[(item, 0, 9)] for item in range(30)]
+    assert len(close_gaps(windows, lengths, 10, 0)) == 27
+
+
+@pytest.mark.parametrize(
+    "texts",
+    [
+        [*ODD_TEXTS, prose(9_000, 0), *(prose(seed % 70, seed) for seed in range(400))],
+        [prose(55, seed) for seed in range(400)],
+    ],
+    ids=["mixed lengths", "about half a sequence each"],
+)
+def test_documents_come_back_from_their_sequences(spark, tokenizer, plain_tokenizer, texts):
     pieces = cut_pieces(with_clashing(documents(spark, texts), "ids start"), tokenizer, 256)
-    placed = place_pieces(with_clashing(pieces, "piece lot rank offset"), 256, group_size=200)
-    assert placed.where("piece = 'mine' AND rank = 'mine'").count() == placed.count()
+    pieces = with_clashing(pieces, "piece lot rank offset placement skipped")
+    placed = place_pieces(pieces, 256, group_size=200)
+    carried = placed.select("piece", "rank", "placement", "skipped").distinct()
+    assert_same_rows(carried, [("mine",) * 4])
 
     sequences, recovered = assemble_sequences(placed, 256).collect(), defaultdict(dict)
     for _, length, packed, parts in sequences:
@@ -79,5 +107,12 @@ def test_pieces_of_one_id_are_mixed_with_those_that_fill_their_gaps(spark, hot_i
     assert Counter(load for _, load in loads.collect()) == {100: 100}
 
 
+def test_pieces_of_just_over_half_a_sequence_are_cut_to_fill_it(spark):
+    rows = [(doc_id, 0, 55) for doc_id in range(100)]
+    pieces = table(spark, "doc_id bigint, start bigint, length bigint", rows)
+    loads = place_pieces(pieces, 100, max_padding=0).groupBy("sequence_id").sum("length")
+    assert Counter(load for _, load in loads.collect()) == {100: 55}
+
+
 def test_no_documents_give_no_sequences(spark, tokenizer):
     assert assemble_sequences(place_pieces(cut_pieces(documents(spark, []), tokenizer))).isEmpty()
