@@ -25,6 +25,8 @@ END_ID = 1
 ID_TYPE = np.dtype("<u4")
 
 _TEXT_BYTES = 8 * MEGABYTE
+# So many placements make a hash table of about 50 MB.
+_BROADCAST_PLACEMENTS = 400_000
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 _PLACEMENTS = "piece long, skipped long, length long, sequence_id long, offset long"
 
@@ -135,7 +137,7 @@ def _placed(pieces: DataFrame, key: str, placements: DataFrame) -> DataFrame:
     if "ids" in pieces.columns:
         width = ID_TYPE.itemsize
         changed["ids"] = F.substring("ids", part["skipped"] * width + 1, part["length"] * width)
-    parts = broadcast_if_small(placements.select(F.struct("*").alias(name)))
+    parts = broadcast_if_small(placements.select(F.struct("*").alias(name)), _BROADCAST_PLACEMENTS)
     return pieces.join(parts, F.col(key) == part["piece"]).withColumns(changed).drop(key, name)
 
 
