@@ -41,8 +41,9 @@ def repair_windows(
     touched = late.select(windowing.windows(), "location").select(
         F.col("window.start").alias("window_start"), "location"
     )
-    recomputed = window_stats(_near(readings, late, windowing), windowing, now)
     with Scratch(readings.sparkSession) as scratch:
+        near = scratch.materialize(_near(readings, late, windowing))
+        recomputed = window_stats(near, windowing, now)
         repaired = scratch.materialize(lookup(recomputed, touched.distinct(), _KEY, "left_semi"))
         stored = statistics.read_dates_of(repaired)
         old_counts = stored.select(*_KEY, F.col("reading_count").alias("old_count"))

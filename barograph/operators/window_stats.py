@@ -1,5 +1,6 @@
 """Statistics of each city over sliding windows of time."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
@@ -7,8 +8,17 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barograph.functions.times import DAY, MINUTE, clock, interval, shifted
+from barograph.functions.times import (
+    DAY,
+    MINUTE,
+    clock,
+    interval,
+    period_index,
+    period_start,
+    shifted,
+)
 from barograph.operators.projection import without_nan
+from barograph.operators.slices import SLICE, slice_series
 
 # The stored statistics: column, aggregate and metric.
 STATISTICS = (
@@ -27,6 +37,10 @@ STATISTICS = (
 
 # A watermark starts at 1970 and would drop all before, so streams run this far ahead of the clock.
 _HEAD_START = 2000 * 365 * DAY
+# A task can aggregate and sort this many windows in memory, without spilling.
+_WINDOWS_PER_TASK = 500_000
+# Spans of windows are so long that about one reading in this many is needed by two of them.
+_READINGS_PER_COPY = 15
 
 
 @dataclass(frozen=True)
@@ -69,15 +83,64 @@ def window_stats(
     On a stream, a window is final once any key has reported a time ``lateness`` past its end;
     its state is then dropped, and later readings count only in their windows that are still
     open. ``extra`` adds aggregates of the caller's own.
+
+    A table is scanned straight away to share out the work, so ``materialize`` one that is costly
+    to compute. Its windows come partitioned by ranges of time, ready for a store split by date.
     """
-    lead = _HEAD_START // windowing.slide * windowing.slide if readings.isStreaming else timedelta()
-    timed = without_nan(readings).withColumn("_time", shifted("timestamp", lead))
-    if readings.isStreaming:
-        timed = timed.withWatermark("_time", interval(windowing.lateness))
-    windows = timed.groupBy(windowing.windows("_time"), *keys).agg(*statistics(), *extra)
+    aggregate = _stream_windows if readings.isStreaming else _table_windows
+    windows = aggregate(without_nan(readings), windowing, keys, [*statistics(), *extra])
     return windows.select(
-        shifted("window.start", -lead).alias("window_start"),
-        shifted("window.end", -lead).alias("window_end"),
-        *windows.drop("window").columns,
+        "window_start",
+        shifted("window_start", windowing.size).alias("window_end"),
+        *windows.drop("window_start").columns,
         clock(now).alias("computed_at"),
     )
+
+
+def _stream_windows(
+    readings: DataFrame, windowing: Windowing, keys: Sequence[str], aggregates: Sequence[Column]
+) -> DataFrame:
+    lead = _HEAD_START // windowing.slide * windowing.slide
+    return (
+        readings.withColumn("_time", shifted("timestamp", lead))
+        .withWatermark("_time", interval(windowing.lateness))
+        .groupBy(windowing.windows("_time"), *keys)
+        .agg(*aggregates)
+        .withColumn("window_start", shifted("window.start", -lead))
+        .drop("window")
+    )
+
+
+def _table_windows(
+    readings: DataFrame, windowing: Windowing, keys: Sequence[str], aggregates: Sequence[Column]
+) -> DataFrame:
+    """Shuffle the readings rather than their windows, which are wider and usually more.
+
+    A key's readings for one span of consecutive windows meet in one task, which makes those
+    windows whole. A span too busy for one task has few windows for its readings, so it is
+    aggregated before its shuffle instead.
+    """
+    slide, overlap = windowing.slide, math.ceil(windowing.size / windowing.slide)
+    steps_per_span = max(1, _READINGS_PER_COPY * (overlap - 1))
+    reach = (shifted("timestamp", slide - windowing.size), F.col("timestamp"))
+    spans = F.sequence(*(period_index(time, steps_per_span * slide) for time in reach))
+    first, last = (period_index(time, slide) for time in reach)
+    opening = F.col("_span") * steps_per_span
+    # After ``F.window`` Spark would forget how the rows are partitioned, and shuffle them again.
+    steps = F.sequence(F.greatest(first, opening), F.least(last, opening + steps_per_span - 1))
+
+    def aggregated(rows: DataFrame) -> DataFrame:
+        stepped = rows.withColumn("_step", F.explode(steps))
+        return stepped.groupBy("_span", "_step", *keys).agg(*aggregates)
+
+    group = ["_span", *keys]
+    sliced = slice_series(readings.withColumn("_span", F.explode(spans)), group, ["timestamp"])
+    busy = F.col(SLICE).isNotNull()
+    tasks = max(1, math.ceil(readings.count() * overlap / _WINDOWS_PER_TASK))
+    quiet = sliced.rows.where(~busy).repartitionByRange(tasks, *group)
+    # Sorting brings a key's windows out side by side, where they compress best.
+    windows = aggregated(quiet.sortWithinPartitions(*group))
+    if sliced.any_cut:
+        windows = windows.union(aggregated(sliced.rows.where(busy)).repartitionByRange("_step"))
+    start = period_start(F.col("_step"), slide)
+    return windows.withColumn("window_start", start).drop("_span", "_step")

@@ -35,7 +35,8 @@ def backfill_window_stats(
 ) -> DataFrame:
     """Rebuild the sliding-window statistics from the whole archive, replacing the stored ones."""
     statistics = statistics_table(spark, f"{job_folder(spark, output_dir)}/statistics")
-    statistics.replace(window_stats(Tables(spark, data_dir).readings(), windowing, now))
+    windows = window_stats(Tables(spark, data_dir).readings(), windowing, now)
+    statistics.replace(windows, in_time_ranges=True)
     return statistics.read()
 
 
@@ -57,7 +58,7 @@ def repair_window_stats(
     statistics = statistics_table(spark, f"{job_folder(spark, output_dir)}/statistics")
     with Scratch(spark) as scratch:
         readings = scratch.materialize(decoded.drop("condition"))
-        statistics.replace(window_stats(readings.where(~is_late())))
+        statistics.replace(window_stats(readings.where(~is_late())), in_time_ranges=True)
         return repair_windows(statistics, readings).drop("computed_at")
 
 

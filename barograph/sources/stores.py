@@ -53,12 +53,14 @@ class ParquetStore:
 
     With ``dated_by``, rows go to one folder per UTC date of that column and are read back with
     an ``event_date`` column, so range queries open only their days. Without ``schema``, reading
-    takes it from the files.
+    takes it from the files. Set ``in_time_ranges`` if the rows to append come partitioned by
+    ranges of that column: they are then written without another shuffle.
     """
 
     path: str
     schema: str | None = None
     dated_by: str | None = None
+    in_time_ranges: bool = False
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Scan the store. If a stream writes it, only committed batches are seen."""
@@ -80,6 +82,8 @@ class ParquetStore:
         """Add rows."""
         if self.dated_by is None:
             writer = rows.write
+        elif self.in_time_ranges:
+            writer = self._with_date(rows).write.partitionBy(DATE_COLUMN)
         else:
             # Rebalancing gathers a quiet date into one file and splits a busy one over many.
             balanced = self._with_date(rows).hint("rebalance", DATE_COLUMN)

@@ -65,9 +65,11 @@ class VersionedTable:
         """Whether any revision has been finished."""
         return bool(self._chain())
 
-    def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Make ``rows`` the whole table."""
-        self._commit(rows, "all", batch_id)
+    def replace(
+        self, rows: DataFrame, batch_id: int | None = None, in_time_ranges: bool = False
+    ) -> None:
+        """Make ``rows`` the whole table. ``in_time_ranges`` is as in ``ParquetStore``."""
+        self._commit(rows, "all", batch_id, in_time_ranges)
 
     def replace_dates(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make ``rows`` the content of the dates they fall on; other dates are not rewritten."""
@@ -101,14 +103,16 @@ class VersionedTable:
             return empty_table(self._spark, self._schema)
         return self._spark.read.schema(self._schema).parquet(*folders)
 
-    def _commit(self, rows: DataFrame, extent: str, batch_id: int | None) -> None:
+    def _commit(
+        self, rows: DataFrame, extent: str, batch_id: int | None, in_time_ranges: bool = False
+    ) -> None:
         unread = self.outdated_versions()
         number = max((version.number for version in self._versions()), default=0) + 1
         batch = "" if batch_id is None else f"-batch{batch_id}"
         path = f"{self._path}/v{number:010d}-{extent}{batch}"
         filesystem.create_folder(self._spark, path)
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._schema))
-        ParquetStore(path, dated_by=self._dated_by).append(typed)
+        ParquetStore(path, dated_by=self._dated_by, in_time_ranges=in_time_ranges).append(typed)
         if not filesystem.exists(self._spark, f"{path}/_SUCCESS"):
             raise RuntimeError("versioned tables need the output committer's _SUCCESS marker")
         filesystem.remove_own(self._spark, unread)

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from barograph.operators.history import load_history
 from barograph.operators.messages import decode_messages
@@ -99,6 +100,21 @@ def test_raw_rows_are_shuffled_by_slice_not_by_city(spark, awkward_tables, plan,
     assert "_slice" in re.findall(r"Exchange hashpartitioning\(.*", above_first_scan)[-1]
 
 
+@pytest.mark.parametrize("name", ["backfill_window_stats", "repair_window_stats"])
+def test_windows_reach_their_store_unshuffled(spark, awkward_tables, plan, monkeypatch, name):
+    write, plans = DataFrameWriter.parquet, {}
+
+    def explain_and_write(writer, path):
+        plans[path] = plan(writer._df)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    JOBS[name](spark, awkward_tables)
+    [text] = [text for path, text in plans.items() if path.endswith("-all")]
+    assert text.count("Exchange") == 1
+    assert "Aggregate" not in text.partition("Exchange")[2]
+
+
 @pytest.mark.parametrize("name", ["sample_history", "daily_extreme_cities"])
 def test_rankings_are_cut_short_before_the_shuffle(spark, awkward_tables, plan, name):
     assert re.search(r"WindowGroupLimit.*Partial", plan(JOBS[name](spark, awkward_tables)))

@@ -4,12 +4,16 @@ import math
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
-from barograph.operators.window_stats import Windowing, window_stats
-from tests.builders import at, reading, readings
-from tests.comparison import assert_same_rows
+from barograph.functions.times import DAY, MINUTE
+from barograph.operators.slices import SLICE_ROWS_SETTING
+from barograph.operators.window_stats import Windowing, statistics, window_stats
+from tests.builders import at, reading, readings, settings
+from tests.comparison import assert_same_rows, rows_of
 
 QUARTER = timedelta(minutes=15)
+WINDOWS_PER_TASK = "barograph.operators.window_stats._WINDOWS_PER_TASK"
 
 
 def test_a_reading_lies_in_five_windows_which_exclude_their_end(spark):
@@ -29,6 +33,47 @@ def test_missing_metrics_are_counted_but_not_averaged(spark):
     )
 
 
+@pytest.mark.parametrize(("size", "slide"), [(5, 1), (25, 10), (7, 7), (3, 0.7)])
+def test_quiet_and_busy_keys_get_the_windows_of_a_plain_grouping(spark, monkeypatch, size, slide):
+    rows = [
+        reading(timestamp=at(minute, -(minute % 2)) - back, location=name, temperature_c=minute)
+        for minute in range(0, 400, 3)
+        for name, back in [("Ashby", 0 * DAY), (None, 0 * DAY), ("Brill", 20_000 * DAY)]
+    ]
+    archive = readings(spark, *rows, *[reading(61)] * 500, reading(timestamp=None))
+    windowing, extra = Windowing(size * MINUTE, slide * MINUTE), F.max("reading_id").alias("last")
+    plain = archive.groupBy(windowing.windows(), "location").agg(*statistics(), extra)
+    monkeypatch.setattr(WINDOWS_PER_TASK, 200)
+    with settings(spark, {SLICE_ROWS_SETTING: "100"}):
+        stats = window_stats(archive, windowing, extra=[extra]).drop("computed_at")
+    assert_same_rows(stats, rows_of(plain.select("window.*", *plain.columns[1:])))
+
+
+@pytest.mark.parametrize("cities", [20, 80])
+def test_more_readings_make_more_tasks_not_larger_ones(spark, monkeypatch, cities):
+    rows = [reading(10 * n, location=f"City {city}") for n in range(50) for city in range(cities)]
+    monkeypatch.setattr(WINDOWS_PER_TASK, 1000)
+    stats = window_stats(readings(spark, *rows))
+    sizes = [count for _, count in stats.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 5 * len(rows)
+    assert max(sizes) <= 1500
+
+
+def test_a_flood_of_copies_is_not_gathered_in_one_task(spark, monkeypatch):
+    archive = readings(spark, *[reading(30)] * 1000, reading(30, location="Brill"))
+    shuffle, shuffled = type(archive).repartitionByRange, []
+
+    def count_and_shuffle(rows, *arguments):
+        shuffled.append(rows.count())
+        return shuffle(rows, *arguments)
+
+    monkeypatch.setattr(type(archive), "repartitionByRange", count_and_shuffle)
+    with settings(spark, {SLICE_ROWS_SETTING: "100"}):
+        stats = window_stats(archive).select("location", "reading_count")
+    assert_same_rows(stats, [("Ashby", 1000), ("Brill", 1)] * 5)
+    assert shuffled == [1, 5]
+
+
 def test_windows_that_would_skip_readings_are_refused():
     with pytest.raises(ValueError, match="slide"):
         Windowing(size=QUARTER, slide=2 * QUARTER)
