@@ -53,7 +53,7 @@ class TemperatureForecaster:
         change = (F.col("actual") - F.col("avg_temp")).alias("label")
         examples = _with_features(past, cycles).select("features", change).dropna(subset="label")
         learner = LinearRegression(regParam=1e-4, solver="normal")
-        return cls(cycles, fit(learner, materialize(examples)))
+        return cls(cycles, fit(learner, materialize(examples), single_pass=True))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TemperatureForecaster":

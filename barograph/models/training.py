@@ -1,5 +1,6 @@
 """What the Spark ML models have in common."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator, Model
@@ -7,6 +8,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+# Spark ML caches each partition of examples as one block, and a task reads it whole on every pass.
+_EXAMPLES_PER_TASK = 500_000
+
 
 def feature_vector(features: Sequence[Column | str]) -> Column:
     """The features as an ML vector. A missing one is 0, so write them as departures from usual."""
@@ -18,6 +22,20 @@ def preceding_hours(hours: int) -> WindowSpec:
     return Window.partitionBy("location").orderBy("hour").rangeBetween(-hours, -1)
 
 
-def fit(estimator: Estimator, examples: DataFrame) -> Model | None:
-    """The model for ``features`` and ``label``, or ``None`` if there is nothing to learn from."""
-    return None if examples.isEmpty() else estimator.fit(examples)
+def fit(estimator: Estimator, examples: DataFrame, single_pass: bool = False) -> Model | None:
+    """The model for ``features`` and ``label``, or ``None`` if there is nothing to learn from.
+
+    All examples are used. They are first dealt out to tasks of bounded size, unless the estimator
+    learns in a ``single_pass`` and so holds none of them.
+    """
+    tasks = math.ceil(examples.count() / _EXAMPLES_PER_TASK)
+    if tasks == 0:
+        return None
+    return estimator.fit(examples if single_pass or tasks == 1 else _dealt_out(examples, tasks))
+
+
+def _dealt_out(examples: DataFrame, tasks: int) -> DataFrame:
+    """Even shares, also of equal examples, in a fixed order so that seeded draws repeat."""
+    numbered = examples.withColumn("_position", F.monotonically_increasing_id())
+    dealt = numbered.repartition(tasks, "_position").sortWithinPartitions("_position")
+    return dealt.drop("_position")

@@ -5,10 +5,11 @@ from datetime import timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import functions as F
 
 from barograph.functions.times import instant
-from barograph.models import climates, outliers
+from barograph.models import climates, condition_classifier, outliers, training
 from barograph.models.baselines import fit_baselines
 from barograph.plans.learning import jobs
 from barograph.plans.timeline import HOLDOUT_START
@@ -167,6 +168,28 @@ def test_a_prediction_uses_no_later_reading(spark, medium_tables, tmp_path, job,
     assert_same_rows(first_hour(str(tmp_path)), expected)
 
 
+@pytest.mark.parametrize("copies", [1000, 4000])
+def test_more_examples_make_more_training_tasks_not_larger_ones(spark, monkeypatch, copies):
+    fit, shares = DecisionTreeClassifier.fit, []
+
+    def count_and_fit(learner, examples):
+        shares.extend(size for _, size in rows_of(examples.groupBy(F.spark_partition_id()).count()))
+        return fit(learner, examples)
+
+    monkeypatch.setattr(DecisionTreeClassifier, "fit", count_and_fit)
+    monkeypatch.setattr(training, "_EXAMPLES_PER_TASK", 500)
+    archive = readings(spark, *[reading(), reading(humidity=99.0, condition="Rain")] * copies)
+    examples = condition_classifier.classifiable(archive.coalesce(1))
+    model = condition_classifier.train_classifier(examples)
+    assert sum(shares) == 2 * copies
+    assert max(shares) <= 600
+    predicted = condition_classifier.with_predicted_class(examples, model)
+    assert_same_rows(
+        predicted.groupBy("actual_class", "predicted_class").count(),
+        [("clear", "clear", copies), ("rain", "rain", copies)],
+    )
+
+
 def test_classes_are_learned_from_the_earlier_period_only(spark, medium_tables, tmp_path):
     later = (F.col("timestamp") >= instant(HOLDOUT_START)) & (F.col("condition") != "")
     relabelled = F.when(later, "Windy").otherwise(F.col("condition"))
