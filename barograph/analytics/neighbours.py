neighbour_temperature_check: match neighbours by region

Symptom: Comparing cities with their neighbours shuffled about 12 times as many bytes as it read.
Evidence: Every hourly mean was copied to each occupied 100 km box around it, so 1.2 million means from 3.3 million readings became 12.8 million shuffled rows, 463 of the 545 MB written.
Fix: Send a mean to its own 800 km region, and to another only if its city has a neighbour there; both sides of the join share that shuffle, and no broadcast is forced.
Effect: at 1 GB of input CPU 946 -> 785 s, shuffle 7.40 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 203 -> 134 MB; at 6 GB of input CPU 5779 -> 4642 s, shuffle 50.91 -> 5.05 GB, spill 27.11 -> 7.02 GB, read 1.65 -> 1.66 GB, longest task 64 -> 29 s, peak JVM execution memory of a task 713 -> 369 MB; with hot keys, at 1 GB of input CPU 912 -> 477 s, shuffle 6.64 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 18 -> 4 s, peak JVM execution memory of a task 206 -> 134 MB.

@@ -1,8 +1,10 @@
 """Cities compared with the cities around them."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barograph.analytics.summaries import hourly_temperatures
@@ -11,6 +13,9 @@ from barograph.operators.joins import lookup
 
 NEIGHBOURHOOD_KM = 100.0
 
+# In wider regions fewer cities have neighbours across a border, but each has more cities to test.
+_BOXES_PER_REGION_SIDE = 8
+
 # Means that span less than this differ only by rounding, and correlate with nothing.
 _LEAST_SPAN = 1e-9
 
@@ -39,32 +44,70 @@ def neighbour_differences(
 ) -> DataFrame:
     """How far each city's hourly temperature is from the median of its neighbours'.
 
-    Each hourly mean is sent to the occupied grid boxes that touch its own. Cities then meet their
-    neighbours within one box and hour, and the medians are taken there without another shuffle.
+    Cities meet their neighbours within one region and hour, and the medians are taken there
+    without another shuffle. A region is many neighbourhoods wide, so most means are sent only to
+    their own. The others also go to each region in which their city has a neighbour, where they
+    count for that neighbour but find none of their own.
     """
-    sites = city_sites(cities, geo.chord_km(distance_km))
-    means = hourly_temperatures(readings).join(sites, "location")
-    offered = lookup(means, box_links(sites, geo.box_steps(1)), ["box"]).select(
-        F.col("other_box").alias("box"),
-        "hour_start",
-        F.struct("location", "point", "avg_temp").alias("other"),
+    box_km = geo.chord_km(distance_km)
+    region_km = _BOXES_PER_REGION_SIDE * box_km
+    routes = _regions_in_reach(city_sites(cities, box_km), region_km, distance_km)
+    compared = ("hour_start", "region", "x", "y", "z")
+    means = (
+        hourly_temperatures(readings)
+        # The routes grow with the cities, so they are not broadcast.
+        .join(routes.select("location", "point.*", "region").hint("merge"), "location")
+        # The join below would drop nulls on one side only. Equal sides share a single shuffle.
+        .where(reduce(and_, (F.col(name).isNotNull() for name in compared)))
+        # Without a count, Spark would size the tasks by the means and not by their many pairs.
+        .repartition(_shuffle_partitions(readings.sparkSession), "hour_start", "region")
+    )
+    here, there = (F.struct(f"{side}.x", f"{side}.y", f"{side}.z") for side in ("own", "other"))
+    is_at_home = F.col("own.region") == geo.box(here, region_km)
+    is_neighbour = (
+        (F.col("own.hour_start") == F.col("other.hour_start"))
+        & (F.col("own.region") == F.col("other.region"))
+        & geo.is_within(here, there, distance_km)
+        & (F.col("own.location") != F.col("other.location"))
     )
-    is_near = geo.is_within(F.col("point"), F.col("other.point"), distance_km)
     return (
-        means.join(offered, ["hour_start", "box"])
-        .where(is_near & (F.col("location") != F.col("other.location")))
-        .groupBy("hour_start", "box", "location")
+        means.alias("own")
+        .join(means.alias("other"), is_neighbour & is_at_home, "left")
+        .groupBy("own.hour_start", "own.region", geo.box(here, box_km), "own.location")
         .agg(
-            F.max("avg_temp").alias("avg_temp"),
-            F.count("*").alias("neighbours"),
+            F.max("own.avg_temp").alias("avg_temp"),
+            F.count("other.avg_temp").alias("neighbours"),
             F.median("other.avg_temp").alias("neighbour_median"),
         )
-        .where(F.col("neighbours") >= min_neighbours)
+        .where(F.col("neighbours") >= max(min_neighbours, 1))
         .select("location", "hour_start", "avg_temp", "neighbours", "neighbour_median")
         .withColumn("difference", F.col("avg_temp") - F.col("neighbour_median"))
     )
 
 
+def _regions_in_reach(sites: DataFrame, region_km: float, distance_km: float) -> DataFrame:
+    """Each site once for every ``region`` in which it or one of its neighbours lies."""
+    others = sites.select(
+        F.col("box").alias("other_box"),
+        F.col("point").alias("other_point"),
+        geo.box(F.col("point"), region_km).alias("region"),
+    )
+    reached = (
+        lookup(sites, box_links(sites, geo.box_steps(1)), ["box"])
+        .join(others, "other_box")
+        .where(geo.is_within(F.col("point"), F.col("other_point"), distance_km))
+        .select("location", "region")
+        .distinct()
+    )
+    return sites.join(reached, "location")
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions the session's shuffles start with."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def province_correlations(readings: DataFrame, cities: DataFrame, min_hours: int = 24) -> DataFrame:
     """For each two cities of a province, how their hourly temperatures move together.
 
