resample_series: thin the readings in one shuffle

Symptom: Putting series on an hourly grid shuffled about 10 times as many bytes as it read.
Evidence: 3.3 million readings went through three shuffles, by time (128 MB), by hour (174 MB) and by metric (172 MB); the aggregates before them merged few rows and made them wider.
Fix: Shuffle readings once by city, hour and bounded batch, keep each hour's first and last points, and send only those to the city's series, with all four metrics in one row.
Effect: at 1 GB of input CPU 792 -> 582 s, shuffle 4.97 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 14 -> 22 s, peak JVM execution memory of a task 570 -> 268 MB; at 6 GB of input CPU 3584 -> 2120 s, shuffle 30.91 -> 9.31 GB, spill 1.30 -> 0.00 GB, read 2.26 -> 2.26 GB, longest task 26 -> 27 s, peak JVM execution memory of a task 839 -> 302 MB; with hot keys, at 1 GB of input CPU 681 -> 532 s, shuffle 4.47 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 537 -> 268 MB.

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barograph.functions.numbers import is_known
@@ -20,6 +20,8 @@ from barograph.schemas import METRICS
 
 # A gap is filled this many grid times at once, so a stray date cannot make one enormous array.
 _GRID_CHUNK = 256
+# Readings are thinned in batches of this many, some 25 MB, so no flood has to fit into one task.
+_BATCH_ROWS = 2**18
 
 
 def resample(
@@ -29,54 +31,85 @@ def resample(
 
     ``method`` says whether a value was ``observed``, ``interpolated`` between points at most
     ``bridge`` apart, or lies in a ``gap``. Only the first and last point of a step can be next
-    to a grid time, so the window sees one row per step however busy the city is.
+    to a grid time, so a busy city is thinned before its series comes together in one task. Each
+    point then fills in the grid times since the point before it.
+
+    Thinning goes by row position, so a retried task must see its rows in the same order, as it
+    does from files. Readings that come out of a shuffle should be materialized first.
     """
-    points = (
-        without_nan(located(readings))
-        .groupBy("location", "timestamp")
-        .agg(*(F.avg(metric).alias(metric) for metric in METRICS))
-    )
-    series = Window.partitionBy("location", "metric").orderBy("step")
-    steps = (
-        points.groupBy("location", period_index("timestamp", step).alias("step"))
-        .agg(F.array(*map(_outer_points, METRICS)).alias("metrics"))
-        .select("location", "step", F.inline("metrics"))
-        .where(F.col("first_at").isNotNull())
-        .withColumns(
-            {
-                "from_step": F.coalesce(F.lag("step").over(series) + 1, "step"),
-                "before_at": F.lag("last_at").over(series),
-                "before_value": F.lag("last_value").over(series),
-            }
+    series = Window.partitionBy("location").orderBy("timestamp")
+    same_time = Window.partitionBy("location", "timestamp")
+    means = {
+        metric: F.try_divide(
+            F.sum(metric).over(same_time), F.sum(f"{metric}_count").over(same_time)
         )
+        for metric in METRICS
+    }
+    points = (
+        _outer_points(without_nan(located(readings)), step)
+        .repartition("location")
+        .withColumns(means)
+        .withColumn("metrics", F.array(*(_with_point_before(metric, series) for metric in METRICS)))
+        .withColumn("step", period_index("timestamp", step))
+        .select("location", "timestamp", "step", F.inline("metrics"))
+        .withColumn("from_step", F.coalesce(period_index("before_at", step) + 1, "step"))
+        .where(F.col("value").isNotNull() & (F.col("from_step") <= F.col("step")))
     )
     chunk_end = F.least(F.col("chunk") + (_GRID_CHUNK - 1), "step")
     grid = (
-        steps.withColumn("chunk", F.explode(F.sequence("from_step", "step", F.lit(_GRID_CHUNK))))
+        points.withColumn("chunk", F.explode(F.sequence("from_step", "step", F.lit(_GRID_CHUNK))))
         .withColumn("index", F.explode(F.sequence("chunk", chunk_end)))
         .withColumn("grid_time", period_start(F.col("index"), step))
     )
-    observed = F.col("grid_time") == F.col("first_at")
-    bridged = F.col("first_at") <= shifted("before_at", bridge)
-    along = elapsed("before_at", "grid_time") / elapsed("before_at", "first_at")
-    on_line = F.col("before_value") + (F.col("first_value") - F.col("before_value")) * along
+    observed = F.col("grid_time") == F.col("timestamp")
+    bridged = F.col("timestamp") <= shifted("before_at", bridge)
+    along = elapsed("before_at", "grid_time") / elapsed("before_at", "timestamp")
+    on_line = F.col("before_value") + (F.col("value") - F.col("before_value")) * along
     return grid.where(observed | F.col("before_at").isNotNull()).select(
         "location",
         "metric",
         "grid_time",
-        F.when(observed, F.col("first_value")).when(bridged, on_line).alias("value"),
+        F.when(observed, F.col("value")).when(bridged, on_line).alias("value"),
         F.when(observed, "observed").when(bridged, "interpolated").otherwise("gap").alias("method"),
     )
 
 
-def _outer_points(metric: str) -> Column:
-    at = F.when(F.col(metric).isNotNull(), F.col("timestamp"))
+def _outer_points(readings: DataFrame, step: timedelta) -> DataFrame:
+    """Each metric's sum and count at the times when a city first or last has one in a step.
+
+    Each batch of consecutive rows is thinned on its own, which spreads a flood of readings in one
+    step, or of copies of one, over many tasks. A time may thus have several rows to be added up.
+    Wherever the batches are cut, none drops a value at the first or last time of the whole step.
+    """
+    batch = F.floor(F.monotonically_increasing_id() / _BATCH_ROWS)
+    keys = ["location", "step", "batch"]
+    same_step = Window.partitionBy(*keys)
+    same_time = Window.partitionBy(*keys, "timestamp").orderBy("timestamp")
+    totals = (
+        readings.where(F.col("timestamp").isNotNull())
+        .withColumns({"step": period_index("timestamp", step), "batch": batch})
+        # One shuffle and one sort serve both windows.
+        .repartition(*keys)
+        .withColumn("copy", F.row_number().over(same_time))
+        .withColumns({f"{metric}_count": F.count(metric).over(same_time) for metric in METRICS})
+        .withColumns({metric: F.sum(metric).over(same_time) for metric in METRICS})
+        .where(F.col("copy") == 1)
+    )
+    ends = [end(_known_at(metric)).over(same_step) for metric in METRICS for end in (F.min, F.max)]
+    return totals.withColumn("is_outer", F.col("timestamp").isin(ends)).where("is_outer")
+
+
+def _known_at(metric: str) -> Column:
+    return F.when(F.col(metric).isNotNull(), F.col("timestamp"))
+
+
+def _with_point_before(metric: str, series: WindowSpec) -> Column:
+    earlier = series.rowsBetween(Window.unboundedPreceding, -1)
     return F.struct(
         F.lit(metric).alias("metric"),
-        F.min(at).alias("first_at"),
-        F.min_by(metric, at).alias("first_value"),
-        F.max(at).alias("last_at"),
-        F.max_by(metric, at).alias("last_value"),
+        F.col(metric).alias("value"),
+        F.max(_known_at(metric)).over(earlier).alias("before_at"),
+        F.last(metric, ignorenulls=True).over(earlier).alias("before_value"),
     )
 
 
